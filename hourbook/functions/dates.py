@@ -78,3 +78,19 @@ def trailing_bounds(day: Column | str, months: int) -> tuple[Column, Column]:
     """The first and the last day of the complete months before the day's month."""
     month_start = F.trunc(day, "month")
     return F.add_months(month_start, -months), F.date_sub(month_start, 1)
+
+
+def is_working_day(day: Column | str) -> Column:
+    """Whether the day is a Monday to Friday."""
+    return F.weekday(day) < 5
+
+
+def working_days_between(earlier: Column, later: Column) -> Column:
+    """The number of working days strictly between two days."""
+
+    def through(day: Column) -> Column:
+        return F.least(F.weekday(day) + 1, F.lit(5))
+
+    last = F.date_sub(later, 1)
+    weeks = _div(F.datediff(F.trunc(last, "week"), F.trunc(earlier, "week")), 7)
+    return weeks * 5 + through(last) - through(earlier)

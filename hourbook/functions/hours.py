@@ -20,6 +20,11 @@ def total(amount: str = "hours", where: Column | None = None) -> Column:
     return or_zero(F.sum(amount if where is None else F.when(where, F.col(amount))))
 
 
+def to_hundredths(amount: str = "hours") -> Column:
+    """Hours as a whole number of hundredths: as exact as a decimal, and much faster to add."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
 def double(name: str, amount: Column | None = None) -> Column:
     """An output column of that name, holding `amount` or else the column itself, as a double."""
     return (F.col(name) if amount is None else amount).cast("double").alias(name)

@@ -24,6 +24,18 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "place"
+) -> DataFrame:
+    """The first `count` rows of each group, with their place from 1.
+
+    This one needs no slices. Spark applies the limit inside every map task, so a hot group sends
+    at most `count` rows from each into the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str = "place") -> DataFrame:
     """Add each row's place in the order, from 1 and without gaps."""
     sliced = _slice(rows, order)

@@ -22,6 +22,7 @@ from hourbook.operators.joins import join_lookup
 from hourbook.operators.ordering import number_rows
 from hourbook.operators.rollups import profile_clients
 from hourbook.settings import Settings
+from hourbook.sources.schemas import CLIENT_REGISTRY
 from hourbook.sources.scratch import checkpoint
 
 
@@ -108,9 +109,12 @@ def assign_client_ids(
 
 
 def new_client_defaults(new: DataFrame, added: date | Column) -> DataFrame:
-    """Turn each `client` into a registry row that a job added on the given day."""
+    """Turn each `client` into a whole registry row that a job added on the given day."""
+    named = new.withColumnRenamed("client", "name")
+    missing = (field for field in CLIENT_REGISTRY if field.name not in named.columns)
+    unset = {field.name: F.lit(None).cast(field.dataType) for field in missing}
     defaults = {"avg_hours": F.lit(0.0), "auto_added": F.lit(True), "added_date": F.lit(added)}
-    return new.withColumnRenamed("client", "name").withColumns(defaults)
+    return named.withColumns(unset | defaults)
 
 
 def append_clients(clients: DataFrame, new: DataFrame) -> DataFrame:
@@ -126,10 +130,10 @@ def newly_seen_clients(
     per: Sequence[str] = (),
 ) -> DataFrame:
     """The rows that the weekly job appends: one for each `client` that isn't registered."""
-    unknown = except_registered(names.select(*per, "client").distinct(), clients, per)
-    new = assign_client_ids(unknown, clients, ids.lenient_number, per)
-    profile = profile_clients(projects_of_clients(projects, new), settings.statuses)
-    return new_client_defaults(enrich_new_clients(new, profile), settings.run_date)
+    unknown = checkpoint(except_registered(names.select(*per, "client").distinct(), clients, per))
+    profile = profile_clients(projects_of_clients(projects, unknown), settings.statuses)
+    new = assign_client_ids(enrich_new_clients(unknown, profile), clients, ids.lenient_number, per)
+    return new_client_defaults(new, settings.run_date)
 
 
 def net_updates(
@@ -189,13 +193,17 @@ def apply_updates(matched: DataFrame) -> DataFrame:
     return update_contract_hours(update_client_type(route_average(matched)))
 
 
+def join_updates(clients: DataFrame, updates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Every registry row beside the matched update for its `pos`, if there is one."""
+    return clients.join(updates.drop("client"), [*per, "pos"], "left")
+
+
 def merge_client_registry(
     clients: DataFrame, summary: DataFrame, run_date: date, per: Sequence[str] = ()
 ) -> DataFrame:
     """Upsert a client summary: update the rows it matches, append the rest, and delete nothing."""
     updates = checkpoint(match_updates(net_updates(summary, per), clients, per))
-    found = F.col("pos").isNotNull()
-    stored = clients.join(updates.where(found).drop("client"), [*per, "pos"], "left")
-    new = assign_client_ids(updates.where(~found).drop("pos"), clients, ids.strict_number, per)
-    merged = append_clients(stored, new_client_defaults(new, run_date))
+    unmatched = updates.where(F.col("pos").isNull()).drop("pos")
+    new = new_client_defaults(assign_client_ids(unmatched, clients, ids.strict_number, per), run_date)
+    merged = append_clients(join_updates(clients, updates, per), new)
     return apply_updates(merged).select(*clients.columns)

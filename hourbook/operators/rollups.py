@@ -52,6 +52,16 @@ def client_hours(entries: DataFrame, projects: DataFrame, *keys: str) -> DataFra
     return add_up(join_projects(tally(entries, "project_id", *keys), clients), "client", *keys)
 
 
+def split_client_hours(
+    entries: DataFrame, projects: DataFrame, *keys: str, **conditions: Column
+) -> DataFrame:
+    """Like `client_hours`, with one sum per named condition; null where no entry meets it."""
+    sums = (F.sum(F.when(met, or_zero("hours"))).alias(name) for name, met in conditions.items())
+    clients = filters.filter_named_clients(projects).select("project_id", "client")
+    joined = join_projects(entries.groupBy("project_id", *keys).agg(*sums), clients)
+    return joined.groupBy("client", *keys).agg(*(F.sum(name).alias(name) for name in conditions))
+
+
 def counted_projects(tables: Tables, settings: Settings) -> DataFrame:
     """Projects that have a client and an admitted status, and that pass the client's rules."""
     admitted = filters.filter_status(tables.projects, settings.statuses)

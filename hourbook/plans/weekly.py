@@ -82,7 +82,7 @@ def advance(state: State, activity: DataFrame, tables: Tables, settings: Setting
     """
     resolved = progress.resolve_ids(activity, state.clients, tables.analyst_map)
     pairs = progress.hours_by_resolved_ids(resolved)
-    new = checkpoint(registry.newly_seen_clients(activity, state.clients, tables.projects, settings))
+    new = registry.newly_seen_clients(activity, state.clients, tables.projects, settings)
     grown = replace(state, clients=registry.append_clients(state.clients, new))
     after = progress.replace_month_snapshot(grown, pairs, settings)
     return WeeklyOutcome(after, new, progress.unresolved_analysts(resolved))

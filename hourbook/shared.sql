@@ -22,6 +22,12 @@ logged AS (SELECT * FROM entries WHERE scenario = 'Registro Horas'),
 dated AS (SELECT * FROM logged WHERE day IS NOT NULL),
 recent AS (SELECT * FROM logged WHERE date_key BETWEEN 20260201 AND 20260430),
 named AS (SELECT project_id, client FROM projects WHERE client IS NOT NULL),
+client_months AS (
+    SELECT client, date_trunc('month', day)::DATE AS month, sum(h) AS used
+    FROM dated JOIN named USING (project_id)
+    WHERE day BETWEEN '2025-01-01' AND '2026-04-30'
+    GROUP BY ALL
+),
 admitted AS (SELECT * FROM projects WHERE status IN ('En Ejecución', 'Cerrado')),
 passing AS (
     SELECT * FROM projects p

@@ -52,8 +52,12 @@ class Table:
         return Change(self, rows, "replace_parts", frozenset(map(str, parts)))
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        declared = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema)
-        rows.selectExpr(*declared).write.parquet(folder, partitionBy=self.split_by)
+        casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema)
+        declared = rows.selectExpr(*casts)
+        if self.split_by:
+            # Gathers each part into few files, and still spreads a large part over many tasks.
+            declared = declared.hint("rebalance", self.split_by)
+        declared.write.parquet(folder, partitionBy=self.split_by)
 
     def read(self, spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
         return spark.read.schema(self.schema).option("basePath", base).parquet(*folders)
