@@ -69,6 +69,16 @@ def serial_to_key(serial: str = "month") -> Column:
     return serial_to_number(serial).cast("string")
 
 
+def serial_to_date(serial: str = "month") -> Column:
+    """The first day of the month with that serial."""
+    return F.make_date(_div(F.col(serial), 12), F.col(serial) % 12 + 1, F.lit(1))
+
+
+def day_bit(key: str = "date_key") -> Column:
+    """The key's day of the month as one bit. `bit_or` merges these into a month's set of days."""
+    return F.expr(f"shiftleft(1L, {key} % 100)")
+
+
 def month_bounds(day: Column | str) -> tuple[Column, Column]:
     """The first and the last day of the day's month."""
     return F.trunc(day, "month"), F.last_day(day)

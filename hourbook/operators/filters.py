@@ -56,6 +56,12 @@ def filter_named_clients(projects: DataFrame) -> DataFrame:
     return projects.where(F.col("client").isNotNull())
 
 
+def filter_sold(projects: DataFrame, kind: Column) -> DataFrame:
+    """Id, client and contract of the projects of a kind that have hours sold, of any status."""
+    sold = projects.where(kind & (F.col("contract_hours") > 0))
+    return sold.select("project_id", "client", "contract_hours")
+
+
 def _name_contains(text: Column | str) -> Column:
     return F.col("project_name").contains(text)
 

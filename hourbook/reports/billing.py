@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions import dates, terms
 from hourbook.functions.hours import double, or_zero, ratio, total
 from hourbook.operators import rollups
-from hourbook.operators.filters import each_entry_once
+from hourbook.operators.filters import each_entry_once, filter_sold
 from hourbook.operators.joins import join_projects
 from hourbook.operators.ordering import running_total_within, running_totals
 from hourbook.plans import monthly
@@ -17,12 +17,6 @@ from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.tables import Source, Tables
 
 
-def sold_projects(projects: DataFrame, kind: Column) -> DataFrame:
-    """The projects of a kind that have contract hours, whatever their status."""
-    sold = projects.where(kind & (F.col("contract_hours") > 0))
-    return sold.select("project_id", "client", "contract_hours")
-
-
 def contract_utilization(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -53,7 +47,7 @@ def package_burn_down(
 ) -> DataFrame:
     """Each prepaid package day by day. `ran_out` marks the first day on which nothing was left."""
     tables = Tables.open(spark, source)
-    packages = sold_projects(tables.projects, terms.is_package())
+    packages = filter_sold(tables.projects, terms.is_package())
     days = rollups.tally(rollups.dated_entries(tables, settings), "project_id", "date_key")
     so_far = Window.partitionBy("project_id").orderBy("date_key")
     empty = F.col("remaining_hours") <= 0
@@ -80,7 +74,7 @@ def overage_by_staff(
     out. Earlier days are covered and later ones are not, so only that day's entries are ordered.
     """
     tables, period = Tables.open(spark, source), ["project_id", "month"]
-    allowances = sold_projects(tables.projects, terms.is_maintenance())
+    allowances = filter_sold(tables.projects, terms.is_maintenance())
     worked = rollups.dated_entries(tables, settings).where(F.col("hours") > 0)
     maintenance = worked.join(allowances, "project_id", "left_semi")
     entries = materialize(each_entry_once(maintenance, *period, "date_key", "staff_id", "hours"))

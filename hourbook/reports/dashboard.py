@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from math import ceil
 
@@ -142,16 +143,17 @@ def heavy_projects(
     counters = ceil(4 / share)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = sizes = None
+        summaries, sizes = defaultdict(Counter), Counter()
         for batch in batches:
-            sizes = pd.concat([sizes, batch.value_counts(["month"])]).groupby("month").sum()
-            counts = pd.concat([counts, batch.value_counts()]).groupby(["month", "project_id"]).sum()
-            surplus = counts.groupby("month").rank(method="first", ascending=False) > counters
-            counts -= counts.where(surplus, 0).groupby("month").transform("max")
-            counts = counts[counts > 0]
-        if sizes is not None:
-            yield counts.reset_index()
-            yield sizes.reset_index().assign(project_id=None)
+            for month, projects in batch.groupby("month").project_id:
+                sizes[month] += len(projects)
+                summaries[month].update(projects.tolist())
+                if len(summaries[month]) > counters:
+                    *kept, (_, cut) = summaries[month].most_common(counters + 1)
+                    summaries[month] = Counter({project: count - cut for project, count in kept})
+        for month, held in summaries.items():
+            yield pd.DataFrame({"month": month, "project_id": held.keys(), "count": held.values()})
+            yield pd.DataFrame({"month": [month], "project_id": [None], "count": [sizes[month]]})
 
     entries = dated_entries(Tables.open(spark, source), settings).select("month", "project_id")
     summaries = entries.dropna().mapInPandas(summarize, "month int, project_id bigint, count bigint")

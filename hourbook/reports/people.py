@@ -35,12 +35,10 @@ def analyst_monthly_load(
 ) -> DataFrame:
     """Each analyst's hours per month, split by the type of project, with clients and days worked."""
     tables = Tables.open(spark, source)
-    # One bit per day of the month lets distinct days merge like a sum.
-    day_bit = F.expr("shiftleft(1L, date_key % 100)")
     worked = (
         rollups.dated_entries(tables, settings)
         .groupBy("project_id", "staff_id", "month")
-        .agg(F.sum("hours").alias("hours"), F.bit_or(day_bit).alias("days"))
+        .agg(F.sum("hours").alias("hours"), F.bit_or(dates.day_bit()).alias("days"))
     )
     projects = tables.projects.select("project_id", "client", terms.inferred_type().alias("type"))
     by_type = (

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 
 from hourbook.functions import dates
 from hourbook.functions.hours import double, or_zero, ratio, total
-from hourbook.operators.rollups import client_hours, dated_entries
-from hourbook.settings import DEFAULTS, Period, Settings
+from hourbook.operators.rollups import client_hours, client_months, dated_entries
+from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.tables import Source, Tables
 
 
-def client_months(tables: Tables, settings: Settings, period: Period) -> DataFrame:
-    """`hours` and `entries` per `client` and `month` of the period in which it has entries."""
-    return client_hours(dated_entries(tables, settings, period), tables.projects, "month")
-
-
 def by_month(value: Column | str) -> Column:
     """Aggregates a group that has one row per `month` into a map from month to value."""
     return F.map_from_entries(F.collect_list(F.struct("month", value)))

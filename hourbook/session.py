@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs on."""
+"""Building and configuring the Spark session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,19 @@ def build_session(name: str = "hourbook", conf: Mapping[str, str] | None = None)
     """A session with the settings that the jobs are tuned for; `conf` adds to or overrides them."""
     settings = {**SESSION_CONF, **(conf or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Set session options inside the block, and put back what was there before."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

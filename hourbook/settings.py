@@ -99,6 +99,11 @@ class Settings:
         """The complete months over which clients' hours are averaged."""
         return Period.of_months(self.month - self.months, self.month - 1)
 
+    @property
+    def both_periods(self) -> Period:
+        """The trailing months and the current one: all that the two jobs read."""
+        return Period.of_months(self.month - self.months, self.month)
+
     @property
     def complete_history(self) -> Period:
         """From the start of history to the end of the last complete month."""

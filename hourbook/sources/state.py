@@ -28,6 +28,11 @@ class State:
     snapshots: DataFrame
     progress: DataFrame
 
+    @classmethod
+    def of(cls, tables: Tables) -> State:
+        """The state that the input tables hold."""
+        return cls(tables.client_registry, tables.month_snapshots, tables.stored_progress)
+
 
 def read_or_initial(store: Store, table: Table, initial: Tables | None) -> DataFrame:
     """The saved table or, until it is first saved, the input table of the same name."""

@@ -104,15 +104,19 @@ class Store:
 
     def read(self, table: Table, parts: Collection[object] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Later commits don't affect the result."""
+        folders = self.folders(table, parts)
+        if not folders:
+            return table.empty(self.spark)
+        rows = table.read(self.spark, f"{self.location}/{table.name}", folders)
+        return rows.select(*table.schema.names)
+
+    def folders(self, table: Table, parts: Collection[object] | None = None) -> list[str]:
+        """Where the files of the table, or of some parts, are: for readers other than Spark."""
         folders = self._folders.get(table.name, [])
         if parts is not None:
             wanted = set(map(str, parts))
             folders = [folder for folder in folders if _part_of(folder) in wanted]
-        if not folders:
-            return table.empty(self.spark)
-        base = f"{self.location}/{table.name}"
-        rows = table.read(self.spark, base, [f"{base}/{folder}" for folder in folders])
-        return rows.select(*table.schema.names)
+        return [f"{self.location}/{table.name}/{folder}" for folder in folders]
 
     def commit(self, *changes: Change, **marks: Any) -> None:
         """Write the changes side by side, then publish them and the marks as the next version."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hourbook.session import build_session
+from hourbook.session import build_session, configured
 from tests import awkward
 
 
@@ -47,26 +47,11 @@ def folder(request) -> str:
 
 
 @pytest.fixture
-def configure(spark):
-    """Sets session options for the length of one test."""
-    before = {}
-
-    def set_options(options: dict[str, str]) -> None:
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield set_options
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
-@pytest.fixture
-def like_a_cluster(configure):
+def like_a_cluster(spark):
     """Makes small data take the paths of large data: many partitions and no broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    options = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with configured(spark, options):
+        yield

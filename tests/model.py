@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
@@ -173,3 +174,29 @@ def write_back(elements: list[dict], rows: list[dict]) -> None:
         for column, (member, _) in MEMBERS.items():
             if (value := new.get(column)) != old[column]:
                 element[member] = value.isoformat() if isinstance(value, date) else value
+
+
+def components(nodes, edges) -> list[set]:
+    """The connected sets among the nodes and the ends of the edges."""
+    group_of = {node: {node} for node in {*nodes, *(end for edge in edges for end in edge)}}
+    for edge in edges:
+        small, large = sorted((group_of[end] for end in edge), key=len)
+        if small is not large:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return list({id(group): group for group in group_of.values()}.values())
+
+
+def fold(text: str | None) -> str:
+    decomposed = unicodedata.normalize("NFD", text or "")
+    unmarked = "".join(letter for letter in decomposed if unicodedata.category(letter) != "Mn")
+    return " ".join(unmarked.lower().split())
+
+
+def edit_distance(left: str, right: str) -> int:
+    row = list(range(len(right) + 1))
+    for i, a in enumerate(left, start=1):
+        above, row = row, [i]
+        for j, b in enumerate(right):
+            row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (a != b)))
+    return row[-1]
