@@ -17,6 +17,11 @@ WHITE_SPACE = (
 )
 
 
+def by_code_point(text: Column | str) -> Column:
+    """The text without any collation that it may have been given."""
+    return F.collate(text, "UTF8_BINARY")
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))

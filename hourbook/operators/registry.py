@@ -25,6 +25,9 @@ from hourbook.settings import Settings
 from hourbook.sources.schemas import CLIENT_REGISTRY
 from hourbook.sources.scratch import checkpoint
 
+# The only columns of a stored row that a job ever changes.
+UPDATED = ("client_type", "avg_hours", "monthly_hours", "contract_hours")
+
 
 def match_name(name: str) -> Column:
     """The form in which the monthly job compares names: stripped, with null as ''."""

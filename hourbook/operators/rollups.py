@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions import dates, terms
 from hourbook.functions.hours import or_zero, round_to_tenth, total
-from hourbook.functions.text import label, or_empty, strip
+from hourbook.functions.text import by_code_point, label, or_empty, strip
 from hourbook.operators import filters
 from hourbook.operators.joins import join_projects, join_staff
 from hourbook.settings import Period, Settings
@@ -104,7 +104,8 @@ def hours_by_client_staff(counted: DataFrame, per: Sequence[str] = ()) -> DataFr
 
 def _greatest_terms() -> list[Column]:
     """Three independent maxima, which may well come from three different projects."""
-    return [F.max(name).alias(name) for name in ("contract_hours", "kind", "modality")]
+    labels = (by_code_point(F.max(name)).alias(name) for name in ("kind", "modality"))
+    return [F.max("contract_hours").alias("contract_hours"), *labels]
 
 
 def active_client_attributes(counted: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.hours import double
 from hourbook.operators import registry, rollups
+from hourbook.operators.collation import IGNORE_CASE_AND_ACCENTS, compare_under
 from hourbook.operators.filters import filter_status
 from hourbook.operators.joins import join_projects
 from hourbook.settings import DEFAULTS, Period, Settings
@@ -108,6 +109,16 @@ def monthly_client_summary(
     return summarize(Tables.open(spark, source), settings)
 
 
+def collated_client_summary(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    collation: str = IGNORE_CASE_AND_ACCENTS,
+) -> DataFrame:
+    """The client summary as a warehouse that ignores case and accents would compute it."""
+    return summarize(compare_under(Tables.open(spark, source), collation), settings)
+
+
 def basic_client_hours(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One-off work on the registry: its first load, a dry run of the jobs, and merging duplicates."""
+"""One-off work on the registry: its first load, dry runs of the jobs, and merging duplicates."""
 
 from __future__ import annotations
 
@@ -63,6 +63,29 @@ def run_counts(
     return store.read(RUN_COUNTS)
 
 
+def monthly_registry_changes(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each stored value that the monthly job would overwrite, to check before the job runs.
+
+    There is one row per registry row and `field`, with the old and the new value as text.
+    """
+    tables = Tables.open(spark, source)
+    clients = tables.client_registry
+    updates = registry.match_updates(registry.net_updates(monthly.summarize(tables, settings)), clients)
+    before = registry.join_updates(clients, updates).withColumn("old", F.struct(*registry.UPDATED))
+    values = (
+        F.struct(
+            F.lit(field).alias("field"),
+            F.col("old")[field].cast("string").alias("old_value"),
+            F.col(field).cast("string").alias("new_value"),
+        )
+        for field in registry.UPDATED
+    )
+    fields = registry.apply_updates(before).select("pos", "client_id", "name", F.inline(F.array(*values)))
+    return fields.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def consolidate_registry(
     spark: SparkSession, source: Source, location: str | None = None
 ) -> DataFrame:

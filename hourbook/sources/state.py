@@ -50,6 +50,14 @@ def load_state(store: Store, initial: Tables | None = None) -> State:
     return State(clients, snapshots, progress.fillna({"month_key": ""}))
 
 
+def with_saved_state(tables: Tables, store: Store) -> Tables:
+    """The input tables with the store's state in place of their own, for audits and reports."""
+    state = load_state(store, initial=tables)
+    return tables.replacing(
+        client_registry=state.clients, month_snapshots=state.snapshots, stored_progress=state.progress
+    )
+
+
 def state_changes(
     store: Store, state: State, months: Collection[str] | None = None
 ) -> list[Change]:

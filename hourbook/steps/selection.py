@@ -59,7 +59,9 @@ def filter_status(spark: SparkSession, source: Source, settings: Settings = DEFA
     return filters.filter_status(Tables.open(spark, source).projects, settings.statuses)
 
 
-def filter_project_name(spark: SparkSession, source: Source, text: str = "Paquete") -> DataFrame:
+def filter_project_name(
+    spark: SparkSession, source: Source, text: str = "Bolsa de horas"
+) -> DataFrame:
     """The projects that a rule asking for this text would keep: a way to try a rule out."""
     return filters.filter_project_name(Tables.open(spark, source).projects, text)
 

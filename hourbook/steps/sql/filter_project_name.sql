@@ -1 +1 @@
-SELECT * FROM projects WHERE contains(project_name, 'Paquete')
+SELECT * FROM projects WHERE contains(project_name, 'Bolsa de horas')

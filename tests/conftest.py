@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from hourbook.session import build_session, configured
+from hourbook.sources.files import Files
 from tests import awkward
 
 
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -55,3 +59,25 @@ def like_a_cluster(spark):
     }
     with configured(spark, options):
         yield
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Inside `with stop_at_commit(n)`, the run dies just before or just after its n-th commit."""
+
+    @contextmanager
+    def stop(number: int, after: bool = False):
+        create, calls = Files.create_text, count(1)
+
+        def create_or_stop(*arguments):
+            doomed = next(calls) == number
+            if after or not doomed:
+                create(*arguments)
+            if doomed:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Files, "create_text", create_or_stop)
+            yield
+
+    return stop

@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import hourbook
+from hourbook.catalog import find_queries
 from hourbook.statements import statement_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
+STATED = {name: query for name, query in find_queries().items() if statement_of(query)}
 
-def stated_queries() -> list:
-    names = (module.name for module in pkgutil.walk_packages(hourbook.__path__, "hourbook."))
-    return [
-        function
-        for name in names
-        for _, function in inspect.getmembers(importlib.import_module(name), inspect.isfunction)
-        if function.__module__ == name and statement_of(function)
-    ]
 
-
-@pytest.mark.parametrize("query", stated_queries(), ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, statement_of(query))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, folder, name):
+    result = STATED[name](spark, folder)
+    assert_matches_sql(result, folder, statement_of(STATED[name]))
+    plan = physical_plan(result)
+    assert not any(slow in plan for slow in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
 
 
 def test_every_statement_belongs_to_a_query():
     files = Path(hourbook.__file__).parent.glob("**/sql/*.sql")
-    assert sorted(file.stem for file in files) == sorted(q.__name__ for q in stated_queries())
+    assert sorted(file.stem for file in files) == sorted(STATED)
