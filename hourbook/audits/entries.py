@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hourbook.functions import dates
 from hourbook.functions.hours import double, or_zero, total
-from hourbook.operators.filters import each_entry_once, filter_named_clients
-from hourbook.operators.joins import join_projects
+from hourbook.operators.filters import each_entry_once
+from hourbook.operators.joins import join_clients, spread
 from hourbook.operators.ordering import first_rows, with_previous
 from hourbook.operators.rollups import dated_entries, logged_entries, tally
 from hourbook.plans.landing import HOURS_IN_A_DAY
@@ -79,12 +79,16 @@ def missing_timesheet_spans(
     """
     so_far = Period(settings.history_start, settings.yesterday)
     entries = dated_entries(Tables.open(spark, source), settings, so_far)
-    logged = entries.select("staff_id", "date_key").dropna().distinct()
+    months = entries.dropna(subset="staff_id").groupBy("staff_id", "month")
+    # Days travel as one bit each, and become rows only inside their person's partition.
+    logged = spread(months.agg(F.bit_or(dates.day_bit()).alias("days")), "staff_id")
     in_turn = Window.partitionBy("staff_id").orderBy("day")
     day, before = F.col("day"), F.col("before")
     at_either_end = F.lag("day").over(in_turn).isNull() | F.lead("day").over(in_turn).isNull()
     return (
-        logged.select("staff_id", dates.to_date().alias("day"))
+        logged.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("days", F.col("offset") + 1) == 1)
+        .select("staff_id", F.date_add(dates.serial_to_date(), "offset").alias("day"))
         .withColumn("matters", dates.is_working_day(day) | at_either_end)
         .where("matters")
         .withColumn("before", F.lag("day").over(in_turn))
@@ -114,11 +118,10 @@ def audit_sample(
     tables = Tables.open(spark, source)
     recent = logged_entries(tables, settings, settings.trailing_months).dropna(subset="project_id")
     entries = each_entry_once(recent, "project_id", "hours")
-    clients = filter_named_clients(tables.projects).select("project_id", "client")
     lot = [F.xxhash64("entry_id", F.lit(seed)), "entry_id"]
-    finalists = join_projects(first_rows(entries, ["project_id"], lot, size, "draw"), clients)
+    finalists = join_clients(first_rows(entries, ["project_id"], lot, size), tables.projects)
     populations = (
-        join_projects(tally(entries, "project_id"), clients)
+        join_clients(tally(entries, "project_id"), tables.projects)
         .groupBy("client")
         .agg(F.sum("entries").alias("population"))
     )

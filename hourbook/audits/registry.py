@@ -9,7 +9,7 @@ from hourbook.functions import dates, ids
 from hourbook.functions.hours import or_zero
 from hourbook.operators import aliases, registry, rollups
 from hourbook.operators.filters import filter_named_clients
-from hourbook.operators.joins import join_lookup, join_projects
+from hourbook.operators.joins import join_clients, join_lookup
 from hourbook.plans import monthly
 from hourbook.settings import DEFAULTS, Settings, key_of
 from hourbook.sources.tables import Source, Tables
@@ -78,7 +78,7 @@ def stale_registry_clients(
     past = rollups.dated_entries(tables, settings).where(F.col("date_key") < key_of(settings.run_date))
     latest = F.max("date_key").alias("date_key")
     per_project = past.groupBy("project_id").agg(latest)
-    last_logged = join_projects(per_project, filter_named_clients(tables.projects)).groupBy(name).agg(latest)
+    last_logged = join_clients(per_project, tables.projects).groupBy(name).agg(latest)
     names = (
         registry.first_client_per_name(clients)
         .selectExpr("match_name", "pos AS first_pos")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from hourbook.functions import dates
 from hourbook.functions.hours import double
 from hourbook.operators.filters import each_entry_once
-from hourbook.operators.joins import join_lookup
+from hourbook.operators.joins import join_lookup, join_projects
 from hourbook.operators.rollups import logged_entries
 from hourbook.settings import DEFAULTS, Settings
-from hourbook.sources.scratch import materialize
+from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.tables import Source, Tables
 
 TRAITS = ("size", "day", "delay")
@@ -40,12 +40,14 @@ def entry_anomaly_scores(
     logged = logged_entries(tables, settings).dropna(subset="staff_id")
     about = ("staff_id", "project_id", "date_key", "hours")
     entries = materialize(each_entry_once(_with_traits(logged), *about, *TRAITS))
-    familiar = entries.join(_familiarity(entries, tables.projects), ["staff_id", "project_id"], "left")
+    habits = materialize(learn_habits(entries))
+    familiarity = materialize(_familiarity(entries, tables.projects))
     scores = {f"{trait}_score": F.col(f"{trait}_scores")[F.col(trait)] for trait in TRAITS}
     scores["project_score"] = F.log2(F.col("entries") / F.coalesce("alike", F.lit(1)))
     ranked = (F.struct(F.col(f"{name}_score").alias("bits"), F.lit(name).alias("reason")) for name in REASONS)
     return (
-        join_lookup(familiar, learn_habits(entries), "staff_id")
+        entries.join(familiarity, ["staff_id", "project_id"], "left")
+        .join(habits, "staff_id")
         .withColumns(scores)
         .select(
             "entry_id",
@@ -64,7 +66,8 @@ def learn_habits(entries: DataFrame) -> DataFrame:
     A trait has under a hundred classes, which bounds the maps, the windows and the broadcast.
     """
     count = F.col("count")
-    counts = entries.unpivot("staff_id", TRAITS, "trait", "class").groupBy("staff_id", "trait", "class").count()
+    seen = entries.unpivot("staff_id", TRAITS, "trait", "class")
+    counts = checkpoint(seen.groupBy("staff_id", "trait", "class").count())
     firm = (
         counts.groupBy("trait", "class")
         .agg(F.sum(count).alias("count"))
@@ -100,7 +103,8 @@ def _with_traits(entries: DataFrame) -> DataFrame:
 
 def _familiarity(entries: DataFrame, projects: DataFrame) -> DataFrame:
     """How many entries of a person are `alike`: on that project, or at half weight for its client."""
-    pairs = entries.groupBy("staff_id", "project_id").count().join(projects, "project_id")
+    counts = entries.groupBy("staff_id", "project_id").count()
+    pairs = checkpoint(join_projects(counts, projects.select("project_id", "client")))
     clients = pairs.groupBy("staff_id", "client").agg(F.sum("count").alias("for_client"))
     alike = (F.col("count") + F.coalesce("for_client", "count")) / 2
     known = join_lookup(pairs, clients, ["staff_id", "client"], "left")

@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 from hourbook.functions import dates
 from hourbook.functions.hours import double, ratio, total
 from hourbook.learning.models import load_model, save_model
-from hourbook.operators.filters import filter_named_clients
-from hourbook.operators.joins import join_projects
-from hourbook.operators.rollups import dated_entries
+from hourbook.operators.rollups import client_month_activity, dated_entries
 from hourbook.settings import DEFAULTS, Period, Settings
 from hourbook.sources.scratch import checkpoint
 from hourbook.sources.store import Store
@@ -40,12 +38,13 @@ def client_views(tables: Tables, settings: Settings, first: int, last: int) -> D
     entries = dated_entries(tables, settings, Period.of_months(first - span, last + span - 1))
     ago = F.col("cutoff") - F.col("month")
     past = ago > 0
+    late = F.col("date_key") % 100 > 15
 
     def days_before_cutoff(key: str) -> Column:
         return F.datediff(dates.serial_to_date("cutoff"), dates.to_date(key))
 
     return (
-        _monthly_activity(entries, tables.projects)
+        client_month_activity(entries, tables.projects, second_half=F.when(late, F.col("hours")))
         .withColumn("cutoff", F.explode(F.sequence(F.col("month") - span + 1, F.col("month") + span)))
         .where(F.col("cutoff").between(first, last))
         .groupBy("client", "cutoff")
@@ -111,28 +110,6 @@ def client_churn_risk(
     return scored.select("client", "recent_hours", "churned", F.round("prediction", 6).alias("risk"))
 
 
-def _monthly_activity(entries: DataFrame, projects: DataFrame) -> DataFrame:
-    """Per client and month: its hours, those of its second half, and the days that were worked."""
-    merged = {
-        "hours": F.sum,
-        "second_half": F.sum,
-        "days": F.bit_or,
-        "first_key": F.min,
-        "last_key": F.max,
-    }
-    sums = [merge(name).alias(name) for name, merge in merged.items()]
-    single = entries.withColumns(
-        {
-            "second_half": F.when(F.col("date_key") % 100 > 15, F.col("hours")),
-            "days": dates.day_bit(),
-            "first_key": F.col("date_key"),
-            "last_key": F.col("date_key"),
-        }
-    )
-    per_project = single.groupBy("project_id", "month").agg(*sums)
-    return join_projects(per_project, filter_named_clients(projects)).groupBy("client", "month").agg(*sums)
-
-
 def _missed_visits() -> Column:
     """How many days of work the client's usual rhythm would have put into its current silence."""
     working_span = F.col("known_days") - F.col("idle_days") + 7

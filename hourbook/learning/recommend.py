@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.operators.filters import filter_named_clients
-from hourbook.operators.joins import join_lookup, join_projects
+from hourbook.operators.joins import join_clients, join_lookup
 from hourbook.operators.ordering import first_rows, number_rows
 from hourbook.operators.rollups import dated_entries
 from hourbook.settings import DEFAULTS, Settings
@@ -90,7 +89,7 @@ def recommend_staff(
     history = dated_entries(tables, settings).where(before).dropna(subset="staff_id")
     latest = F.max("month").alias("month")
     worked = history.groupBy("project_id", "staff_id").agg(latest)
-    served = join_projects(worked, filter_named_clients(tables.projects))
+    served = join_clients(worked, tables.projects)
     ties = checkpoint(served.groupBy("client", "staff_id").agg(latest))
 
     # Broad experience counts for a person, and months without any entry count against them.

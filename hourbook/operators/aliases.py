@@ -46,6 +46,8 @@ def closest_registered(names: DataFrame, clients: DataFrame) -> DataFrame:
             F.min(F.struct("pos", "client_id", "name")).alias("row")
         )
     ).where(F.col("target") != "")
-    close = near_matches(asked.select("query").dropna().distinct(), known).join(known, "target")
+    equal = known.selectExpr("target AS query", "row", "0 AS distance")
+    unequal = asked.select("query").dropna().distinct().join(equal, "query", "left_anti")
+    close = near_matches(unequal, known).join(known, "target").drop("target").unionByName(equal)
     best = close.groupBy("query").agg(F.min(F.struct("distance", "row")).alias("best"))
     return join_lookup(asked, best, "query", "left").select("client", "best.row.*", "best.distance")

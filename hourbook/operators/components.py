@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import join_lookup
-from hourbook.sources.scratch import checkpoint
+from hourbook.sources.scratch import checkpoint, materialize
 
 # A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
 BATCHES_IN_MEMORY = 100
@@ -38,7 +38,7 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         merge = reached.groupBy("node").agg(F.min_by("root", "rank").alias("merged"))
         merges.append(merge)
         links = reached.select("node", "root")
-        remaining = checkpoint(_simplify(_follow(_follow(links, "node", merge), "root", merge)))
+        remaining = materialize(_simplify(_follow(_follow(links, "node", merge), "root", merge)))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:

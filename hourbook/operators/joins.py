@@ -18,6 +18,11 @@ def join_projects(entries: DataFrame, projects: DataFrame) -> DataFrame:
     return entries.join(projects, "project_id")
 
 
+def join_clients(entries: DataFrame, projects: DataFrame) -> DataFrame:
+    """Attach the `client` of each row's project. Rows without one drop out."""
+    return join_projects(entries, projects.select("project_id", "client").dropna())
+
+
 def join_staff(entries: DataFrame, staff: DataFrame) -> DataFrame:
     """Attach each row's staff code. Rows of unknown people drop out."""
     return entries.join(staff, "staff_id")
@@ -35,3 +40,8 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(lookup.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB), keys, how)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Spark would pack them by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -15,7 +15,7 @@ from hourbook.functions import dates, terms
 from hourbook.functions.hours import or_zero, round_to_tenth, total
 from hourbook.functions.text import by_code_point, label, or_empty, strip
 from hourbook.operators import filters
-from hourbook.operators.joins import join_projects, join_staff
+from hourbook.operators.joins import join_clients, join_projects, join_staff
 from hourbook.settings import Period, Settings
 from hourbook.sources.tables import Tables
 
@@ -48,8 +48,7 @@ def add_up(tallies: DataFrame, *keys: Column | str) -> DataFrame:
 
 def client_hours(entries: DataFrame, projects: DataFrame, *keys: str) -> DataFrame:
     """`hours` and `entries` per client and further entry columns, over all the given projects."""
-    clients = filters.filter_named_clients(projects).select("project_id", "client")
-    return add_up(join_projects(tally(entries, "project_id", *keys), clients), "client", *keys)
+    return add_up(join_clients(tally(entries, "project_id", *keys), projects), "client", *keys)
 
 
 def client_months(tables: Tables, settings: Settings, period: Period) -> DataFrame:
@@ -57,13 +56,26 @@ def client_months(tables: Tables, settings: Settings, period: Period) -> DataFra
     return client_hours(dated_entries(tables, settings, period), tables.projects, "month")
 
 
+def client_month_activity(entries: DataFrame, projects: DataFrame, **amounts: Column) -> DataFrame:
+    """Per `client` and `month` of dated entries: when it was served, and the sums of any amounts.
+
+    Besides `hours`, there are `first_key` and `last_key`, and `days` with one bit per day worked.
+    """
+    key = F.col("date_key")
+    single = entries.withColumns({"days": dates.day_bit(), "first_key": key, "last_key": key} | amounts)
+    merges = {"days": F.bit_or, "first_key": F.min, "last_key": F.max}
+    merges |= dict.fromkeys(["hours", *amounts], F.sum)
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    per_project = single.groupBy("project_id", "month").agg(*merged)
+    return join_clients(per_project, projects).groupBy("client", "month").agg(*merged)
+
+
 def split_client_hours(
     entries: DataFrame, projects: DataFrame, *keys: str, **conditions: Column
 ) -> DataFrame:
     """Like `client_hours`, with one sum per named condition; null where no entry meets it."""
     sums = (F.sum(F.when(met, or_zero("hours"))).alias(name) for name, met in conditions.items())
-    clients = filters.filter_named_clients(projects).select("project_id", "client")
-    joined = join_projects(entries.groupBy("project_id", *keys).agg(*sums), clients)
+    joined = join_clients(entries.groupBy("project_id", *keys).agg(*sums), projects)
     return joined.groupBy("client", *keys).agg(*(F.sum(name).alias(name) for name in conditions))
 
 

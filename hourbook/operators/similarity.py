@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.joins import join_lookup
+from hourbook.operators.joins import spread
 from hourbook.sources.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -34,19 +34,24 @@ def near_matches(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) ->
     probes = _block_signatures(queries, "query", slack=MAX_EDITS)
     index = _block_signatures(targets, "target", slack=0)
     sizes = index.groupBy("signature").agg((F.count("*") > crowd).alias("crowded"))
-    hits = checkpoint(join_lookup(probes, sizes, "signature"))
-    candidates = hits.where(~F.col("crowded")).join(index, "signature").select("query", "target")
+    hits = checkpoint(_meet(probes, sizes))
+    candidates = _meet(hits.where(~F.col("crowded")), index).select("query", "target")
 
     crowded = hits.where("crowded")
     if not crowded.isEmpty():
-        members = join_lookup(index, crowded.select("signature").distinct(), "signature")
-        finer = _deletions(crowded, "query").join(_deletions(members, "target"), "signature")
+        members = _meet(index, crowded.select("signature").distinct())
+        finer = _meet(_deletions(crowded, "query"), _deletions(members, "target"))
         candidates = candidates.unionByName(finer.drop("signature"))
 
     distance = F.levenshtein("query", "target", MAX_EDITS)
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
 
 
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join by shuffling. Spark's size estimates overlook how many signatures a text explodes to."""
+    return left.join(right.hint("merge"), "signature")
+
+
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
@@ -67,7 +72,8 @@ def _block_signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
     between = F.substr(column, start(i + 1) + grown_i + 1, start(j) - start(i + 1))
     after = F.right(column, size - start(j + 1))
     return (
-        texts.select(column, _each(0, BLOCKS - 2).alias("i"))
+        spread(texts.select(column))
+        .withColumn("i", _each(0, BLOCKS - 2))
         .withColumn("j", _each(i + 1, BLOCKS - 1))
         .withColumn("grown_i", _each(-slack, slack))
         .withColumn("grown_j", _each(-spare, spare))
@@ -83,8 +89,7 @@ def _deletions(texts: DataFrame, column: str) -> DataFrame:
         return F.overlay(text, F.lit(""), place, 1)
 
     return (
-        texts.select(column)
-        .distinct()
+        spread(texts.select(column).distinct())
         .withColumn("i", _each(1, F.length(column) + 1))
         .withColumn("shorter", without(column, "i"))
         .withColumn("j", _each(F.col("i"), F.length("shorter") + 1))

@@ -14,6 +14,7 @@ from hourbook.operators import registry, rollups
 from hourbook.operators.collation import IGNORE_CASE_AND_ACCENTS, compare_under
 from hourbook.operators.filters import filter_status
 from hourbook.operators.joins import join_projects
+from hourbook.session import side_by_side
 from hourbook.settings import DEFAULTS, Period, Settings
 from hourbook.sources.scratch import checkpoint
 from hourbook.sources.state import CLIENTS, load_state, state_changes
@@ -85,10 +86,14 @@ def run_monthly(tables: Tables, settings: Settings, store: Store) -> MonthlyRepo
     """
     state = load_state(store, initial=tables)
     summary = checkpoint(summarize(tables, settings))
-    counts = merge_counts(summary, state.clients).first()
-    report = MonthlyReport(settings.trailing_months, *counts, sample_clients(summary).collect())
-    clients = registry.merge_client_registry(state.clients, summary, settings.run_date)
+    clients, counts, samples = side_by_side(
+        tables.spark,
+        lambda: registry.merge_client_registry(state.clients, summary, settings.run_date),
+        lambda: merge_counts(summary, state.clients).first(),
+        lambda: sample_clients(summary).collect(),
+    )
     store.commit(*state_changes(store, replace(state, clients=clients), months=()))
+    report = MonthlyReport(settings.trailing_months, *counts, samples)
     log.info("Monthly refresh saved to %s. %s", store.location, report)
     return report
 

@@ -76,8 +76,8 @@ def overage_by_staff(
     tables, period = Tables.open(spark, source), ["project_id", "month"]
     allowances = filter_sold(tables.projects, terms.is_maintenance())
     worked = rollups.dated_entries(tables, settings).where(F.col("hours") > 0)
-    maintenance = worked.join(allowances, "project_id", "left_semi")
-    entries = materialize(each_entry_once(maintenance, *period, "date_key", "staff_id", "hours"))
+    once = each_entry_once(worked, *period, "date_key", "staff_id", "hours")
+    entries = materialize(once.join(allowances, "project_id", "left_semi"))
     limits = materialize(_days_of_running_out(entries, allowances))
     placed = entries.join(limits, period, "left")
 

@@ -14,8 +14,7 @@ from pyspark.sql.types import BinaryType
 from hourbook.functions import dates
 from hourbook.functions.hours import double, total
 from hourbook.functions.text import label
-from hourbook.operators.filters import filter_named_clients
-from hourbook.operators.joins import join_projects
+from hourbook.operators.joins import join_clients, join_projects
 from hourbook.operators.rollups import dated_entries, tally
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.schemas import INT, LONG, schema
@@ -71,7 +70,7 @@ def sketch_months(entries: DataFrame, projects: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS).alias(name)
         for name, columns in COUNTED.items()
     )
-    served = join_projects(worked, filter_named_clients(projects))
+    served = join_clients(worked, projects)
     return served.groupBy("month").agg(total("entries").alias("entries"), *sketches)
 
 

@@ -1,68 +1,72 @@
 """Relieving overloaded analysts by handing whole clients to teammates who have room.
 
 Analysts belong to several teams, but their room must be given away only once. The work therefore
-goes in passes. In each, every analyst sits at one table, and every table is solved on its own. A
-table is a team or, for a large team, a random part of it, so no task ever gets a whole large team.
+goes in passes. In each, every analyst attends one meeting, and every meeting is settled on its
+own. A meeting is a team or a random part of a large one, so no task ever gets a large team whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched, groupby
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.hours import to_hundredths
-from hourbook.operators.joins import join_lookup
+from hourbook.functions.hours import to_hundredths, total
+from hourbook.operators.joins import join_lookup, spread
 from hourbook.operators.ordering import first_rows
 from hourbook.reports.people import analyst_client_hours
 from hourbook.reports.staffing import CAPACITY
 from hourbook.settings import DEFAULTS, Settings
-from hourbook.sources.scratch import checkpoint
+from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.tables import Source, Tables
 
-SEATS_PER_TABLE = 100
+MEETING_SIZE = 100
 
-# The most clients that an analyst brings to a table. The others get their turn in a later pass.
+# The most clients that an analyst brings to a meeting. The others get their turn in a later pass.
 OFFERS_PER_PASS = 1_000
 
 
 def reassign_clients(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    capacity: float = CAPACITY,
-    max_passes: int = 10,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, capacity: float = CAPACITY
 ) -> DataFrame:
     """Proposed handovers, each of all that one analyst does for one client, within a team.
 
-    Nobody is pushed above `capacity` hours a month, and nobody gives more than it takes to get
-    below it. All figures are monthly averages. A `from_load_after` that is still too high means
-    that no teammate has room for any of that analyst's other clients.
+    Nobody is pushed above `capacity` hours a month, and nobody goes on giving once they are below
+    it. All figures are monthly averages. A `from_load_after` that is still too high means that no
+    teammate has room for any of that analyst's other clients.
     """
     tables = Tables.open(spark, source)
-    members = tables.team_codes.join(tables.analyst_map, "staff_code").select("doc_id", "analyst_id")
+    members = tables.team_codes.join(tables.analyst_map, "staff_code")
     accounts = analyst_client_hours(tables, settings).withColumn("work", to_hundredths())
-    per_month = 100 * settings.months
-    planned = plan_handovers(accounts, members, round(capacity * per_month), max_passes)
-
-    def loads(owner: str, analyst: str, name: str) -> DataFrame:
-        return planned.groupBy(F.col(owner).alias(analyst)).agg((F.sum("work") / per_month).alias(name))
+    per_hour = 100 * settings.months
+    plan = plan_handovers(accounts, members, limit=round(capacity * per_hour))
 
-    moves = planned.dropna(subset="doc_id").withColumnRenamed("analyst_id", "to_analyst")
-    shown = {
-        "from_load_before": ("from_analyst", "from_analyst"),
-        "from_load_after": ("analyst_id", "from_analyst"),
-        "to_load_after": ("analyst_id", "to_analyst"),
-    }
-    for name, (owner, analyst) in shown.items():
-        moves = join_lookup(moves, loads(owner, analyst, name), analyst)
-    hours = (F.col("work") / per_month).alias("hours")
-    return moves.select("doc_id", "client", "from_analyst", "to_analyst", hours, *shown)
+    owners = plan.selectExpr("work", "from_analyst AS before", "analyst_id AS after")
+    before, after = (total("work", F.col("when") == when) / per_hour for when in owners.columns[1:])
+    loads = checkpoint(owners.unpivot("work", None, "when", "who").groupBy("who").agg(before, after))
+    return (
+        plan.dropna(subset="doc_id")
+        .join(loads.toDF("from_analyst", "from_load_before", "from_load_after"), "from_analyst")
+        .join(loads.toDF("analyst_id", "to_load_before", "to_load_after"), "analyst_id")
+        .select(
+            "doc_id",
+            "client",
+            "from_analyst",
+            F.col("analyst_id").alias("to_analyst"),
+            (F.col("work") / per_hour).alias("hours"),
+            *(f"{side}_load_{when}" for side in ("from", "to") for when in ("before", "after")),
+        )
+    )
 
 
-def plan_handovers(accounts: DataFrame, members: DataFrame, limit: int, max_passes: int) -> DataFrame:
+def plan_handovers(accounts: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Move accounts until no team has a move left that helps.
 
+    Every pass makes at least one move and no account moves twice, so this always ends.
+
     Args:
         accounts: The whole-numbered `work` of each `analyst_id` for each `client`.
         members: The `doc_id` of every team of each `analyst_id`.
@@ -72,67 +76,77 @@ def plan_handovers(accounts: DataFrame, members: DataFrame, limit: int, max_pass
         Every account with its new `analyst_id`, its old one as `from_analyst`, and the `doc_id`
         of the team in which it moved, which is null if it stayed.
     """
-    members = checkpoint(members.distinct())
-    plan = checkpoint(
-        accounts.selectExpr(
-            "client", "work", "analyst_id", "analyst_id AS from_analyst", "CAST(NULL AS BIGINT) AS doc_id"
-        )
-    )
-    for number in range(max_passes):
-        seats = checkpoint(_seat_analysts(plan, members, limit, number))
-        if seats.isEmpty():
-            break
-        moved = plan.join(_solve_tables(plan, seats), ["analyst_id", "client"], "left")
-        owners = {"analyst_id": F.coalesce("taker", "analyst_id"), "doc_id": F.coalesce("team", "doc_id")}
-        plan = checkpoint(moved.withColumns(owners).select(*plan.columns))
+    members = checkpoint(members.select("doc_id", "analyst_id").distinct())
+    unmoved = {"from_analyst": F.col("analyst_id"), "doc_id": F.lit(None).cast("bigint")}
+    plan = checkpoint(accounts.select("analyst_id", "client", "work").withColumns(unmoved))
+    moved = {"analyst_id": F.coalesce("taker", "analyst_id"), "doc_id": F.coalesce("team", "doc_id")}
+    passes = 0
+    while not (attendees := checkpoint(_call_meetings(plan, members, limit, passes))).isEmpty():
+        decided = plan.join(_settle_meetings(plan, attendees), ["analyst_id", "client"], "left")
+        plan = materialize(decided.withColumns(moved).select(*plan.columns))
+        passes += 1
     return plan
 
 
-def _seat_analysts(plan: DataFrame, members: DataFrame, limit: int, number: int) -> DataFrame:
-    """Each analyst's `room` and `table`, in one `team` among those that can still make a move."""
-    room = F.col("room")
-    loads = plan.groupBy("analyst_id").agg(
+def _call_meetings(plan: DataFrame, members: DataFrame, limit: int, seed: int) -> DataFrame:
+    """Each analyst's `room` and `meeting`, in one `team` of those that can still make a move."""
+    room, analyst = F.col("room"), F.col("analyst_id")
+    loads = plan.groupBy(analyst).agg(
         (limit - F.sum("work")).alias("room"), F.min("work").alias("smallest")
     )
     known = join_lookup(members, loads, "analyst_id", "left").fillna({"room": limit})
     teams = known.groupBy("doc_id").agg(
-        F.max(room).alias("most_room"),
-        F.min(F.when(room < 0, F.col("smallest"))).alias("smallest_offer"),
-        F.ceil(F.count("*") / SEATS_PER_TABLE).alias("tables"),
+        F.max(F.struct(room, analyst)).alias("taker"),
+        F.min(F.when(room < 0, F.struct("smallest", analyst))).alias("giver"),
+        F.ceil(F.count("*") / MEETING_SIZE).alias("meetings"),
+    )
+    can_move = teams.where(F.col("giver.smallest") <= F.col("taker.room"))
+
+    # The two who are sure to agree on a move always meet each other.
+    sure_pair = analyst.isin(F.col("giver.analyst_id"), F.col("taker.analyst_id"))
+    meeting = F.when(sure_pair, 0).otherwise(F.pmod(F.xxhash64(analyst, F.lit(seed)), "meetings"))
+    invitation = F.struct("doc_id", meeting, room, F.col("taker.room").alias("most_room"))
+    return (
+        join_lookup(known, can_move, "doc_id")
+        .groupBy(analyst)
+        .agg(F.min_by(invitation, F.xxhash64("doc_id", F.lit(seed))).alias("accepted"))
+        .select(analyst, "accepted.*")
+        .toDF("analyst_id", "team", "meeting", "room", "most_room")
     )
-    can_move = teams.where(F.col("smallest_offer") <= F.col("most_room"))
-    table = F.pmod(F.xxhash64("analyst_id", F.lit(number)), F.col("tables")).alias("table")
-    seat = F.struct(F.col("doc_id").alias("team"), table, room, "most_room")
-    chosen = F.min_by(seat, F.xxhash64("doc_id", F.lit(number))).alias("seat")
-    return join_lookup(known, can_move, "doc_id").groupBy("analyst_id").agg(chosen).select("analyst_id", "seat.*")
 
 
-def _solve_tables(plan: DataFrame, seats: DataFrame) -> DataFrame:
-    """The moves at every table: which `taker` gets which `client` of which `analyst_id`."""
+def _settle_meetings(plan: DataFrame, attendees: DataFrame) -> DataFrame:
+    """The moves of every meeting: which `taker` gets which `client` of which `analyst_id`."""
 
-    def solve(table: pd.DataFrame) -> pd.DataFrame:
-        """The most overloaded goes first, with the smallest client that is enough, else the largest."""
-        room = dict(sorted(zip(table.analyst_id, table.room)))
-        moves = []
+    def settle(meeting: list) -> Iterator[tuple]:
+        """The busiest gives first: the smallest client that is enough, or else the largest."""
+        room = dict(sorted((row.analyst_id, row.room) for row in meeting))
         for giver in sorted((analyst for analyst in room if room[analyst] < 0), key=room.get):
-            own = table[(table.analyst_id == giver) & table.client.notna()]
-            offers = sorted(zip(own.work, own.client))
+            own = (row for row in meeting if row.analyst_id == giver and row.client is not None)
+            offers = sorted((row.work, row.client) for row in own)
             while room[giver] < 0:
                 most_room = max(room.values())
                 if not (offers := [offer for offer in offers if offer[0] <= most_room]):
                     break
-                work, client = next((offer for offer in offers if offer[0] >= -room[giver]), offers[-1])
+                enough = (offer for offer in offers if offer[0] >= -room[giver])
+                work, client = next(enough, offers[-1])
                 taker = min((analyst for analyst in room if room[analyst] >= work), key=room.get)
                 offers.remove((work, client))
                 room[giver] += work
                 room[taker] -= work
-                moves.append((table.team.iat[0], giver, client, taker))
-        return pd.DataFrame(moves, columns=["team", "analyst_id", "client", "taker"])
-
-    movable = plan.join(seats, "analyst_id").where((F.col("room") < 0) & (F.col("work") <= F.col("most_room")))
-    offered = first_rows(movable, ["analyst_id"], [F.desc("work"), "client"], OFFERS_PER_PASS)
-    return (
-        seats.join(offered.select("analyst_id", "client", "work"), "analyst_id", "left")
-        .groupBy("team", "table")
-        .applyInPandas(solve, "team bigint, analyst_id string, client string, taker string")
+                yield meeting[0].team, giver, client, taker
+
+    def settle_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        meetings = groupby(rows, lambda row: (row.team, row.meeting))
+        moves = (move for _, meeting in meetings for move in settle(list(meeting)))
+        for some in batched(moves, 10_000):
+            yield pd.DataFrame(some, columns=["team", "analyst_id", "client", "taker"])
+
+    could_help = (F.col("room") < 0) & (F.col("work") <= F.col("most_room"))
+    movable = plan.join(attendees, "analyst_id").where(could_help)
+    offers = first_rows(movable, ["analyst_id"], [F.desc("work"), "client"], OFFERS_PER_PASS)
+    agenda = spread(attendees.unionByName(offers, allowMissingColumns=True), "team", "meeting")
+    return agenda.sortWithinPartitions("team", "meeting").mapInPandas(
+        settle_all, "team bigint, analyst_id string, client string, taker string"
     )

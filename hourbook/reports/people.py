@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hourbook.functions import dates, terms
 from hourbook.functions.hours import double, or_zero, ratio, to_hundredths, total
 from hourbook.operators import rollups
-from hourbook.operators.filters import filter_named_clients
-from hourbook.operators.joins import join_projects, join_staff
+from hourbook.operators.joins import join_clients, join_projects, join_staff
 from hourbook.operators.ordering import first_rows
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.tables import Source, Tables
@@ -26,7 +25,7 @@ def analyst_client_hours(tables: Tables, settings: Settings) -> DataFrame:
     """Each analyst's recent `hours` per client, where they are above 0."""
     entries = rollups.logged_entries(tables, settings, settings.trailing_months)
     worked = join_staff(rollups.tally(entries, "project_id", "staff_id"), analysts(tables))
-    served = join_projects(worked, filter_named_clients(tables.projects))
+    served = join_clients(worked, tables.projects)
     return rollups.add_up(served, "analyst_id", "client").where(F.col("hours") > 0).drop("entries")
 
 

@@ -18,6 +18,9 @@ from hourbook.sources.tables import Source, Tables
 # The hours of one full-time month.
 CAPACITY = 160
 
+# Iterations within one plan share their shuffles of the pairs, but a long plan is slow to optimize.
+ITERATIONS_PER_PLAN = 2
+
 
 def _staff_client_hours(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
     tables = Tables.open(spark, source)
@@ -77,9 +80,11 @@ def balance_next_month_hours(
         return scaled.groupBy(key).agg((target / F.sum(current * F.col("factor"))).alias("factor"))
 
     scaled = pairs.withColumn("factor", F.lit(1.0))
-    for _ in range(iterations):
-        of_people = checkpoint(factors(scaled, "staff_id", F.lit(capacity)))
-        of_clients = factors(pairs.join(of_people, "staff_id"), "client", F.sum(current))
+    for left in reversed(range(iterations)):
+        of_people = factors(scaled, "staff_id", F.lit(capacity))
+        if left % ITERATIONS_PER_PLAN == 0:
+            of_people = checkpoint(of_people)
+        of_clients = factors(join_lookup(pairs, of_people, "staff_id"), "client", F.sum(current))
         scaled = join_lookup(pairs, of_clients, "client")
     planned = current * F.col("person_factor") * F.col("factor")
     return scaled.join(of_people.toDF("staff_id", "person_factor"), "staff_id").select(

@@ -1,7 +1,7 @@
 """Clients over time: monthly series, cohorts, spells of work, outliers and changes of lead.
 
-Hours are summed per client and month, or day, before anything is ordered. However many entries a
-client has, its windows and arrays here are no longer than the calendar.
+Hours are summed per client and month before anything is ordered. However many entries a client
+has, its windows and arrays here are no longer than the calendar.
 """
 
 from __future__ import annotations
@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 
 from hourbook.functions import dates
 from hourbook.functions.hours import double, or_zero, ratio, total
-from hourbook.operators.rollups import client_hours, client_months, dated_entries
+from hourbook.operators.rollups import (
+    client_hours,
+    client_month_activity,
+    client_months,
+    dated_entries,
+)
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.tables import Source, Tables
 
+# A longer pause ends a spell. None fits inside a month, so spells are made of whole months.
+MAX_PAUSE_DAYS = 30
+
 
 def by_month(value: Column | str) -> Column:
     """Aggregates a group that has one row per `month` into a map from month to value."""
@@ -74,22 +82,22 @@ def client_cohort_retention(
 
 
 def client_engagement_spells(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, max_pause_days: int = 30
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each client's work cut into spells at long pauses, to see who went dormant and came back."""
     tables = Tables.open(spark, source)
-    days = client_hours(dated_entries(tables, settings), tables.projects, "date_key")
-    in_turn = Window.partitionBy("client").orderBy("date_key")
-    pause = F.datediff("day", F.lag("day").over(in_turn))
+    months = client_month_activity(dated_entries(tables, settings), tables.projects)
+    in_turn = Window.partitionBy("client").orderBy("month")
+    pause = F.datediff("first_day", F.lag("last_day").over(in_turn))
     return (
-        days.withColumn("day", dates.to_date())
-        .withColumn("long_pause", F.when(pause > max_pause_days, pause))
+        months.withColumns({f"{end}_day": dates.to_date(f"{end}_key") for end in ("first", "last")})
+        .withColumn("long_pause", F.when(pause > MAX_PAUSE_DAYS, pause))
         .withColumn("spell", (F.count("long_pause").over(in_turn) + 1).cast("int"))
         .groupBy("client", "spell")
         .agg(
-            F.min("date_key").alias("first_key"),
-            F.max("date_key").alias("last_key"),
-            F.count("*").alias("active_days"),
+            F.min("first_key").alias("first_key"),
+            F.max("last_key").alias("last_key"),
+            F.sum(F.bit_count("days")).alias("active_days"),
             double("hours", total()),
             F.max("long_pause").alias("pause_days"),
         )

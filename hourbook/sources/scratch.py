@@ -42,6 +42,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     It is more compact, and its size is known when the next query is planned: if it turns out
     small, Spark broadcasts it without first shuffling the other side of the join.
+
+    Use this for what a loop feeds back into itself. A checkpoint keeps the size estimate of its
+    plan, which each self-join raises to a power, until planning takes longer than the work.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")

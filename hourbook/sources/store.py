@@ -13,16 +13,16 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Literal
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourbook.session import side_by_side
 from hourbook.sources.files import Files
 from hourbook.sources.scratch import new_folder
 
@@ -120,13 +120,11 @@ class Store:
 
     def commit(self, *changes: Change, **marks: Any) -> None:
         """Write the changes side by side, then publish them and the marks as the next version."""
-        write = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(write(self._write), change) for change in changes]
+        writes = side_by_side(self.spark, *(partial(self._write, change) for change in changes))
         folders = dict(self._folders)
         for change, written in zip(changes, writes):
             name = change.table.name
-            folders[name] = _apply(change, folders.get(name, []), written.result())
+            folders[name] = _apply(change, folders.get(name, []), written)
         commit = {"marks": {**self.marks, **marks}, "tables": folders}
         try:
             self._files.create_text(self._commit_file(self.version + 1), json.dumps(commit))

@@ -25,12 +25,14 @@ from hourbook.sources.store import Change, Store, Table
 from hourbook.sources.tables import Tables
 
 BYTES_PER_PARTITION = 128 << 20
+MAX_ROWS_PER_FILE = 150_000
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -65,7 +67,9 @@ def replay_feed(tables: Tables, table: str, store: Store, batches: int = 3) -> F
     if folder is None or len(rows.inputFiles()) < batches:
         staged = Table(f"{table}_feed", INPUTS[table])
         if not store.has(staged):
-            store.commit(staged.replace(rows.repartition(batches * cores)))
+            per_file = min(MAX_ROWS_PER_FILE, ceil(rows.count() / batches))
+            with configured(spark, {"spark.sql.files.maxRecordsPerFile": per_file}):
+                store.commit(staged.replace(rows))
         rows = store.read(staged)
         (folder,) = store.folders(staged)
     partitions = max(cores, ceil(Files(spark).size(folder) / BYTES_PER_PARTITION))

@@ -86,7 +86,6 @@ def test_one_handover_is_preferred_to_several(spark):
         spark.createDataFrame(accounts, "analyst_id string, client string, work long"),
         spark.createDataFrame([(1, "ana"), (1, "ben")], "doc_id long, analyst_id string"),
         limit=100,
-        max_passes=5,
     )
     assert_rows(plan.dropna().select("client", "analyst_id"), [("enough", "ben")])
 
@@ -98,7 +97,6 @@ def test_a_team_too_large_for_one_table_is_still_relieved(spark):
         spark.createDataFrame(accounts, "analyst_id string, client string, work long"),
         spark.createDataFrame([(1, one) for one in analysts], "doc_id long, analyst_id string"),
         limit=100,
-        max_passes=5,
     ).toPandas()
     assert plan.groupby("analyst_id").work.sum().max() <= 100
     assert plan.doc_id.count() == 300
