@@ -17,7 +17,8 @@ from hourbook.sources.tables import Source, Tables
 def date_periods(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every date key of the entries, with the periods that a run on that day would use."""
     entries = Tables.open(spark, source).time_entries
-    days = tally(entries, F.col("date_key").alias("raw_key")).withColumn("day", dates.to_date("raw_key"))
+    keys = tally(entries, F.col("date_key").alias("raw_key"))
+    days = keys.withColumn("day", dates.to_date("raw_key"))
     described = date_keys(trailing_month_bounds(current_month_bounds(days), settings.months))
     bounds = ("month_start", "month_end", "trailing_start", "trailing_end")
     return described.select(
@@ -44,7 +45,8 @@ def entry_filter_funnel(
     Every entry is charged to the first step that it fails, so the rows add up to the whole table.
     """
     tables = Tables.open(spark, source)
-    timely, logged = filters.in_period(settings.trailing_months), F.col("scenario") == settings.scenario
+    timely = filters.in_period(settings.trailing_months)
+    logged = F.col("scenario") == settings.scenario
     # Entries that fail a test of their own need no join, and collapse into a handful of rows.
     keys = (F.when(timely & logged, F.col(key)).alias(key) for key in ("project_id", "staff_id"))
     tallies = tally(tables.time_entries, timely.alias("timely"), logged.alias("logged"), *keys)
@@ -83,11 +85,11 @@ def client_rule_impact(
     """
     tables = Tables.open(spark, source)
     rules = tables.client_rules
-    ruled = filters.filter_status(tables.projects, settings.statuses).join(rules, "client", "left_semi")
+    admitted = filters.filter_status(tables.projects, settings.statuses)
     hours = tally(logged_entries(tables, settings, settings.trailing_months), "project_id")
     kept = F.col("kept")
     impact = (
-        _flag(ruled, filters.filter_client_rules(ruled, rules), "project_id", "kept")
+        _flag(admitted, filters.filter_client_rules(admitted, rules), "project_id", "kept")
         .join(hours, "project_id", "left")
         .groupBy("client")
         .agg(

@@ -32,7 +32,7 @@ def double_submissions(
     repeated = materialize(spread.where("repeated").select(*work))
     suspects = each_entry_once(entries.join(repeated, work, "left_semi"), *work, "recorded_at")
     arrival = ["recorded_at", "entry_id"]
-    gap = F.timestamp_diff("MICROSECOND", "previous.recorded_at", "recorded_at") / 1e6
+    gap = (F.col("recorded_at") - F.col("previous.recorded_at")).cast("decimal(20,6)")
     return (
         with_previous(suspects, work, order=arrival, columns=arrival)
         .where(gap <= max_gap_seconds)
@@ -43,7 +43,7 @@ def double_submissions(
             "project_id",
             "date_key",
             double("hours"),
-            gap.alias("gap_seconds"),
+            double("gap_seconds", gap),
         )
     )
 
@@ -54,7 +54,8 @@ def overbooked_staff_days(
     """The days on which a person logged implausibly many hours, with the largest entry of each."""
     day = ["staff_id", "date_key"]
     entries = dated_entries(Tables.open(spark, source), settings).dropna(subset="staff_id")
-    long_days = materialize(tally(entries, *day).where(F.col("hours") > long_day_hours).select(*day))
+    too_long = tally(entries, *day).where(F.col("hours") > long_day_hours)
+    long_days = materialize(too_long.select(*day))
     largest_first = F.struct(-or_zero("hours"), "entry_id")
     severity = F.when(F.col("hours") > HOURS_IN_A_DAY, "impossible").otherwise("long")
     return (

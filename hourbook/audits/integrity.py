@@ -32,8 +32,10 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     orphans = {}
     for relation, (referring, column, defining) in RELATIONS.items():
         used = _count_values(getattr(tables, referring), column)
-        missing = used.join(getattr(tables, defining).select(column).distinct(), column, "left_anti")
-        orphans[relation] = missing.select(F.col(column).cast("string").alias("missing_key"), "row_count")
+        defined = getattr(tables, defining).select(column).distinct()
+        orphans[relation] = used.join(defined, column, "left_anti").select(
+            F.col(column).cast("string").alias("missing_key"), "row_count"
+        )
     return stack("relation", orphans)
 
 

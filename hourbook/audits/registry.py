@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions import dates, ids
@@ -20,10 +20,10 @@ def _client_names(tables: Tables) -> DataFrame:
 
 
 def client_id_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """How each job reads every id, how many rows share it, and which id each job would issue next."""
+    """How each job reads every id, how many rows share it, and which id each would issue next."""
     clients = Tables.open(spark, source).client_registry
 
-    def next_id(rule: ids.IdRule):
+    def next_id(rule: ids.IdRule) -> Column:
         end = registry.max_client_number(clients, rule)
         return end.select(ids.id_after(F.col("max_number"))).scalar()
 
@@ -47,12 +47,11 @@ def classification_conflicts(
     The monthly job looks only at projects with recent hours; the weekly job looks at all of them.
     """
     tables = Tables.open(spark, source)
-    by_monthly, by_weekly = (
-        view.selectExpr("client", f"inferred_type AS {job}_type", f"contract_hours AS {job}_contract")
-        for job, view in (
-            ("monthly", monthly.summarize(tables, settings)),
-            ("weekly", rollups.profile_clients(tables.projects, settings.statuses)),
-        )
+    by_monthly = monthly.summarize(tables, settings).selectExpr(
+        "client", "inferred_type AS monthly_type", "contract_hours AS monthly_contract"
+    )
+    by_weekly = rollups.profile_clients(tables.projects, settings.statuses).selectExpr(
+        "client", "inferred_type AS weekly_type", "contract_hours AS weekly_contract"
     )
     types_differ = F.col("monthly_type") != F.col("weekly_type")
     contracts_differ = ~F.col("monthly_contract").eqNullSafe(F.col("weekly_contract"))
@@ -75,7 +74,8 @@ def stale_registry_clients(
     tables = Tables.open(spark, source)
     clients, name = tables.client_registry, registry.match_name("client")
     active = monthly.trailing_hours(tables, settings).groupBy(name).agg(F.lit(True).alias("active"))
-    past = rollups.dated_entries(tables, settings).where(F.col("date_key") < key_of(settings.run_date))
+    before_run = F.col("date_key") < key_of(settings.run_date)
+    past = rollups.dated_entries(tables, settings).where(before_run)
     latest = F.max("date_key").alias("date_key")
     per_project = past.groupBy("project_id").agg(latest)
     last_logged = join_clients(per_project, tables.projects).groupBy(name).agg(latest)
@@ -86,11 +86,12 @@ def stale_registry_clients(
         .join(last_logged, "match_name", "left")
     )
     showing = clients.where((F.col("avg_hours") > 0) | (F.col("monthly_hours") > 0))
-    reason = F.when(F.col("pos") > F.col("first_pos"), "shadowed").when(F.isnull("active"), "inactive")
+    shadowed, inactive = F.col("pos") > F.col("first_pos"), F.isnull("active")
+    reason = F.when(shadowed, "shadowed").otherwise("inactive").alias("reason")
     return (
         join_lookup(showing.select("*", registry.match_name("name")), names, "match_name")
-        .select("pos", "client_id", "name", reason.alias("reason"), dates.to_date().alias("last_logged"))
-        .dropna(subset="reason")
+        .where(shadowed | inactive)
+        .select("pos", "client_id", "name", reason, dates.to_date().alias("last_logged"))
     )
 
 

@@ -1,6 +1,6 @@
 WITH spellings AS (
     SELECT field, label, count(*) AS row_count,
-        trim(regexp_replace(lower(strip_accents(label)), '[' || (FROM white_space) || ']+', ' ', 'g'))
+        trim(regexp_replace(lower(strip_accents(label)), (FROM white_space_run), ' ', 'g'))
             AS folded
     FROM (
         SELECT 'scenario' AS field, scenario AS label FROM time_entries

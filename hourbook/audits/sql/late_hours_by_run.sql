@@ -2,7 +2,7 @@ WITH periods AS (
     SELECT run_id, job, started_at, date_trunc('month', started_at) AS first_day,
         strftime(if(job = 'monthly', first_day - INTERVAL 3 MONTH, first_day), '%Y%m%d')::INT
             AS period_start,
-        strftime(if(job = 'monthly', first_day - INTERVAL 1 DAY, last_day(first_day)), '%Y%m%d')::INT
+        strftime(last_day(if(job = 'monthly', first_day::DATE - 1, first_day)), '%Y%m%d')::INT
             AS period_end
     FROM job_runs WHERE job IN ('monthly', 'weekly')
 ),

@@ -55,7 +55,7 @@ def validate_state_documents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _clients_by_id(usable: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each version with `by_id`, which maps an id to the columns of the first client that has it."""
+    """Each version with `by_id`, a map from each id to the columns of its first client."""
 
     def sighting(members: Column, pos: Column) -> Column:
         state = F.struct(*(read_client_member(members, column) for column in columns))

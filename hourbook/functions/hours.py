@@ -20,6 +20,11 @@ def total(amount: str = "hours", where: Column | None = None) -> Column:
     return or_zero(F.sum(amount if where is None else F.when(where, F.col(amount))))
 
 
+def array_total(values: Column | str) -> Column:
+    """The sum of an array of doubles, with nulls as 0."""
+    return F.aggregate(values, F.lit(0.0), lambda held, value: held + or_zero(value))
+
+
 def to_hundredths(amount: str = "hours") -> Column:
     """Hours as a whole number of hundredths: as exact as a decimal, and much faster to add."""
     return (F.col(amount) * 100).cast("bigint")

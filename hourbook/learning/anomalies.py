@@ -44,7 +44,8 @@ def entry_anomaly_scores(
     familiarity = materialize(_familiarity(entries, tables.projects))
     scores = {f"{trait}_score": F.col(f"{trait}_scores")[F.col(trait)] for trait in TRAITS}
     scores["project_score"] = F.log2(F.col("entries") / F.coalesce("alike", F.lit(1)))
-    ranked = (F.struct(F.col(f"{name}_score").alias("bits"), F.lit(name).alias("reason")) for name in REASONS)
+    parts = [F.col(f"{reason}_score") for reason in REASONS]
+    reasons = (F.when(part == F.greatest(*parts), name) for part, name in zip(parts, REASONS))
     return (
         entries.join(familiarity, ["staff_id", "project_id"], "left")
         .join(habits, "staff_id")
@@ -53,9 +54,9 @@ def entry_anomaly_scores(
             "entry_id",
             *about[:-1],
             double("hours"),
-            *(f"{name}_score" for name in REASONS),
-            sum(F.col(f"{name}_score") for name in REASONS).alias("score"),
-            F.greatest(*ranked)["reason"].alias("main_reason"),
+            *parts,
+            sum(parts).alias("score"),
+            F.coalesce(*reasons).alias("main_reason"),
         )
     )
 
@@ -71,18 +72,21 @@ def learn_habits(entries: DataFrame) -> DataFrame:
     firm = (
         counts.groupBy("trait", "class")
         .agg(F.sum(count).alias("count"))
-        .select("trait", "class", (count / F.sum(count).over(Window.partitionBy("trait"))).alias("share"))
-    )
-    surprise = F.log2((F.col("entries") - 1 + FIRM_WEIGHT) / (count - 1 + FIRM_WEIGHT * F.col("share")))
-    scores = (
-        F.map_from_entries(F.collect_list(F.when(F.col("trait") == trait, F.struct("class", surprise)))).alias(f"{trait}_scores")
-        for trait in TRAITS
+        .withColumn("share", count / F.sum(count).over(Window.partitionBy("trait")))
+        .drop("count")
     )
+    expected = count - 1 + FIRM_WEIGHT * F.col("share")
+    surprise = F.log2((F.col("entries") - 1 + FIRM_WEIGHT) / expected)
+
+    def scores(trait: str) -> Column:
+        of_trait = F.when(F.col("trait") == trait, F.struct("class", surprise))
+        return F.map_from_entries(F.collect_list(of_trait)).alias(f"{trait}_scores")
+
     return (
         counts.join(F.broadcast(firm), ["trait", "class"])
         .withColumn("entries", F.sum(count).over(Window.partitionBy("staff_id")) / len(TRAITS))
         .groupBy("staff_id", "entries")
-        .agg(*scores)
+        .agg(*map(scores, TRAITS))
     )
 
 
@@ -97,12 +101,13 @@ def _with_traits(entries: DataFrame) -> DataFrame:
         "day": F.weekday("worked_on"),
         "delay": _magnitude(F.datediff(F.to_date("recorded_at"), "worked_on")),
     }
-    filled = {trait: F.coalesce(value.cast("int"), F.lit(MISSING)) for trait, value in classes.items()}
-    return entries.withColumn("worked_on", dates.to_date()).withColumns(filled)
+    typed = {trait: value.cast("int") for trait, value in classes.items()}
+    classed = entries.withColumn("worked_on", dates.to_date()).withColumns(typed)
+    return classed.fillna(MISSING, list(TRAITS))
 
 
 def _familiarity(entries: DataFrame, projects: DataFrame) -> DataFrame:
-    """How many entries of a person are `alike`: on that project, or at half weight for its client."""
+    """How many of a person's entries are `alike`: on a project, or half so, for its client."""
     counts = entries.groupBy("staff_id", "project_id").count()
     pairs = checkpoint(join_projects(counts, projects.select("project_id", "client")))
     clients = pairs.groupBy("staff_id", "client").agg(F.sum("count").alias("for_client"))

@@ -41,7 +41,8 @@ def predict_kinds(projects: DataFrame, store: Store) -> DataFrame:
     """Add the saved model's `predicted_kind` and its `confidence`; no kind if it never saw one."""
     kinds = store.marks[KIND_MODEL]["kinds"]
     if not kinds:
-        return projects.selectExpr("*", "CAST(NULL AS STRING) AS predicted_kind", "0D AS confidence")
+        unknown = {"predicted_kind": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+        return projects.withColumns(unknown)
     scored = load_model(store, KIND_MODEL, NaiveBayesModel).transform(_with_features(projects))
     return scored.select(
         *projects.columns,
@@ -77,5 +78,7 @@ def _words(column: str) -> Column:
 
 def _with_features(projects: DataFrame) -> DataFrame:
     worded = projects.withColumn("words", F.concat(_words("project_name"), _words("modality")))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
+    )
     return hashing.transform(worded)

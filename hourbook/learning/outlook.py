@@ -36,7 +36,8 @@ def client_views(tables: Tables, settings: Settings, first: int, last: int) -> D
     """A view for each cutoff from `first` to `last`, and each client with work just before it."""
     span = settings.months
     entries = dated_entries(tables, settings, Period.of_months(first - span, last + span - 1))
-    ago = F.col("cutoff") - F.col("month")
+    month = F.col("month")
+    ago = F.col("cutoff") - month
     past = ago > 0
     late = F.col("date_key") % 100 > 15
 
@@ -45,7 +46,7 @@ def client_views(tables: Tables, settings: Settings, first: int, last: int) -> D
 
     return (
         client_month_activity(entries, tables.projects, second_half=F.when(late, F.col("hours")))
-        .withColumn("cutoff", F.explode(F.sequence(F.col("month") - span + 1, F.col("month") + span)))
+        .withColumn("cutoff", F.explode(F.sequence(month - span + 1, month + span)))
         .where(F.col("cutoff").between(first, last))
         .groupBy("client", "cutoff")
         .agg(
@@ -75,7 +76,8 @@ def client_hours_forecast(
     # Recent hours, faded out as the silence grows longer than the client's usual gaps.
     ongoing = recent / (1 + F.pow(_missed_visits() / 3, 2))
     daily = ongoing / F.greatest("known_days", F.lit(30))
-    features = [recent, F.col("last_month"), F.col("month_before"), F.col("last_half_month"), ongoing, daily]
+    latest = map(F.col, ("last_month", "month_before", "last_half_month"))
+    features = [recent, *latest, ongoing, daily]
     baseline = ratio(recent, F.lit(settings.months))
     # Errors grow with a client's size. Unweighted, the largest client alone would decide the fit.
     weight = 1 / (F.abs(baseline) + 10)
@@ -107,7 +109,8 @@ def client_churn_risk(
     training = examples.where(F.col("cutoff") <= last_labelled)
     save_model(store, CHURN_MODEL, _fit(training, len(features), "binomial"))
     scored = _score(examples.where(F.col("cutoff") == cutoff), store, CHURN_MODEL)
-    return scored.select("client", "recent_hours", "churned", F.round("prediction", 6).alias("risk"))
+    risk = F.round("prediction", 6).alias("risk")
+    return scored.select("client", "recent_hours", "churned", risk)
 
 
 def _missed_visits() -> Column:
@@ -116,7 +119,9 @@ def _missed_visits() -> Column:
     return F.col("idle_days") * F.col("active_days") / working_span
 
 
-def _examples(views: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> DataFrame:
+def _examples(
+    views: DataFrame, features: Sequence[Column], label: Column, weight: Column
+) -> DataFrame:
     vector = array_to_vector(F.array(*features))
     return views.withColumns({"features": vector, "label": label.cast("double"), "weight": weight})
 

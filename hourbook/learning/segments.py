@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from hourbook.functions.hours import double, ratio, total
+from hourbook.functions.hours import array_total, double, ratio, total
 from hourbook.operators.rollups import client_months
 from hourbook.settings import DEFAULTS, Period, Settings
 from hourbook.sources.schemas import DOUBLE, INT, LONG, schema
@@ -57,6 +57,5 @@ def client_usage_segments(
     means = assigned.groupBy("segment").agg(F.count("*").alias("clients"), mean.alias("mean"))
     store.commit(SEGMENTS.replace(means))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
-    distance = F.aggregate(squares, F.lit(0.0), lambda held, square: held + square)
     with_means = assigned.join(F.broadcast(store.read(SEGMENTS)), "segment")
-    return with_means.select("client", "hours", "segment", distance.alias("distance"))
+    return with_means.select("client", "hours", "segment", array_total(squares).alias("distance"))

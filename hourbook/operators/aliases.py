@@ -32,7 +32,7 @@ def group_aliases(clients: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.min_by("id", F.when(F.col("id").isNotNull(), F.col("pos"))).alias("main_id"),
     )
-    return join_lookup(rows, groups, "component").select("pos", "group_pos", "group_size", "main_id")
+    return join_lookup(rows, groups, "component").drop("component", "id")
 
 
 def closest_registered(names: DataFrame, clients: DataFrame) -> DataFrame:

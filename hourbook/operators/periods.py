@@ -11,7 +11,8 @@ from hourbook.functions import dates
 def date_keys(days: DataFrame) -> DataFrame:
     """Add the three ways in which the jobs write a day: `date_key`, `month_key` and `iso_date`."""
     keyed = days.withColumn("date_key", dates.to_key("day"))
-    return keyed.withColumns({"month_key": dates.month_key(), "iso_date": F.col("day").cast("string")})
+    texts = {"month_key": dates.month_key(), "iso_date": F.col("day").cast("string")}
+    return keyed.withColumns(texts)
 
 
 def current_month_bounds(days: DataFrame) -> DataFrame:

@@ -133,9 +133,10 @@ def newly_seen_clients(
     per: Sequence[str] = (),
 ) -> DataFrame:
     """The rows that the weekly job appends: one for each `client` that isn't registered."""
-    unknown = checkpoint(except_registered(names.select(*per, "client").distinct(), clients, per))
-    profile = profile_clients(projects_of_clients(projects, unknown), settings.statuses)
-    new = assign_client_ids(enrich_new_clients(unknown, profile), clients, ids.lenient_number, per)
+    unknown = except_registered(names.select(*per, "client").distinct(), clients, per)
+    profile = profile_clients(projects, settings.statuses)
+    described = checkpoint(enrich_new_clients(unknown, profile))
+    new = assign_client_ids(described, clients, ids.lenient_number, per)
     return new_client_defaults(new, settings.run_date)
 
 
@@ -207,6 +208,6 @@ def merge_client_registry(
     """Upsert a client summary: update the rows it matches, append the rest, and delete nothing."""
     updates = checkpoint(match_updates(net_updates(summary, per), clients, per))
     unmatched = updates.where(F.col("pos").isNull()).drop("pos")
-    new = new_client_defaults(assign_client_ids(unmatched, clients, ids.strict_number, per), run_date)
-    merged = append_clients(join_updates(clients, updates, per), new)
+    new = assign_client_ids(unmatched, clients, ids.strict_number, per)
+    merged = append_clients(join_updates(clients, updates, per), new_client_defaults(new, run_date))
     return apply_updates(merged).select(*clients.columns)

@@ -62,7 +62,8 @@ def client_month_activity(entries: DataFrame, projects: DataFrame, **amounts: Co
     Besides `hours`, there are `first_key` and `last_key`, and `days` with one bit per day worked.
     """
     key = F.col("date_key")
-    single = entries.withColumns({"days": dates.day_bit(), "first_key": key, "last_key": key} | amounts)
+    when = {"days": dates.day_bit(), "first_key": key, "last_key": key}
+    single = entries.withColumns(when | amounts)
     merges = {"days": F.bit_or, "first_key": F.min, "last_key": F.max}
     merges |= dict.fromkeys(["hours", *amounts], F.sum)
     merged = [merge(name).alias(name) for name, merge in merges.items()]
@@ -161,7 +162,8 @@ def classify_clients(clients: DataFrame) -> DataFrame:
 
 def monthly_average(totals: DataFrame, months: int) -> DataFrame:
     """Add the `average` per month, to one decimal. Idle months count like any other."""
-    return totals.withColumn("average", round_to_tenth(F.col("total_hours").cast("double") / months))
+    average = round_to_tenth(F.col("total_hours").cast("double") / months)
+    return totals.withColumn("average", average)
 
 
 def summarize_clients(counted: DataFrame, months: int, per: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,14 @@ def judge_entries(entries: DataFrame, projects: DataFrame, staff: DataFrame) ->
     )
 
 
-def route_entries(judged: DataFrame, append: bool) -> list[Change]:
-    """The changes that put accepted entries into the clean table and the others in quarantine."""
+def route_entries(judged: DataFrame, save: Callable[[Table, DataFrame], Change]) -> list[Change]:
+    """Send accepted entries to the clean table and the others to quarantine.
+
+    `save` is `Table.replace` or `Table.append`.
+    """
     filed = judged.withColumn("month_key", F.when(dates.is_real_date(), dates.month_key()))
     accepted = F.col("verdict") == ACCEPTED
-    routes = ((CLEAN_ENTRIES, accepted), (QUARANTINE, ~accepted))
-    return [(table.append if append else table.replace)(filed.where(rule)) for table, rule in routes]
+    return [save(CLEAN_ENTRIES, filed.where(accepted)), save(QUARANTINE, filed.where(~accepted))]
 
 
 def landed_entries(store: Store) -> DataFrame:
@@ -65,7 +69,7 @@ def land_time_entries(
     tables, store = Tables.open(spark, source), Store(spark, location)
     entries = each_entry_once(tables.time_entries)
     with cached(judge_entries(entries, tables.projects, tables.staff)) as judged:
-        store.commit(*route_entries(judged, append=False))
+        store.commit(*route_entries(judged, Table.replace))
     return (
         landed_entries(store)
         .groupBy("verdict", "month_key")

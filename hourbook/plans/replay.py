@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 
 RUNS_PER_SAVE = 32
 
+# The order in which clients are appended and written to.
+IN_TURN = ("turn", "client")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -91,7 +94,8 @@ def apply_runs(state: State, batch: Sequence[Run], tables: Tables, settings: Set
     new = _register(arrivals.join(F.broadcast(turns), "turn"), state.clients, tables, settings)
 
     grown = registry.append_clients(state.clients, new)
-    updates = registry.match_updates(registry.net_updates(summaries, order=["turn", "client"]), grown)
+    in_run_order = registry.net_updates(summaries, order=IN_TURN)
+    updates = registry.match_updates(in_run_order, grown)
     clients = registry.apply_updates(registry.join_updates(grown, updates))
 
     closing = {run.month_key: run.turn for run in batch if run.weekly}
@@ -163,17 +167,19 @@ def _register(
     """The appended rows. All ids of a replay are well formed, so both jobs count them alike."""
     profile = rollups.profile_clients(tables.projects, settings.statuses)
     weekly_only = {
-        column: F.when(F.col("weekly"), F.col(column)) for column in ("client_type", "contract_hours")
+        name: F.when(F.col("weekly"), F.col(name)) for name in ("client_type", "contract_hours")
     }
     described = checkpoint(registry.enrich_new_clients(arrivals, profile).withColumns(weekly_only))
-    new = registry.assign_client_ids(described, clients, ids.strict_number, order=["turn", "client"])
+    new = registry.assign_client_ids(described, clients, ids.strict_number, order=IN_TURN)
     return registry.new_client_defaults(new, F.col("run_date"))
 
 
-def _closing_pairs(seen: DataFrame, clients: DataFrame, new: DataFrame, tables: Tables) -> DataFrame:
+def _closing_pairs(
+    seen: DataFrame, clients: DataFrame, new: DataFrame, tables: Tables
+) -> DataFrame:
     """The pairs that each run saves, which leave out the clients it or a later run registers."""
-    registered = new.selectExpr("name", "turn AS registered_in")
-    too_late = (F.col("client") == F.col("name")) & (F.col("registered_in") >= F.col("turn"))
-    resolvable = seen.join(registered, too_late, "left_anti")
-    resolved = progress.resolve_ids(resolvable, clients, tables.analyst_map)
-    return progress.hours_by_resolved_ids(resolved, per=["month_key"])
+    resolved = progress.resolve_ids(seen, clients, tables.analyst_map)
+    pairs = progress.hours_by_resolved_ids(resolved, per=["month_key", "turn"])
+    issued = new.selectExpr("client_id AS new_id", "turn AS issued_in")
+    too_late = (F.col("client_id") == F.col("new_id")) & (F.col("issued_in") >= F.col("turn"))
+    return pairs.join(issued, too_late, "left_anti")

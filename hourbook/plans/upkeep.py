@@ -72,7 +72,8 @@ def monthly_registry_changes(
     """
     tables = Tables.open(spark, source)
     clients = tables.client_registry
-    updates = registry.match_updates(registry.net_updates(monthly.summarize(tables, settings)), clients)
+    summary = monthly.summarize(tables, settings)
+    updates = registry.match_updates(registry.net_updates(summary), clients)
     before = registry.join_updates(clients, updates).withColumn("old", F.struct(*registry.UPDATED))
     values = (
         F.struct(
@@ -82,7 +83,8 @@ def monthly_registry_changes(
         )
         for field in registry.UPDATED
     )
-    fields = registry.apply_updates(before).select("pos", "client_id", "name", F.inline(F.array(*values)))
+    after = registry.apply_updates(before)
+    fields = after.select("pos", "client_id", "name", F.inline(F.array(*values)))
     return fields.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
@@ -99,7 +101,8 @@ def consolidate_registry(
     grouped = checkpoint(state.clients.join(group_aliases(state.clients), "pos"))
     clients = grouped.withColumn("client_id", F.coalesce("main_id", "client_id"))
     retired = (F.col("client_id") != "") & (F.col("client_id") != F.col("main_id"))
-    id_map = grouped.where(retired).selectExpr("client_id AS old_id", "main_id AS new_id").distinct()
+    id_map = grouped.where(retired).select("client_id", "main_id").distinct()
+    id_map = id_map.toDF(*ID_MAP.schema.names)
     history = checkpoint(
         state.progress.join(id_map, F.col("client_id") == F.col("old_id"), "left")
         .groupBy("month_key", F.coalesce("new_id", "client_id").alias("client_id"), "analyst_id")

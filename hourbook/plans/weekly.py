@@ -61,11 +61,15 @@ class WeeklyOutcome:
     unknown_analysts: DataFrame
 
 
-def month_activity(tables: Tables, settings: Settings, per: Sequence[str] = ()) -> DataFrame:
-    """The counted hours of the run's whole month, per client name and staff code."""
+def month_hours(tables: Tables, settings: Settings, per: Sequence[str] = ()) -> DataFrame:
+    """The counted hours of the run's whole month, per project and person."""
     entries = rollups.logged_entries(tables, settings, settings.current_month)
-    counted = rollups.counted_hours(entries, tables, settings, per=per)
-    return rollups.hours_by_client_staff(counted, per)
+    return rollups.counted_hours(entries, tables, settings, per=per)
+
+
+def month_activity(tables: Tables, settings: Settings, per: Sequence[str] = ()) -> DataFrame:
+    """The same hours per client name and staff code."""
+    return rollups.hours_by_client_staff(month_hours(tables, settings, per), per)
 
 
 def resolved_activity(tables: Tables, settings: Settings) -> DataFrame:
@@ -168,8 +172,8 @@ def unknown_clients(
 ) -> DataFrame:
     """Clients with hours this month but no usable id, and the hours that the snapshot loses."""
     tables = Tables.open(spark, source)
-    resolved = progress.resolve_client_ids(month_activity(tables, settings), tables.client_registry)
-    return progress.unresolved_clients(resolved)
+    clients = rollups.add_up(month_hours(tables, settings), "client")
+    return progress.unresolved_clients(progress.resolve_client_ids(clients, tables.client_registry))
 
 
 def unknown_analysts(

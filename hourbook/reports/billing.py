@@ -86,7 +86,8 @@ def overage_by_staff(
     ordered = running_total_within(placed.where(on_last_day), period, ["entry_id"], "hours", "used")
     excess = F.greatest(F.least(hours, F.col("used") - F.col("left_that_day")), F.lit(0))
     split = ordered.withColumn("overage", excess).drop("used")
-    whole = placed.where(~on_last_day).withColumn("overage", F.when(F.col("date_key") > last_day, hours))
+    afterwards = F.col("date_key") > last_day
+    whole = placed.where(~on_last_day).withColumn("overage", F.when(afterwards, hours))
     return (
         whole.unionByName(split)
         .groupBy("project_id", dates.serial_to_key().alias("month_key"), "staff_id")

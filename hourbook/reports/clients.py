@@ -109,7 +109,8 @@ def plan_versus_logged(
 ) -> DataFrame:
     """Planned and logged hours per client and month, with unplanned work and unworked plans."""
     tables, scenario = Tables.open(spark, source), F.col("scenario")
-    entries = rollups.with_month(tables.time_entries.where(scenario.isin(PLANNED, settings.scenario)))
+    either = scenario.isin(PLANNED, settings.scenario)
+    entries = rollups.with_month(tables.time_entries.where(either))
     months = rollups.split_client_hours(
         entries, tables.projects, "month", plan=scenario == PLANNED, log=scenario != PLANNED
     )
@@ -136,9 +137,11 @@ def weekly_progress_curve(
     The weekly job overwrites its snapshot, so this growth is otherwise lost.
     """
     tables = Tables.open(spark, source)
-    weekly = runs.run_periods(tables.job_runs.where(F.col("job") == runs.WEEKLY_JOB), settings.months)
+    periods = runs.run_periods(tables.job_runs, settings.months)
+    weekly = periods.where(F.col("job") == runs.WEEKLY_JOB)
     in_month = Window.partitionBy("period_start").orderBy("started_at", "run_id")
-    calendar = runs.Calendar(weekly.withColumn("previous_start", F.lag("started_at").over(in_month)))
+    previous_start = F.lag("started_at").over(in_month)
+    calendar = runs.Calendar(weekly.withColumn("previous_start", previous_start))
     covered = calendar.join(calendar.narrow(rollups.logged_entries(tables, settings)))
     seen = covered.where(~runs.recorded_after("started_at"))
     new = F.isnull("previous_start") | runs.recorded_after("previous_start")

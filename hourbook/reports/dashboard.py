@@ -45,8 +45,10 @@ def hours_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     """
     tables, cell = Tables.open(spark, source), ["month", "status", "kind"]
     projects = tables.projects.withColumn("kind", label("kind"))
-    worked = join_projects(tally(dated_entries(tables, settings), "project_id", "staff_id", "month"), projects)
-    members = worked.groupingSets([[*cell, "client"], [*cell, "staff_id"]], *cell, "client", "staff_id").agg(
+    pairs = tally(dated_entries(tables, settings), "project_id", "staff_id", "month")
+    sets = [[*cell, "client"], [*cell, "staff_id"]]
+    worked = join_projects(pairs, projects)
+    members = worked.groupingSets(sets, *cell, "client", "staff_id").agg(
         total().alias("hours"),
         total("entries").alias("entries"),
         (F.grouping("client") == 0).alias("of_client"),
@@ -59,7 +61,8 @@ def hours_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULT
         F.count_distinct("staff_id").alias("staff_count"),
     )
     measures = ("hours", "entries", "client_count", "staff_count")
-    return cells.select("level", dates.serial_to_key().alias("month_key"), "status", "kind", *measures)
+    month_key = dates.serial_to_key().alias("month_key")
+    return cells.select("level", month_key, "status", "kind", *measures)
 
 
 def sketch_months(entries: DataFrame, projects: DataFrame) -> DataFrame:
@@ -77,7 +80,9 @@ def sketch_months(entries: DataFrame, projects: DataFrame) -> DataFrame:
 def estimate_spans(sketches: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """For each sketched month, the estimates for spans of so many `months` that end with it."""
     ends = F.sequence("month", F.col("month") + F.col("months") - 1)
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_count") for name in COUNTED)
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_count") for name in COUNTED
+    )
     return (
         sketches.withColumn("months", F.explode(F.lit(sorted(set(lengths)))))
         .withColumn("end", F.explode(ends))
@@ -155,7 +160,8 @@ def heavy_projects(
             yield pd.DataFrame({"month": [month], "project_id": [None], "count": [sizes[month]]})
 
     entries = dated_entries(Tables.open(spark, source), settings).select("month", "project_id")
-    summaries = entries.dropna().mapInPandas(summarize, "month int, project_id bigint, count bigint")
+    # A row without a project carries the exact size of its month.
+    summaries = entries.dropna().mapInPandas(summarize, "month int, project_id long, count long")
     merged = checkpoint(summaries.groupBy("month", "project_id").agg(F.sum("count").alias("count")))
     sizes = merged.where(F.isnull("project_id")).selectExpr("month", "count AS month_entries")
     return (

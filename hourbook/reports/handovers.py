@@ -23,6 +23,7 @@ from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.tables import Source, Tables
 
+MOMENTS = ("before", "after")
 MEETING_SIZE = 100
 
 # The most clients that an analyst brings to a meeting. The others get their turn in a later pass.
@@ -45,8 +46,9 @@ def reassign_clients(
     plan = plan_handovers(accounts, members, limit=round(capacity * per_hour))
 
     owners = plan.selectExpr("work", "from_analyst AS before", "analyst_id AS after")
-    before, after = (total("work", F.col("when") == when) / per_hour for when in owners.columns[1:])
-    loads = checkpoint(owners.unpivot("work", None, "when", "who").groupBy("who").agg(before, after))
+    owned = owners.unpivot("work", MOMENTS, "moment", "owner").groupBy("owner")
+    sums = (total("work", where=F.col("moment") == moment) / per_hour for moment in MOMENTS)
+    loads = checkpoint(owned.agg(*sums))
     return (
         plan.dropna(subset="doc_id")
         .join(loads.toDF("from_analyst", "from_load_before", "from_load_after"), "from_analyst")
@@ -57,7 +59,7 @@ def reassign_clients(
             "from_analyst",
             F.col("analyst_id").alias("to_analyst"),
             (F.col("work") / per_hour).alias("hours"),
-            *(f"{side}_load_{when}" for side in ("from", "to") for when in ("before", "after")),
+            *(f"{side}_load_{moment}" for side in ("from", "to") for moment in MOMENTS),
         )
     )
 
@@ -79,7 +81,10 @@ def plan_handovers(accounts: DataFrame, members: DataFrame, limit: int) -> DataF
     members = checkpoint(members.select("doc_id", "analyst_id").distinct())
     unmoved = {"from_analyst": F.col("analyst_id"), "doc_id": F.lit(None).cast("bigint")}
     plan = checkpoint(accounts.select("analyst_id", "client", "work").withColumns(unmoved))
-    moved = {"analyst_id": F.coalesce("taker", "analyst_id"), "doc_id": F.coalesce("team", "doc_id")}
+    moved = {
+        "analyst_id": F.coalesce("taker", "analyst_id"),
+        "doc_id": F.coalesce("team", "doc_id"),
+    }
     passes = 0
     while not (attendees := checkpoint(_call_meetings(plan, members, limit, passes))).isEmpty():
         decided = plan.join(_settle_meetings(plan, attendees), ["analyst_id", "client"], "left")

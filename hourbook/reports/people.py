@@ -32,7 +32,7 @@ def analyst_client_hours(tables: Tables, settings: Settings) -> DataFrame:
 def analyst_monthly_load(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each analyst's hours per month, split by the type of project, with clients and days worked."""
+    """Each analyst's hours per month, split by type of project, with clients and days worked."""
     tables = Tables.open(spark, source)
     worked = (
         rollups.dated_entries(tables, settings)
@@ -64,7 +64,8 @@ def top_clients_per_analyst(
     return (
         first_rows(sums, ["analyst_id"], [F.desc("hours"), "client"], count)
         .join(wholes, "analyst_id")
-        .select("analyst_id", "place", "client", double("hours"), ratio("hours", "whole").alias("share"))
+        .withColumn("share", ratio("hours", "whole"))
+        .select("analyst_id", "place", "client", double("hours"), "share")
     )
 
 
@@ -84,9 +85,8 @@ def staff_peak_load(
     heavy_hours: int = 180,
 ) -> DataFrame:
     """Each person's heaviest stretch of days, and on how many days the stretch was too heavy."""
-    sums = _staff_days(spark, source, settings).groupBy("staff_id", "day").agg(
-        F.sum("hundredths").alias("hundredths")
-    )
+    entries = _staff_days(spark, source, settings)
+    sums = entries.groupBy("staff_id", "day").agg(F.sum("hundredths").alias("hundredths"))
     stretch = Window.partitionBy("staff_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     load = F.col("load")
     return (

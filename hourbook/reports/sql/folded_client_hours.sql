@@ -3,8 +3,7 @@ WITH folded AS (
         trim(regexp_replace(
             lower(strip_accents(COLUMNS(['client', 'scenario', 'status']))), spaces, ' ', 'g'
         )) AS "folded_\0"
-    FROM entries JOIN projects USING (project_id),
-        (SELECT '[' || (FROM white_space) || ']+' AS spaces)
+    FROM entries JOIN projects USING (project_id), white_space_run AS run(spaces)
     WHERE date_key BETWEEN 20260201 AND 20260430 AND client IS NOT NULL
 )
 SELECT folded_client AS folded_name, sum(used)::DOUBLE AS total_hours, count(*) AS spellings,

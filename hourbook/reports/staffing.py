@@ -52,7 +52,7 @@ def staffing_groups(
         F.count("*").alias("staff_count"),
         total("clients").alias("client_count"),
     )
-    return join_lookup(members.select("staff_id", "component"), groups, "component").drop("component")
+    return join_lookup(members, groups, "component").drop("component", "whole", "clients")
 
 
 def balance_next_month_hours(
@@ -72,9 +72,8 @@ def balance_next_month_hours(
         raise ValueError("fitting needs at least one iteration")
     sums = _staff_client_hours(spark, source, settings).where(F.col("hours") > 0)
     current = F.col("current_hours")
-    pairs = checkpoint(
-        sums.select("staff_id", "client", ratio("hours", F.lit(settings.months)).alias("current_hours"))
-    )
+    average = ratio("hours", F.lit(settings.months)).alias("current_hours")
+    pairs = checkpoint(sums.select("staff_id", "client", average))
 
     def factors(scaled: DataFrame, key: str, target: Column) -> DataFrame:
         return scaled.groupBy(key).agg((target / F.sum(current * F.col("factor"))).alias("factor"))

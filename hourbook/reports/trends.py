@@ -38,7 +38,9 @@ def client_month_trend(
 ) -> DataFrame:
     """Each client's complete months without gaps, with changes and the moving average."""
     months = client_months(Tables.open(spark, source), settings, settings.complete_history)
-    series = months.groupBy("client").agg(F.min("month").alias("first"), by_month("hours").alias("sums"))
+    series = months.groupBy("client").agg(
+        F.min("month").alias("first"), by_month("hours").alias("sums")
+    )
 
     def hours(months_ago: int) -> Column:
         return or_zero(F.col("sums")[F.col("month") - months_ago])

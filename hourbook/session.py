@@ -46,7 +46,7 @@ def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[N
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at the same time, in the caller's job group, and return their results.
+    """Run independent actions at once, in the caller's job group, and return their results.
 
     If one fails, its error is raised once all have ended.
     """

@@ -7,6 +7,7 @@ white_space AS (
         || [8232, 8233, 8239, 8287, 12288]
     ) AS codes(code)
 ),
+white_space_run AS (SELECT '[' || (FROM white_space) || ']+'),
 
 -- Entries with their day and month, which are null unless the key is a real date.
 entries AS (
@@ -85,7 +86,7 @@ profile AS (
 registry AS (
     SELECT *,
         trim(coalesce(name, ''), (FROM white_space)) AS match_name,
-        trim(regexp_replace(lower(strip_accents(name)), '[' || (FROM white_space) || ']+', ' ', 'g'))
+        trim(regexp_replace(lower(strip_accents(name)), (FROM white_space_run), ' ', 'g'))
             AS folded_name,
         CASE WHEN client_id LIKE 'c%' THEN try_cast(
             regexp_extract(trim(client_id[2:], (FROM white_space)), '^[+-]?[0-9]+$') AS BIGINT

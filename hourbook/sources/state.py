@@ -54,7 +54,9 @@ def with_saved_state(tables: Tables, store: Store) -> Tables:
     """The input tables with the store's state in place of their own, for audits and reports."""
     state = load_state(store, initial=tables)
     return tables.replacing(
-        client_registry=state.clients, month_snapshots=state.snapshots, stored_progress=state.progress
+        client_registry=state.clients,
+        month_snapshots=state.snapshots,
+        stored_progress=state.progress,
     )
 
 

@@ -87,7 +87,9 @@ class Store:
         marks: Small JSON values saved with the tables, such as the last finished batch.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, version: int | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, version: int | None = None
+    ):
         self.spark = spark
         self.location = str(location or new_folder(spark, "store")).rstrip("/")
         self._files = Files(spark)

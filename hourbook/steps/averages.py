@@ -40,8 +40,9 @@ def normalize_aggregates(
 
 def normalize_text(spark: SparkSession, source: Source) -> DataFrame:
     """Each project's client, kind and modality in the form in which the job compares them."""
-    projects = Tables.open(spark, source).projects.select("project_id", "client", "kind", "modality")
-    return rollups.normalize_text(projects, names=["client"], labels=["kind", "modality"])
+    projects = Tables.open(spark, source).projects
+    normal = rollups.normalize_text(projects, names=["client"], labels=["kind", "modality"])
+    return normal.select("project_id", "client", "kind", "modality")
 
 
 def classify_clients(
@@ -132,8 +133,8 @@ def new_client_defaults(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The appended rows before any figure is written to them."""
-    new = registry.new_client_defaults(assign_client_ids(spark, source, settings), settings.run_date)
-    return new.select(*CLIENT_REGISTRY.names)
+    new = assign_client_ids(spark, source, settings)
+    return registry.new_client_defaults(new, settings.run_date).select(*CLIENT_REGISTRY.names)
 
 
 def append_clients(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -89,4 +89,5 @@ def parameterized_query(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The joined source rows of both jobs, selected by SQL with bound period and scenario."""
-    return jdbc.extract_entries(Tables.open(spark, source), settings.both_periods, settings.scenario)
+    tables = Tables.open(spark, source)
+    return jdbc.extract_entries(tables, settings.both_periods, settings.scenario)

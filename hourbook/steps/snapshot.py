@@ -85,7 +85,8 @@ def contract_profile(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The greatest contract, kind and modality among each new client's admitted projects."""
-    admitted = filters.filter_status(projects_of_clients(spark, source, settings), settings.statuses)
+    projects = projects_of_clients(spark, source, settings)
+    admitted = filters.filter_status(projects, settings.statuses)
     return rollups.contract_profile(admitted).withColumn("contract_hours", double("contract_hours"))
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.operators import documents, filters, registry
-from hourbook.operators.joins import join_projects
+from hourbook.operators.joins import join_lookup, join_projects
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.schemas import DOUBLE, INT, LONG, STATE_DOCUMENTS, TEXT, extend, schema
 from hourbook.sources.scratch import checkpoint, materialize
@@ -62,10 +62,9 @@ def stream_register_clients(
 
 def registered_by_stream(store: Store) -> DataFrame:
     """The appended clients, each with the lowest id among its entries so far."""
-    firsts = store.read(SIGHTINGS).groupBy(F.col("client").alias("name")).agg(
-        F.min("entry_id").alias("first_entry_id")
-    )
-    return store.read(CLIENTS).join(firsts, "name").select("name", "client_id", "first_entry_id")
+    sightings = store.read(SIGHTINGS).withColumnRenamed("client", "name")
+    firsts = sightings.groupBy("name").agg(F.min("entry_id").alias("first_entry_id"))
+    return join_lookup(store.read(CLIENTS).select("name", "client_id"), firsts, "name")
 
 
 def mirror_job(feed: Feed, store: Store, buckets: int = 256) -> StreamJob:
@@ -81,7 +80,8 @@ def mirror_job(feed: Feed, store: Store, buckets: int = 256) -> StreamJob:
     def step(batch: DataFrame) -> list[Change]:
         judged = checkpoint(_judge_versions(batch))
         usable = F.col("verdict") == "ok"
-        newest = judged.where(usable).groupBy("doc_id").agg(
+        versions = judged.where(usable)
+        newest = versions.groupBy("doc_id").agg(
             F.max("doc_version").alias("doc_version"), F.max_by("rows", "doc_version").alias("rows")
         )
         arrived = newest.select("*", F.posexplode_outer("rows").alias("pos", "row")).select(
@@ -110,14 +110,15 @@ def mirrored_clients(store: Store) -> DataFrame:
 
 def _judge_versions(versions: DataFrame) -> DataFrame:
     """Each version with its verdict, and its clients as `rows` or else its raw body."""
-    rows = F.transform(
-        "clients", lambda one: F.struct(*(documents.read_client_member(one, name) for name in MIRRORED))
-    )
+
+    def row(client: Column) -> Column:
+        return F.struct(*(documents.read_client_member(client, name) for name in MIRRORED))
+
     return documents.parse_documents(versions).select(
         "doc_id",
         "doc_version",
         documents.verdict(checks_history=False),
-        rows.alias("rows"),
+        F.transform("clients", row).alias("rows"),
         F.when(F.isnull("clients"), F.col("body")).alias("body"),
     )
 

@@ -30,7 +30,7 @@ def landing_job(feed: Feed, store: Store) -> StreamJob:
 
     def step(batch: DataFrame) -> list[Change]:
         judged = batch.withColumn("verdict", landing.bad_date().otherwise(landing.ACCEPTED))
-        return landing.route_entries(judged, append=True)
+        return landing.route_entries(judged, Table.append)
 
     entries = feed.read(store.spark, "time_entries").dropDuplicates(["entry_id"])
     return StreamJob(feed, entries, store, step, stateful=True)
@@ -68,9 +68,9 @@ def plan_matching_job(feed: Feed, store: Store, settings: Settings) -> StreamJob
 
     plans = side(PLANNED, "plan_entry_id", "planned_hours", "planned_at")
     logs = side(settings.scenario, "log_entry_id", "logged_hours", "logged_at")
-    in_time = (F.col("logged_at") - F.col("planned_at")).between(F.lit(timedelta()), F.lit(MATCH_WINDOW))
-    matches = plans.join(logs, work).where(in_time)
-    return StreamJob(feed, matches, store, lambda batch: [PLAN_MATCHES.append(batch)], stateful=True)
+    delay = F.col("logged_at") - F.col("planned_at")
+    pairs = plans.join(logs, work).where(delay.between(F.lit(timedelta()), F.lit(MATCH_WINDOW)))
+    return StreamJob(feed, pairs, store, lambda batch: [PLAN_MATCHES.append(batch)], stateful=True)
 
 
 def stream_plan_matching(

@@ -92,8 +92,11 @@ class StreamJob:
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._save)
         writer.option("checkpointLocation", f"{self.store.location}/_stream")
         writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        sizing = {"spark.sql.shuffle.partitions": self.feed.partitions} if self.feed.partitions else {}
-        with configured(self.store.spark, STATE_CONF | sizing):
+        conf = dict(STATE_CONF)
+        if self.feed.partitions:
+            conf["spark.sql.shuffle.partitions"] = self.feed.partitions
+        # A query copies the session's options as it starts, so they are needed only for a moment.
+        with configured(self.store.spark, conf):
             return writer.start()
 
     def catch_up(self) -> None:

@@ -48,10 +48,12 @@ def _dated_entries(feed: Feed, tables: Tables, settings: Settings) -> DataFrame:
 
 def progress_job(feed: Feed, store: Store, tables: Tables, settings: Settings) -> StreamJob:
     """Keep the hours of every month, client id and analyst id current."""
-    projects = progress.resolve_client_ids(rollups.counted_projects(tables, settings), tables.client_registry)
-    team = progress.resolve_analyst_ids(filters.filter_staff(tables.staff, tables.team_codes), tables.analyst_map)
-    client_ids = materialize(projects.select("project_id", "client_id").dropna())
-    analyst_ids = materialize(team.select("staff_id", "analyst_id").dropna())
+    projects = rollups.counted_projects(tables, settings)
+    team = filters.filter_staff(tables.staff, tables.team_codes)
+    clients = progress.resolve_client_ids(projects, tables.client_registry)
+    analysts = progress.resolve_analyst_ids(team, tables.analyst_map)
+    client_ids = materialize(clients.select("project_id", "client_id").dropna())
+    analyst_ids = materialize(analysts.select("staff_id", "analyst_id").dropna())
     key = ["month_key", "client_id", "analyst_id"]
 
     def add(saved: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -80,16 +82,16 @@ def averages_job(feed: Feed, store: Store, tables: Tables, settings: Settings) -
 
     def add(saved: DataFrame, arrived: DataFrame) -> DataFrame:
         both = saved.drop("average").unionByName(arrived)
-        hours = total("total_hours")
-        average = ratio(hours, F.lit(settings.months))
-        return both.groupBy("client", "run_month").agg(hours.alias("total_hours"), average.alias("average"))
+        sums = both.groupBy("client", "run_month").agg(total("total_hours").alias("total_hours"))
+        return sums.withColumn("average", ratio("total_hours", F.lit(settings.months)))
 
     def step(batch: DataFrame) -> list[Change]:
         following = F.sequence(F.col("month") + 1, F.col("month") + settings.months)
         arrived = (
             rollups.client_hours(batch, tables.projects, "month")
             .withColumn("month", F.explode(following))
-            .select("client", dates.serial_to_number().alias("run_month"), F.col("hours").alias("total_hours"))
+            .withColumn("run_month", dates.serial_to_number())
+            .selectExpr("client", "run_month", "hours AS total_hours")
         )
         return [upsert(store, LIVE_AVERAGES, arrived, add)]
 

@@ -33,7 +33,9 @@ MODALITIES = ["Paquete de horas", "Gran PAQUETE", "paquete", "Por hora", "", Non
 STATUSES = [RUNNING] * 6 + [CLOSED] * 4 + ["Detenido", "EN EJECUCION", "Cerrado ", "", None]
 PROJECT_NAMES = ["Soporte fase_2", "Soporte fase 2", "100% remoto", "a\nb", "x" * 40_000, "", None]
 SCENARIOS = [LOGGED] * 14 + [PLANNED] * 3 + ["registro horas", LOGGED + " ", "", None]
-HOURS = ["0.15", "0.45", "0.75", "1.35", 1, 2, 2, 4, 4, 8, 8, 13, 24, "24.01", 300, 0, -2, -25, None]
+HOURS = ["0.15", "0.45", "0.75", "1.35", 1, 2, 2, 4, 4, 8, 8]
+HOURS += [13, 24, "24.01", 300, 0, -2, -25, None]
+RESUBMISSION_SECONDS = [0, 0.25, 300, 300.5, 60 * 86_400, 60 * 86_400 + 1]
 ODD_DATE_KEYS = [
     *(None, 0, -20260301, 260315, 120260301, 20260230, 20260300, 20260431, 20260532, 20251301),
     *(20260001, 20250229, 20240229, 19000229, 19000101, 10000101, 99991231, 20251229, 20270103),
@@ -65,8 +67,7 @@ def write_tables(folder: Path, seed: int) -> str:
             for _ in range(150)
         ],
         analyst_map=records(
-            "staff_code analyst_id",
-            *(("AA", "ana"), ("BB", "ben"), ("CC", "ben"), ("DD", ""), ("EE", "cam"), ("ZZ", "zoe")),
+            "staff_code analyst_id", *zip(CODES, ["ana", "ben", "ben", "", "cam"]), ("ZZ", "zoe")
         ),
         client_rules=[
             {
@@ -124,7 +125,7 @@ def _entries(random: Random) -> list[dict]:
         )
         rows += [row] * random.choice([1] * 12 + [2, 3])
         while row["recorded_at"] and random.random() < 0.15:
-            later = timedelta(seconds=random.choice([0, 0.25, 300, 300.5, 60 * 86400, 60 * 86400 + 1]))
+            later = timedelta(seconds=random.choice(RESUBMISSION_SECONDS))
             again = {"entry_id": next(ids), "recorded_at": row["recorded_at"] + later}
             rows.append(row := row | again | {"scenario": LOGGED})
     random.shuffle(rows)
@@ -205,13 +206,14 @@ def _documents(random: Random) -> list[dict]:
             else:
                 kept = [client for client in lists[-1] if random.random() < 0.85]
                 edits = [{}, {}, {}, {"type": "other"}, {"contractHrs": 35, "avgHrs": 2}]
-                lists.append([*(client | random.choice(edits) for client in kept), _element(random)])
+                edited = [client | random.choice(edits) for client in kept]
+                lists.append([*edited, _element(random)])
             body = {"theme": {"dark": None}, "clients": lists[-1]}
             if random.random() < 0.8:
                 body["weeklyProgress"] = _history(random)
             style = {"ensure_ascii": random.random() < 0.5, "indent": random.choice([None, 1])}
-            broken = random.random() < 0.1
-            rows.append((doc_id, version, '{"clients": [{' if broken else json.dumps(body, **style)))
+            text = '{"clients": [{' if random.random() < 0.1 else json.dumps(body, **style)
+            rows.append((doc_id, version, text))
     for doc_id, body in enumerate(BROKEN_BODIES, start=21):
         rows += [(doc_id, 1, '{"clients": [{"id": "c1"}]}'), (doc_id, 2, body)]
     random.shuffle(rows)

@@ -1,4 +1,4 @@
-"""The two jobs done the slow and obvious way, one row at a time, to compare Spark's results with."""
+"""The library's work done the slow and obvious way, row by row, to compare its results with."""
 
 from __future__ import annotations
 
@@ -39,14 +39,14 @@ class Firm:
                 self.work[codes.get(row["staff_id"])].append(row | passing[row["project_id"]])
 
     def _passes(self, project: dict) -> bool:
-        rules = [rule for rule in self.tables["client_rules"] if rule["client"] == project["client"]]
-        name = project["project_name"]
-        met = (
-            rule["required_status"] in (None, project["status"])
-            and (rule["name_contains"] is None or name is not None and rule["name_contains"] in name)
-            for rule in rules
-        )
-        return project["client"] is not None and (not rules or any(met))
+        def meets(rule: dict) -> bool:
+            wanted, name = rule["name_contains"], project["project_name"]
+            named = wanted is None or (name is not None and wanted in name)
+            return named and rule["required_status"] in (None, project["status"])
+
+        client = project["client"]
+        rules = [rule for rule in self.tables["client_rules"] if rule["client"] == client]
+        return client is not None and (not rules or any(map(meets, rules)))
 
     def counted(self, period: Period, doc_id=None, known_at=None) -> dict[str, list[dict]]:
         """The counted entries of each client, in name order."""

@@ -52,13 +52,15 @@ def test_consolidation_moves_hours_to_the_main_id_once(spark, folder, tmp_path):
 
     first = upkeep.consolidate_registry(spark, folder, tmp_path)
     assert_rows(first, [(*row, len(merged[row[:3]])) for row in history])
-    assert_rows(upkeep.consolidate_registry(spark, folder, tmp_path), [(*row, 1) for row in history])
+    second = upkeep.consolidate_registry(spark, folder, tmp_path)
+    assert_rows(second, [(*row, 1) for row in history])
 
     store = Store(spark, tmp_path)
     rewritten = [row | {"client_id": main_id[row["pos"]] or row["client_id"]} for row in clients]
     assert_rows(load_state(store).clients, rewritten)
     assert_rows(load_state(store).progress, history)
-    assert_rows(store.read(upkeep.ID_MAP), [(old, new) for old, new in new_id.items() if old != new])
+    retired = [(old, new) for old, new in new_id.items() if old != new]
+    assert_rows(store.read(upkeep.ID_MAP), retired)
 
 
 def test_suggestions_are_the_closest_registered_names(spark, folder):

@@ -45,10 +45,10 @@ def test_a_json_file_goes_through_a_job_and_comes_out_as_a_file(inputs, state, t
     assert main(["publish", *state, f"{tmp_path}/site"]) == 0
 
     (file,) = (tmp_path / "site/doc_id=2").glob("part-*")
-    added = {"avgHrs": 0, "type": "other", "autoAdded": True, "addedDate": "2026-05-11"}
+    added = {"id": "c3", "name": "Gamma", "type": "other", "avgHrs": 0, "contractHrs": 500}
     assert json.loads(file.read_text()) == {
         "theme": "dark",
-        "clients": [*document["clients"], {"id": "c3", "name": "Gamma", "contractHrs": 500} | added],
+        "clients": [*document["clients"], added | {"autoAdded": True, "addedDate": "2026-05-11"}],
         "weeklyProgress": {"202605": {"date": "2026-05-11", "progress": {}}},
     }
 
@@ -60,7 +60,7 @@ def test_streams_and_loads(spark, inputs, state, tmp_path):
     assert Store(spark, state[1]).read(LIVE_PROGRESS, ["202605"]).count() == 2
     assert main(["merge-load", "1", feed, "--state", f"{tmp_path}/totals"]) == 0
     projects = month_totals(Store(spark, tmp_path / "totals")).groupBy("month_key").count()
-    assert_rows(projects, [("202601", 1), ("202602", 1), ("202603", 8), ("202604", 1), ("202605", 4)])
+    assert dict(projects.collect()) == {f"20260{m}": n for m, n in enumerate([1, 1, 8, 1, 4], 1)}
 
 
 def test_list_describes_the_queries(capsys):

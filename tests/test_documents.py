@@ -230,7 +230,8 @@ def test_lost_updates(spark, folder, inputs):
         for (_, first), (lost, second), (undone, third) in zip(steps, steps[1:], steps[2:]):
             for key in {*first, *second}:
                 if first.get(key) == third.get(key) != second.get(key):
-                    loss = "addition" if key not in first else "edit" if key in second else "removal"
+                    undid = "edit" if key in second else "removal"
+                    loss = undid if key in first else "addition"
                     expected.append((doc_id, key, lost, undone, loss))
     assert expected
     assert_rows(versions.lost_document_updates(spark, folder), expected)

@@ -41,7 +41,8 @@ def test_quantiles_stand_close_to_their_rank(spark, folder):
             if value is not None:
                 values[month_key, name].append(value)
     rows = dashboard.approx_entry_quantiles(spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, p) for key in values for p in (50, 90, 99))
+    asked = [(*key, percentile) for key in values for percentile in (50, 90, 99)]
+    assert sorted(row[:3] for row in rows) == sorted(asked)
     for row in rows:
         ordered = sorted(values[row.month_key, row.measure])
         first, last = bisect_left(ordered, row.estimate) + 1, bisect_right(ordered, row.estimate)

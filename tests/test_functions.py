@@ -24,14 +24,16 @@ def test_white_space_is_what_python_strips(spark):
 
 
 def test_fold(spark):
-    samples = ["  ÑANDÚ\t\xa0Sur\n", "n\N{COMBINING TILDE}", "ΟΔΟΣ Ά", "İß", "한글", "Øæ ﬁ", "\x1f", ""]
+    samples = ["  ÑANDÚ\t\xa0Sur\n", "n\N{COMBINING TILDE}", "\x1f", ""]
+    samples += ["ΟΔΟΣ Ά", "İß", "한글", "Øæ ﬁ"]
     rows = spark.createDataFrame([(sample,) for sample in [*samples, None]], "value string")
     expected = [(sample, model.fold(sample)) for sample in samples]
     assert_rows(rows.select("value", text.fold("value")), [*expected, (None, None)])
 
 
 def test_average_rounds_like_python(spark):
-    totals = spark.range(-3_000, 60_000).selectExpr("CAST(id / 100 AS DECIMAL(22,2)) AS total_hours")
+    hundredths = spark.range(-3_000, 60_000)
+    totals = hundredths.selectExpr("CAST(id / 100 AS DECIMAL(22,2)) AS total_hours")
     for total_hours, average in monthly_average(totals, months=3).collect():
         assert average == round(float(total_hours) / 3, 1)
 
@@ -69,7 +71,8 @@ def test_only_calendar_days_are_real(spark):
     keys = [year * 10000 + rest for year in years for rest in range(1400)] + [2**31 - 1, -(2**31)]
     rows = spark.createDataFrame([(key,) for key in [*keys, None]], "date_key int")
     expected = [(key, day_of(key) is not None, day_of(key)) for key in keys]
-    assert_rows(rows.select("*", dates.is_real_date(), dates.to_date()), [*expected, (None, False, None)])
+    found = rows.select("*", dates.is_real_date(), dates.to_date())
+    assert_rows(found, [*expected, (None, False, None)])
 
 
 def test_working_days_between(spark):
@@ -77,7 +80,8 @@ def test_working_days_between(spark):
     pairs = [(early, late) for early in days for late in days if early < late]
     rows = spark.createDataFrame(pairs, "early date, late date")
     expected = [(a, b, int(np.busday_count(a + timedelta(days=1), b))) for a, b in pairs]
-    assert_rows(rows.select("*", dates.working_days_between(F.col("early"), F.col("late"))), expected)
+    between = dates.working_days_between(F.col("early"), F.col("late"))
+    assert_rows(rows.select("*", between), expected)
 
 
 @pytest.mark.parametrize(

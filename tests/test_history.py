@@ -74,7 +74,8 @@ def test_backfilling_a_month_replaces_only_that_month(spark, sample_folder, tmp_
 def test_restated_history_is_saved_and_then_stable(spark, awkward_folder, tmp_path):
     changes = history.restate_progress_history(spark, awkward_folder, location=tmp_path).collect()
     restated = [(*row[:3], row.restated_hours) for row in changes if row.change != "removed"]
-    unlisted = select(awkward_folder, "FROM stored_progress ANTI JOIN month_snapshots USING (month_key)")
+    in_no_snapshot = "FROM stored_progress ANTI JOIN month_snapshots USING (month_key)"
+    unlisted = select(awkward_folder, in_no_snapshot)
     assert_rows(load_state(Store(spark, tmp_path)).progress, restated + unlisted)
     again = history.restate_progress_history(spark, awkward_folder, location=tmp_path)
     assert {row.change for row in again.collect()} == {"same"}

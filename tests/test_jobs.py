@@ -63,7 +63,8 @@ def test_weekly_job_settles_on_its_second_run(firm, store):
     first_pairs = [APRIL, ("202605", "c2", "a0", 3.5), ("202605", "c3b1", "a1", 6.0)]
     assert weekly.run_weekly(tables, DEFAULTS, store) == weekly.WeeklyReport("202605", 2, 2, 1)
     assert_rows(store.read(PROGRESS), first_pairs)
-    assert_rows(store.read(SNAPSHOTS), [("202604", date(2026, 4, 27)), ("202605", date(2026, 5, 11))])
+    months = [("202604", date(2026, 4, 27)), ("202605", date(2026, 5, 11))]
+    assert_rows(store.read(SNAPSHOTS), months)
     new = [("c32", "Alpha", "monthly", 20.0), ("c33", "Delta", "package", 40.0)]
     assert_rows(store.read(weekly.NEW_CLIENTS), new)
     assert_rows(store.read(weekly.UNKNOWN_ANALYSTS), [("Beta", "S5", 4.0)])
@@ -173,7 +174,9 @@ def test_a_collation_applies_to_the_sources_and_not_to_the_registry(spark, firm,
         staff=records("staff_id staff_code", (1, "S0"), (2, "s0")),
         time_entries=[
             *(entry(key, 1, key, 20260302, 3, "registro horas") for key in (1, 3, 4)),
-            *(entry(5, 2, 2, 20260302, 6), entry(6, 1, 3, 20260504, 1), entry(7, 2, 1, 20260504, 2)),
+            entry(5, 2, 2, 20260302, 6),
+            entry(6, 1, 3, 20260504, 1),
+            entry(7, 2, 1, 20260504, 2),
         ],
         client_registry=records("pos client_id name", (0, "c1", "Beta"), (1, "c2", "VINA")),
     )

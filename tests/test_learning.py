@@ -85,7 +85,7 @@ def test_kinds_are_predicted_from_name_and_modality_alone(spark, folder):
     expected = """
         SELECT project_id, nullif(folded, ''),
             if(folded <> '', if(project_id % 5 = 0, 'test', 'train'), 'unlabelled')
-        FROM (SELECT *, trim(lower(strip_accents(kind)), (FROM white_space)) AS folded FROM projects)
+        FROM (FROM projects SELECT *, trim(lower(strip_accents(kind)), (FROM white_space)) folded)
     """
     assert_rows(result.select("project_id", "known_kind", "subset"), select(folder, expected))
     rows = result.join(Tables(spark, folder).projects.fillna(""), "project_id").toPandas()

@@ -17,7 +17,10 @@ from tests.support import physical_plan
 
 @pytest.mark.parametrize(
     "query, first, last",
-    [(monthly.monthly_client_summary, 20260201, 20260430), (weekly.month_progress, 20260501, 20260531)],
+    [
+        (monthly.monthly_client_summary, 20260201, 20260430),
+        (weekly.month_progress, 20260501, 20260531),
+    ],
 )
 def test_entries_are_scanned_once_filtered_and_pruned(spark, sample_folder, query, first, last):
     lines = physical_plan(query(spark, sample_folder)).splitlines()

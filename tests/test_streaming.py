@@ -42,7 +42,9 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> Feed:
     ],
     ids=lambda query: query.__name__,
 )
-def test_stops_around_a_commit_change_nothing(spark, awkward_folder, tmp_path, stop_at_commit, query):
+def test_stops_around_a_commit_change_nothing(
+    spark, awkward_folder, tmp_path, stop_at_commit, query
+):
     replay_feed(Tables(spark, awkward_folder), "time_entries", Store(spark, tmp_path))
     for number, after in ((2, False), (1, True)):
         with stop_at_commit(number, after), pytest.raises(StreamingQueryException):
@@ -62,7 +64,7 @@ def test_each_alert_comes_in_the_batch_that_reaches_it(spark, tmp_path):
         ([entry(6, 1, 1, 20260331, 50)], [80, 100]),
     ]
     for rows, thresholds in arrivals:
-        feed, store = deliver(tmp_path / "feed", "time_entries", rows), Store(spark, tmp_path / "out")
+        feed, store = deliver(tmp_path / "feed", "time_entries", rows), Store(spark, tmp_path)
         totals.alerts_job(feed, store, tables, DEFAULTS).catch_up()
         expected = [(1, "202603", threshold, "Alpha", 20.0) for threshold in thresholds]
         assert_rows(store.read(totals.ALERTS), expected)
@@ -73,7 +75,8 @@ def assert_new_clients(result, folder: str) -> None:
         SELECT client, min(entry_id) FROM logged JOIN named USING (project_id)
         ANTI JOIN last_by_name USING (client) GROUP BY client
     """
-    expected, [(highest,)] = select(folder, new), select(folder, "SELECT last_lenient FROM registry_end")
+    expected = select(folder, new)
+    [(highest,)] = select(folder, "SELECT last_lenient FROM registry_end")
     assert_rows(result.drop("client_id"), expected)
     issued = [(f"c{highest + step + 1}",) for step in range(len(expected))]
     assert_rows(result.select("client_id"), issued)
@@ -89,7 +92,7 @@ def test_issued_ids_never_change(spark, awkward_folder, tmp_path):
     Random(2).shuffle(rows)
     registries = [set(tables.client_registry.collect())]
     for arrival in (rows[:15], rows[:60], rows):
-        feed, store = deliver(tmp_path / "feed", "time_entries", arrival), Store(spark, tmp_path / "out")
+        feed, store = deliver(tmp_path / "feed", "time_entries", arrival), Store(spark, tmp_path)
         clients.registration_job(feed, store, tables, DEFAULTS).catch_up()
         registries.append(set(store.read(CLIENTS).collect()))
         assert registries[-2] < registries[-1]
@@ -117,7 +120,7 @@ def test_an_older_version_never_revives_deleted_clients(spark, tmp_path):
     ]
     for buckets, (versions, expected) in enumerate(arrivals, start=2):
         rows = records("doc_id doc_version body", *versions)
-        feed, store = deliver(tmp_path / "feed", "state_documents", rows), Store(spark, tmp_path / "out")
+        feed, store = deliver(tmp_path / "feed", "state_documents", rows), Store(spark, tmp_path)
         clients.mirror_job(feed, store, buckets).catch_up()
         mirrored = clients.mirrored_clients(store)
         assert_rows(mirrored.select("doc_id", "doc_version", "client_id"), expected)
@@ -125,6 +128,7 @@ def test_an_older_version_never_revives_deleted_clients(spark, tmp_path):
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
     for number in range(4):
-        deliver(tmp_path / "time_entries.parquet", "time_entries", [entry(number, 1, 1, 20260302, 1)])
+        rows = [entry(number, 1, 1, 20260302, 1)]
+        deliver(tmp_path / "time_entries.parquet", "time_entries", rows)
     feed = replay_feed(Tables(spark, str(tmp_path)), "time_entries", Store(spark))
     assert (feed.folder, feed.files_per_batch) == (f"{tmp_path}/time_entries.parquet", 2)
