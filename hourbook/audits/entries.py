@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions import dates
@@ -95,19 +95,14 @@ def missing_timesheet_spans(
         .withColumn("before", F.lag("day").over(in_turn))
         .select(
             "staff_id",
-            _nearest_working_day(before, step=1).alias("first_day"),
-            _nearest_working_day(day, step=-1).alias("last_day"),
+            dates.next_working_day(before).alias("first_day"),
+            dates.next_working_day(day, step=-1).alias("last_day"),
             dates.working_days_between(before, day).alias("working_days"),
         )
         .where(F.col("working_days") > 0)
     )
 
 
-def _nearest_working_day(day: Column, step: int) -> Column:
-    candidates = (F.date_add(day, step * distance) for distance in (1, 2, 3))
-    return F.coalesce(*(F.when(dates.is_working_day(other), other) for other in candidates))
-
-
 def audit_sample(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, size: int = 5, seed: int = 0
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Calendar arithmetic on YYYYMMDD integers.
+"""Calendar arithmetic on YYYYMMDD integers and on month serials, given by column name.
 
 The keys come unchecked from the warehouse. Integer arithmetic never throws on an impossible key,
 and costs far less per entry than formatting and parsing text.
@@ -10,32 +10,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _div(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number, F.lit(divisor)).cast("int")
-
-
-def _year_month_day(key: str) -> tuple[Column, Column, Column]:
-    number = F.col(key)
-    return _div(number, 10000), _div(number, 100) % 100, number % 100
+def _year_month_day(key: str) -> tuple[str, str, str]:
+    return f"int({key} div 10000)", f"int({key} div 100 % 100)", f"({key} % 100)"
 
 
 def is_real_date(key: str = "date_key") -> Column:
     """Whether the key has eight digits and names a Gregorian day. Never null."""
     year, month, day = _year_month_day(key)
-    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    days_in_month = (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .when(month.between(1, 12), 31)
-        .otherwise(0)
+    return F.expr(
+        f"""
+        {key} IS NOT NULL AND {key} >= 10000101 AND {key} <= 99991231
+        AND {day} >= 1 AND {day} <= CASE
+            WHEN {month} IN (1, 3, 5, 7, 8, 10, 12) THEN 31
+            WHEN {month} IN (4, 6, 9, 11) THEN 30
+            WHEN {month} <> 2 THEN 0
+            WHEN {year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0) THEN 29
+            ELSE 28
+        END
+        """
     )
-    eight_digits = F.col(key).isNotNull() & F.col(key).between(10000101, 99991231)
-    return eight_digits & day.between(1, days_in_month)
 
 
 def to_date(key: str = "date_key") -> Column:
     """The day that the key names, or null if there is none."""
-    return F.when(is_real_date(key), F.make_date(*_year_month_day(key)))
+    return F.when(is_real_date(key), F.make_date(*map(F.expr, _year_month_day(key))))
 
 
 def to_key(day: Column | str) -> Column:
@@ -43,40 +41,40 @@ def to_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_bit(key: str = "date_key") -> Column:
+    """The key's day of the month as one bit. `bit_or` merges these into a month's set of days."""
+    return F.expr(f"shiftleft(1L, {key} % 100)")
+
+
 def month_number(key: str = "date_key") -> Column:
     """The key without its day, as the integer YYYYMM."""
-    return _div(F.col(key), 100)
+    return F.expr(f"int({key} div 100)")
 
 
 def month_key(key: str = "date_key") -> Column:
     """The key's month as the text YYYYMM."""
-    return month_number(key).cast("string")
+    return month_number(key).cast("string").alias("month_key")
 
 
 def month_serial(key: str = "date_key") -> Column:
-    """The key's month counted from January of year 0, for differences and window frames."""
+    """The key's month counted from January of year 0, so that consecutive months differ by one."""
     year, month, _ = _year_month_day(key)
-    return year * 12 + month - 1
+    return F.expr(f"{year} * 12 + {month} - 1")
 
 
 def serial_to_number(serial: str = "month") -> Column:
     """A month serial as the integer year * 100 + month."""
-    return _div(F.col(serial), 12) * 100 + F.col(serial) % 12 + 1
+    return F.expr(f"int({serial} div 12) * 100 + {serial} % 12 + 1")
 
 
 def serial_to_key(serial: str = "month") -> Column:
     """A month serial as the text YYYYMM."""
-    return serial_to_number(serial).cast("string")
+    return serial_to_number(serial).cast("string").alias("month_key")
 
 
 def serial_to_date(serial: str = "month") -> Column:
     """The first day of the month with that serial."""
-    return F.make_date(_div(F.col(serial), 12), F.col(serial) % 12 + 1, F.lit(1))
-
-
-def day_bit(key: str = "date_key") -> Column:
-    """The key's day of the month as one bit. `bit_or` merges these into a month's set of days."""
-    return F.expr(f"shiftleft(1L, {key} % 100)")
+    return F.expr(f"make_date(int({serial} div 12), {serial} % 12 + 1, 1)")
 
 
 def month_bounds(day: Column | str) -> tuple[Column, Column]:
@@ -95,12 +93,18 @@ def is_working_day(day: Column | str) -> Column:
     return F.weekday(day) < 5
 
 
+def next_working_day(day: Column, step: int = 1) -> Column:
+    """The first working day after the day or, with a `step` of -1, the last one before it."""
+    candidates = (F.date_add(day, step * distance) for distance in (1, 2, 3))
+    return F.coalesce(*(F.when(is_working_day(other), other) for other in candidates))
+
+
 def working_days_between(earlier: Column, later: Column) -> Column:
     """The number of working days strictly between two days."""
 
-    def through(day: Column) -> Column:
+    def so_far_that_week(day: Column) -> Column:
         return F.least(F.weekday(day) + 1, F.lit(5))
 
     last = F.date_sub(later, 1)
-    weeks = _div(F.datediff(F.trunc(last, "week"), F.trunc(earlier, "week")), 7)
-    return weeks * 5 + through(last) - through(earlier)
+    weeks = (F.datediff(F.trunc(last, "week"), F.trunc(earlier, "week")) / 7).cast("int")
+    return weeks * 5 + so_far_that_week(last) - so_far_that_week(earlier)

@@ -63,16 +63,6 @@ def backfill_trailing_averages(
     return store.read(TRAILING_AVERAGES)
 
 
-def monthly_pairs(
-    entries: DataFrame, clients: DataFrame, tables: Tables, settings: Settings
-) -> DataFrame:
-    """The counted hours of dated entries per `month_key`, client id and analyst id."""
-    month = ["month_key"]
-    counted = rollups.counted_hours(entries, tables, settings, by=[dates.month_key().alias(*month)])
-    resolved = progress.resolve_ids(counted, clients, tables.analyst_map)
-    return progress.hours_by_resolved_ids(resolved, per=month)
-
-
 def restate_progress_history(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, location: str | None = None
 ) -> DataFrame:
@@ -85,7 +75,9 @@ def restate_progress_history(
     state = load_state(store, initial=tables)
     months = [month for (month,) in state.snapshots.select("month_key").collect()]
     entries = _in_months(rollups.dated_entries(tables, settings), months)
-    pairs = monthly_pairs(entries, state.clients, tables, settings)
+    counted = rollups.counted_hours(entries, tables, settings, by=[dates.month_key()])
+    resolved = progress.resolve_ids(counted, state.clients, tables.analyst_map)
+    pairs = progress.hours_by_resolved_ids(resolved, per=["month_key"])
     corrected = progress.replace_months(state, months, state.snapshots, pairs)
     store.commit(*state_changes(store, corrected, months))
     saved = F.col("month_key").isin(months)

@@ -52,7 +52,7 @@ def merge_load(store: Store, number: int, entries: DataFrame, scenario: str = LO
     dated = filters.filter_real_dates(filters.filter_scenario(entries, scenario))
     booked = dated.dropna(subset="project_id")
     once = filters.each_entry_once(booked, "date_key", "project_id", "hours")
-    sums = tally(once, dates.month_key().alias("month_key"), "project_id")
+    sums = tally(once, dates.month_key(), "project_id")
     change = upsert(store, MONTH_TOTALS, sums.withColumn("last_load", F.lit(number)), _add)
     store.commit(change, loads=[*finished, number])
     return True

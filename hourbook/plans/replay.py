@@ -58,11 +58,17 @@ def replay(
     runs_per_save: int = RUNS_PER_SAVE,
     until: datetime | None = None,
 ) -> None:
-    """Apply the runs that the store hasn't seen yet, optionally only those started by `until`.
+    """Rebuild the state by applying the runs of the calendar that the store hasn't seen yet.
 
     The store must be empty or hold an earlier replay. The state is committed together with the
     last finished run, so a replay can stop anywhere and resume without applying a run twice.
+
+    Args:
+        runs_per_save: How many runs share one scan of the entries and one commit.
+        until: Leave out the runs that started after this moment.
     """
+    if store.version != store.marks.get("replayed_as", 0):
+        raise FileExistsError(f"{store.location} holds a state that other jobs have saved")
     calendar = runs.run_periods(tables.job_runs, settings.months)
     if until is not None:
         calendar = calendar.where(F.col("started_at") <= _moment(until.isoformat()))
@@ -70,7 +76,8 @@ def replay(
         state = apply_runs(load_state(store), batch, tables, settings)
         months = {run.month_key for run in batch if run.weekly}
         last_run = {"started_at": batch[-1].started_at, "run_id": batch[-1].run_id}
-        store.commit(*state_changes(store, state, months), last_run=last_run)
+        changes = state_changes(store, state, months)
+        store.commit(*changes, last_run=last_run, replayed_as=store.version + 1)
         log.info("Replayed %d runs, up to %s", len(batch), last_run)
 
 

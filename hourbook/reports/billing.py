@@ -90,7 +90,7 @@ def overage_by_staff(
     whole = placed.where(~on_last_day).withColumn("overage", F.when(afterwards, hours))
     return (
         whole.unionByName(split)
-        .groupBy("project_id", dates.serial_to_key().alias("month_key"), "staff_id")
+        .groupBy("project_id", dates.serial_to_key(), "staff_id")
         .agg(
             double("covered_hours", total() - total("overage")),
             double("overage_hours", total("overage")),

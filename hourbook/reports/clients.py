@@ -120,7 +120,7 @@ def plan_versus_logged(
     )
     return months.select(
         "client",
-        dates.serial_to_key().alias("month_key"),
+        dates.serial_to_key(),
         double("planned_hours", planned),
         double("logged_hours", logged),
         double("gap_hours", logged - planned),
@@ -151,7 +151,7 @@ def weekly_progress_curve(
     return sums.select(
         "run_id",
         "client",
-        dates.month_key("period_start").alias("month_key"),
+        dates.month_key("period_start"),
         double("hours", F.col("seen")),
         double("added_hours", or_zero("new")),
     )

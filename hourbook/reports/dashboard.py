@@ -61,8 +61,7 @@ def hours_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULT
         F.count_distinct("staff_id").alias("staff_count"),
     )
     measures = ("hours", "entries", "client_count", "staff_count")
-    month_key = dates.serial_to_key().alias("month_key")
-    return cells.select("level", month_key, "status", "kind", *measures)
+    return cells.select("level", dates.serial_to_key(), "status", "kind", *measures)
 
 
 def sketch_months(entries: DataFrame, projects: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def estimate_spans(sketches: DataFrame, lengths: Sequence[int]) -> DataFrame:
     return (
         sketches.withColumn("months", F.explode(F.lit(sorted(set(lengths)))))
         .withColumn("end", F.explode(ends))
-        .groupBy(dates.serial_to_key("end").alias("month_key"), "months")
+        .groupBy(dates.serial_to_key("end"), "months")
         .agg(
             F.bool_or(F.col("month") == F.col("end")).alias("sketched"),
             total("entries").alias("entries"),
@@ -129,7 +128,7 @@ def approx_entry_quantiles(
         .dropna()
         .groupBy("month", "measure")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select("*", dates.serial_to_key().alias("month_key"))
+        .select("*", dates.serial_to_key())
         .select("*", F.explode(named).alias("percentile", "estimate"))
         .select("month_key", "measure", "percentile", "value_count", "estimate")
     )
@@ -169,7 +168,7 @@ def heavy_projects(
         .join(sizes, "month")
         .where(F.col("count") >= F.col("month_entries") * (0.75 * share))
         .select(
-            dates.serial_to_key().alias("month_key"),
+            dates.serial_to_key(),
             "project_id",
             "month_entries",
             F.col("count").alias("estimated_entries"),

@@ -45,7 +45,7 @@ def analyst_monthly_load(
     )
     return (
         join_projects(join_staff(worked, analysts(tables)), projects)
-        .groupBy("analyst_id", dates.serial_to_key().alias("month_key"))
+        .groupBy("analyst_id", dates.serial_to_key())
         .agg(
             double("hours", total()),
             *by_type,

@@ -51,7 +51,7 @@ def client_month_trend(
     trailing = sum(map(hours, range(settings.months)))
     return series.withColumn("month", _months_from("first", settings)).select(
         "client",
-        dates.serial_to_key().alias("month_key"),
+        dates.serial_to_key(),
         double("hours", hours(0)),
         double("month_change", change(1)),
         double("year_change", change(12)),
@@ -134,7 +134,7 @@ def unusual_client_months(
         .where((spread > 0) & (F.abs(offset) > spread * max_score))
         .select(
             "client",
-            dates.serial_to_key().alias("month_key"),
+            dates.serial_to_key(),
             *map(double, ("hours", "median_hours", "spread")),
             ratio(offset, spread).alias("score"),
         )
@@ -148,7 +148,7 @@ def client_lead_changes(
     tables = Tables.open(spark, source)
     entries = dated_entries(tables, settings).dropna(subset="staff_id")
     sums = client_hours(entries, tables.projects, "month", "staff_id").where(F.col("hours") > 0)
-    leads = sums.groupBy("client", dates.serial_to_key().alias("month_key")).agg(
+    leads = sums.groupBy("client", dates.serial_to_key()).agg(
         F.min_by("staff_id", F.struct(-F.col("hours"), "staff_id")).alias("lead_staff_id"),
         ratio(F.max("hours"), total()).alias("lead_share"),
         F.count("*").alias("staff_count"),

@@ -33,11 +33,17 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A saved Parquet table, optionally split into one folder per value of a column."""
+    """A saved Parquet table.
+
+    Attributes:
+        split_by: A column with few values, such as a month. Each value is a part in its own folder.
+        rows_per_file: The most rows in one file; 0 for no limit.
+    """
 
     name: str
     schema: StructType
     split_by: str | None = None
+    rows_per_file: int = 0
 
     def replace(self, rows: DataFrame) -> Change:
         """The table becomes these rows."""
@@ -57,7 +63,8 @@ class Table:
         if self.split_by:
             # Gathers each part into few files, and still spreads a large part over many tasks.
             declared = declared.hint("rebalance", self.split_by)
-        declared.write.parquet(folder, partitionBy=self.split_by)
+        writer = declared.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.parquet(folder, partitionBy=self.split_by)
 
     def read(self, spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
         return spark.read.schema(self.schema).option("basePath", base).parquet(*folders)
@@ -152,7 +159,8 @@ class Store:
 
 
 def _part_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    value = folder.rpartition("=")[2]
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
 def _apply(change: Change, before: list[str], written: list[str]) -> list[str]:

@@ -10,6 +10,11 @@ from hourbook.sources.scratch import checkpoint
 from hourbook.sources.store import Change, Store, Table
 
 
+def touched_parts(table: Table, batch: DataFrame) -> list[object]:
+    """The parts of the table, such as months, for which the batch has rows."""
+    return [part for (part,) in batch.select(table.split_by).distinct().collect()]
+
+
 def upsert(
     store: Store, table: Table, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> Change:
@@ -18,5 +23,5 @@ def upsert(
     `merge` gets the saved rows of those parts and the batch, and returns the parts' new rows.
     """
     batch = checkpoint(batch)
-    parts = [part for (part,) in batch.select(table.split_by).distinct().collect()]
+    parts = touched_parts(table, batch)
     return table.replace_parts(merge(store.read(table, parts), batch), parts)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -65,11 +68,10 @@ def replay_feed(tables: Tables, table: str, store: Store, batches: int = 3) -> F
     spark, folder = tables.spark, tables.path(table)
     rows, cores = getattr(tables, table), spark.sparkContext.defaultParallelism
     if folder is None or len(rows.inputFiles()) < batches:
-        staged = Table(f"{table}_feed", INPUTS[table])
+        per_file = min(MAX_ROWS_PER_FILE, ceil(rows.count() / batches))
+        staged = Table(f"{table}_feed", INPUTS[table], rows_per_file=per_file)
         if not store.has(staged):
-            per_file = min(MAX_ROWS_PER_FILE, ceil(rows.count() / batches))
-            with configured(spark, {"spark.sql.files.maxRecordsPerFile": per_file}):
-                store.commit(staged.replace(rows))
+            store.commit(staged.replace(rows))
         rows = store.read(staged)
         (folder,) = store.folders(staged)
     partitions = max(cores, ceil(Files(spark).size(folder) / BYTES_PER_PARTITION))
@@ -96,7 +98,7 @@ class StreamJob:
         if self.feed.partitions:
             conf["spark.sql.shuffle.partitions"] = self.feed.partitions
         # A query copies the session's options as it starts, so they are needed only for a moment.
-        with configured(self.store.spark, conf):
+        with _STARTING, configured(self.store.spark, conf):
             return writer.start()
 
     def catch_up(self) -> None:

@@ -19,7 +19,7 @@ from hourbook.sources.schemas import DOUBLE, INT, LONG, TEXT, TOTAL_HOURS, schem
 from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Change, Store, Table
 from hourbook.sources.tables import Source, Tables
-from hourbook.sources.upsert import upsert
+from hourbook.sources.upsert import touched_parts, upsert
 from hourbook.streaming.runner import Feed, StreamJob, replay_feed
 
 # The percentages of a monthly allowance at which an alert is raised.
@@ -38,6 +38,7 @@ LIVE_AVERAGES = Table(
 ALERTS = Table(
     "contract_alerts",
     schema(project_id=LONG, month_key=TEXT, threshold=INT, client=TEXT, contract_hours=DOUBLE),
+    split_by="month_key",
 )
 
 
@@ -120,16 +121,16 @@ def alerts_job(feed: Feed, store: Store, tables: Tables, settings: Settings) ->
             join_projects(changed, allowances)
             .withColumn("threshold", F.explode(F.lit(list(THRESHOLDS))))
             .where(F.col("hours") * 100 >= F.col("contract_hours") * F.col("threshold"))
-            .withColumn("month_key", dates.serial_to_key())
         )
+        raised = store.read(ALERTS, touched_parts(ALERTS, changed))
         alert = ["project_id", "month_key", "threshold"]
-        return [ALERTS.append(reached.join(store.read(ALERTS), alert, "left_anti"))]
+        return [ALERTS.append(reached.join(raised, alert, "left_anti"))]
 
     sums = (
         _dated_entries(feed, tables, settings)
         .where(F.col("project_id").isNotNull() & (F.col("hours") > 0))
         .dropDuplicates(["entry_id"])
-        .groupBy("project_id", "month")
+        .groupBy("project_id", dates.month_key())
         .agg(F.sum("hours").alias("hours"))
     )
     return StreamJob(feed, sums, store, step, output_mode="update", stateful=True)

@@ -16,8 +16,9 @@ from hourbook.sources import documents as document_files
 from hourbook.sources.documents import DOCUMENTS, SKIPPED_DOCUMENTS
 from hourbook.sources.schemas import STATE_DOCUMENTS
 from hourbook.sources.store import Store
+from hourbook.steps import storage
 from tests import model
-from tests.support import assert_rows, read_inputs
+from tests.support import assert_rows, read_inputs, select
 
 
 @pytest.fixture
@@ -264,3 +265,34 @@ def test_documents_survive_both_file_layouts(spark, tmp_path):
     (tmp_path / "one.json").write_bytes(bodies[1].encode())
     single = document_files.read_document_files(spark, f"{tmp_path}/one.json", doc_id=7)
     assert_rows(single, [(7, 1, bodies[1])])
+
+
+def test_steps_from_files_to_client_rows(spark, awkward_folder):
+    saved = read_inputs(awkward_folder)["state_documents"]
+    parsed = {(row["doc_id"], row["doc_version"]): model.parse(row["body"]) for row in saved}
+    readable = {key: value for key, value in parsed.items() if value is not model.UNREADABLE}
+    scanned = storage.scan_state_documents(spark, awkward_folder).collect()
+    assert {row[:2]: json.loads(row.body or "null") for row in scanned} == readable
+
+    lists = [(row, model.client_list(model.parse(row["body"]))) for row in saved]
+    usable = [(row, elements) for row, elements in lists if elements is not None]
+    assert_rows(storage.filter_valid_documents(spark, awkward_folder), [row for row, _ in usable])
+    clients = [row | client for row, elements in usable for client in model.client_rows(elements)]
+    assert_rows(storage.explode_clients(spark, awkward_folder), clients)
+
+
+def test_steps_from_saved_hours_to_documents(spark, awkward_folder):
+    team_hours = """
+        SELECT doc_id, month_key, client_id || ':' || analyst_id, hours
+        FROM stored_progress JOIN month_snapshots USING (month_key)
+        JOIN analyst_map USING (analyst_id) JOIN team_codes USING (staff_code)
+    """
+    expected = defaultdict(dict)
+    for doc_id, month_key, key, hours in select(awkward_folder, team_hours):
+        expected[doc_id, month_key][key] = hours
+    maps = storage.build_progress_map(spark, awkward_folder).collect()
+    assert {row[:2]: json.loads(row.pairs) for row in maps} == expected
+    for row in storage.assemble_state_documents(spark, awkward_folder).collect():
+        for month_key, month in json.loads(row.body)["weeklyProgress"].items():
+            assert month["progress"] == expected.pop((row.doc_id, month_key), {})
+    assert not expected

@@ -59,6 +59,13 @@ def test_replay_resumes_wherever_it_stopped(spark, awkward_folder, tmp_path, sto
     assert Store(spark, tmp_path).version == finished
 
 
+def test_replay_spares_a_state_that_is_in_use(spark, awkward_folder):
+    store = Store(spark)
+    store.commit(saved_by="another job")
+    with pytest.raises(FileExistsError):
+        replay.replay(Tables(spark, awkward_folder), DEFAULTS, store)
+
+
 def test_backfilling_a_month_replaces_only_that_month(spark, sample_folder, tmp_path):
     tables = Tables(spark, sample_folder)
     whole = history.backfill_trailing_averages(spark, tables, location=tmp_path).collect()

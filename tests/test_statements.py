@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,14 +15,33 @@ from tests.support import assert_matches_sql, physical_plan
 STATED = {name: query for name, query in find_queries().items() if statement_of(query)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, folder, name):
+def compare(spark, folder: str, name: str) -> None:
     result = STATED[name](spark, folder)
     assert_matches_sql(result, folder, statement_of(STATED[name]))
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons a few at a time, since one alone leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        started = {}
+        for item in request.session.items:
+            if item.function is test_query_matches_its_statement:
+                tables, name = (item.callspec.params[key] for key in ("tables", "name"))
+                folder = request.getfixturevalue(f"{tables}_folder")
+                started[tables, name] = pool.submit(compare, spark, folder, name)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
 def test_every_statement_belongs_to_a_query():
     files = Path(hourbook.__file__).parent.glob("**/sql/*.sql")
     assert sorted(file.stem for file in files) == sorted(STATED)
