@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from hourbook.functions import dates, ids
 from hourbook.functions.hours import or_zero
+from hourbook.functions.text import non_empty
 from hourbook.operators import aliases, registry, rollups
+from hourbook.operators.documents import explode_clients
 from hourbook.operators.filters import filter_named_clients
 from hourbook.operators.joins import join_clients, join_lookup
-from hourbook.plans import monthly
+from hourbook.plans import exchange, monthly
 from hourbook.settings import DEFAULTS, Settings, key_of
 from hourbook.sources.tables import Source, Tables
 
@@ -112,6 +114,31 @@ def registry_match_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def team_registry_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Clients whose type or contract in a team's document contradicts the firm-wide registry.
+
+    Ids count per document, so the two sides are matched by name, as the monthly job would. A value
+    that only one side has is no contradiction.
+    """
+    tables = Tables.open(spark, source)
+
+    def terms_by_name(clients: DataFrame, side: str, *per: str) -> DataFrame:
+        firsts = clients.groupBy(*per, registry.match_name("name").alias("name")).agg(
+            F.min_by(non_empty("client_type"), "pos").alias(f"{side}_type"),
+            F.min_by("contract_hours", "pos").alias(f"{side}_contract"),
+        )
+        return firsts.where(F.col("name") != "")
+
+    teams = terms_by_name(explode_clients(exchange.current_documents(tables)), "team", "doc_id")
+    types_differ = F.col("team_type") != F.col("firm_type")
+    contracts_differ = F.col("team_contract") != F.col("firm_contract")
+    return (
+        join_lookup(teams, terms_by_name(tables.client_registry, "firm"), "name")
+        .where(types_differ | contracts_differ)
+        .select("doc_id", "name", "team_type", "firm_type", "team_contract", "firm_contract")
+    )
+
+
 def suggest_registry_matches(spark: SparkSession, source: Source) -> DataFrame:
     """For each unregistered name, the registered client that it is probably a misspelling of."""
     tables = Tables.open(spark, source)

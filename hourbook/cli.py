@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from hourbook.catalog import find_queries
 from hourbook.operators.collation import compare_under
-from hourbook.plans import incremental, monthly, replay, team_refresh, weekly
+from hourbook.plans import exchange, incremental, monthly, replay, team_refresh, weekly
 from hourbook.session import build_session
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources import documents, jdbc, schemas
@@ -62,6 +62,7 @@ def _parser() -> ArgumentParser:
     add("--source", help="folder that holds the input tables, each as <name>.parquet")
     add("--warehouse", type=Path, help="TOML file that says which tables to read over JDBC instead")
     add("--documents", help="folder with one JSON file per team, below doc_id=<id>/")
+    add("--team", type=int, help="use only this doc_id's codes, and its document as the state")
     add("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     add("--months", type=int, default=DEFAULTS.months, help="months that an average covers")
     add("--scenario", default=DEFAULTS.scenario, help="label of the entries that record work done")
@@ -182,7 +183,7 @@ def _tables(spark: SparkSession, options: Namespace) -> Tables:
     if options.documents:
         files = documents.read_document_files(spark, options.documents)
         tables = tables.replacing(state_documents=files)
-    return tables
+    return tables if options.team is None else exchange.team_tables(tables, options.team)
 
 
 def _call[Result](function: Callable[..., Result], **available: object) -> Result:

@@ -33,6 +33,17 @@ def usage_profiles(tables: Tables, settings: Settings) -> DataFrame:
     return worked.agg(double("hours", total()), F.array(*shares).alias("profile"))
 
 
+def assign_segments(profiles: DataFrame, count: int) -> DataFrame:
+    """Add a `segment` from 0 to `count` - 1, learned by k-means."""
+    (varied,) = profiles.agg(F.min("profile") < F.max("profile")).first()
+    if not varied:
+        # Spark's k-means fails unless there are at least two different points.
+        return profiles.withColumn("segment", F.lit(0))
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+    kmeans = KMeans(k=count, predictionCol="segment", seed=1, tol=2e-3)
+    return kmeans.fit(vectors).transform(vectors)
+
+
 def client_usage_segments(
     spark: SparkSession,
     source: Source,
@@ -45,14 +56,7 @@ def client_usage_segments(
     The mean profiles, which are what gives a segment its meaning, are saved to `SEGMENTS`.
     """
     profiles = checkpoint(usage_profiles(Tables.open(spark, source), settings))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        kmeans = KMeans(k=count, predictionCol="segment", seed=1, tol=2e-3)
-        assigned = kmeans.fit(vectors).transform(vectors)
-
-    store = Store(spark, location)
+    assigned, store = assign_segments(profiles, count), Store(spark, location)
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(PROFILE_MONTHS)))
     means = assigned.groupBy("segment").agg(F.count("*").alias("clients"), mean.alias("mean"))
     store.commit(SEGMENTS.replace(means))

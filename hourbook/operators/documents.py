@@ -97,11 +97,6 @@ def filter_valid_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("clients").isNotNull())
 
 
-def faulty_documents(parsed: DataFrame, judged: Column) -> DataFrame:
-    """The parsed documents whose verdict isn't 'ok', with that verdict."""
-    return parsed.select("*", judged).where(F.col("verdict") != "ok")
-
-
 def read_client_member(members: Column, column: str) -> Column:
     """The value of a registry column in a client object; null if absent, null or mistyped."""
     member, read = CLIENT_MEMBERS[column]

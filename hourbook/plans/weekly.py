@@ -54,11 +54,17 @@ class WeeklyReport:
 
 @dataclass(frozen=True, eq=False)
 class WeeklyOutcome:
-    """The state after one weekly run, not yet saved, and what the run found on the way."""
+    """One weekly run, not yet saved.
+
+    Attributes:
+        state: The state after the run.
+        resolved: The month's activity with the ids that it had before the run.
+        new_clients: The registry rows that the run appended.
+    """
 
     state: State
+    resolved: DataFrame
     new_clients: DataFrame
-    unknown_analysts: DataFrame
 
 
 def month_hours(tables: Tables, settings: Settings, per: Sequence[str] = ()) -> DataFrame:
@@ -84,12 +90,11 @@ def advance(state: State, activity: DataFrame, tables: Tables, settings: Setting
     The snapshot and the new clients both start from the registry as it was, so the hours of a new
     client first show in the following run.
     """
-    resolved = progress.resolve_ids(activity, state.clients, tables.analyst_map)
-    pairs = progress.hours_by_resolved_ids(resolved)
-    new = registry.newly_seen_clients(activity, state.clients, tables.projects, settings)
+    resolved = checkpoint(progress.resolve_ids(activity, state.clients, tables.analyst_map))
+    new = registry.newly_seen_clients(resolved, state.clients, tables.projects, settings)
     grown = replace(state, clients=registry.append_clients(state.clients, new))
-    after = progress.replace_month_snapshot(grown, pairs, settings)
-    return WeeklyOutcome(after, new, progress.unresolved_analysts(resolved))
+    pairs = progress.hours_by_resolved_ids(resolved)
+    return WeeklyOutcome(progress.replace_month_snapshot(grown, pairs, settings), resolved, new)
 
 
 def run_weekly(tables: Tables, settings: Settings, store: Store) -> WeeklyReport:
@@ -97,12 +102,12 @@ def run_weekly(tables: Tables, settings: Settings, store: Store) -> WeeklyReport
 
     A run that fails raises and leaves the store as it was.
     """
-    activity = checkpoint(month_activity(tables, settings))
-    outcome = advance(load_state(store, initial=tables), activity, tables, settings)
+    state = load_state(store, initial=tables)
+    outcome = advance(state, month_activity(tables, settings), tables, settings)
     store.commit(
         *state_changes(store, outcome.state, months=[settings.month_key]),
         NEW_CLIENTS.replace(outcome.new_clients),
-        UNKNOWN_ANALYSTS.replace(outcome.unknown_analysts),
+        UNKNOWN_ANALYSTS.replace(progress.unresolved_analysts(outcome.resolved)),
     )
     counts = count_rows(
         pairs=store.read(PROGRESS, [settings.month_key]),
@@ -133,9 +138,10 @@ def weekly_refresh_settled(
     Returns the month's saved pairs; `recovered` marks those that the first run left out.
     """
     tables, store = Tables.open(spark, source), Store(spark, location)
-    activity = checkpoint(month_activity(tables, settings))
-    first = advance(load_state(store, initial=tables), activity, tables, settings)
-    resolved = progress.resolve_ids(activity, first.state.clients, tables.analyst_map)
+    state = load_state(store, initial=tables)
+    first = advance(state, month_activity(tables, settings), tables, settings)
+    activity = first.resolved.drop("client_id", "registered")
+    resolved = progress.resolve_client_ids(activity, first.state.clients)
     pairs = progress.hours_by_resolved_ids(resolved)
     settled = progress.replace_month_snapshot(first.state, pairs, settings)
     store.commit(*state_changes(store, settled, months=[settings.month_key]))

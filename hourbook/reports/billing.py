@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from hourbook.functions import dates, terms
 from hourbook.functions.hours import double, or_zero, ratio, total
 from hourbook.operators import rollups
-from hourbook.operators.filters import each_entry_once, filter_sold
+from hourbook.operators.filters import each_entry_once, filter_sold, filter_status, in_period
 from hourbook.operators.joins import join_projects
 from hourbook.operators.ordering import running_total_within, running_totals
 from hourbook.plans import monthly
-from hourbook.settings import DEFAULTS, Settings
+from hourbook.settings import DEFAULTS, RUNNING, Period, Settings
 from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.tables import Source, Tables
 
+FORECAST_HORIZON_DAYS = 3_653
+
 
 def contract_utilization(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -65,6 +67,46 @@ def package_burn_down(
     )
 
 
+def package_runout_forecast(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """When each running package with hours left will be used up, so that it can be renewed in time.
+
+    The pace is that of the trailing months and the current one so far, or of the days since the
+    package's first entry if those are fewer. Without recent use there is no `days_left`, and
+    `runs_out_on` is also null if it lies more than ten years ahead.
+    """
+    tables = Tables.open(spark, source)
+    packages = filter_sold(filter_status(tables.projects, [RUNNING]), terms.is_package())
+    recent = Period(settings.trailing_months.first, settings.yesterday)
+    usage = (
+        rollups.dated_entries(tables, settings)
+        .where(F.col("date_key") <= recent.last_key)
+        .groupBy("project_id")
+        .agg(
+            total().alias("used"),
+            total(where=in_period(recent)).alias("used_recently"),
+            F.min("date_key").alias("date_key"),
+        )
+    )
+    left, burned = F.col("contract_hours") - or_zero("used"), or_zero("used_recently")
+    days = F.datediff(F.lit(settings.run_date), F.greatest(dates.to_date(), F.lit(recent.first)))
+    days_left = F.when(burned > 0, F.floor(ratio(left * days * 100, burned * 100)))
+    foreseeable = F.when(days_left <= FORECAST_HORIZON_DAYS, days_left).cast("int")
+    return (
+        packages.join(usage, "project_id", "left")
+        .where(left > 0)
+        .select(
+            "project_id",
+            "client",
+            double("remaining_hours", left),
+            ratio(burned, days).alias("daily_hours"),
+            days_left.alias("days_left"),
+            F.date_add(F.lit(settings.run_date), foreseeable).alias("runs_out_on"),
+        )
+    )
+
+
 def overage_by_staff(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -124,3 +124,7 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark, like_a_cluster, monke
         )
     found = labelled.toPandas().groupby("component").node.agg(sorted)
     assert sorted(found) == sorted(map(sorted, groups))
+
+    # An estimate that is raised to a power in every pass would soon stall the planner.
+    estimate = labelled._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert int(estimate).bit_length() < 1_000

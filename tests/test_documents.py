@@ -9,8 +9,8 @@ from itertools import groupby
 import pytest
 
 from hourbook import Tables
-from hourbook.audits import versions
-from hourbook.plans import exchange, team_refresh
+from hourbook.audits import registry, versions
+from hourbook.plans import exchange, monthly, team_refresh
 from hourbook.settings import DEFAULTS
 from hourbook.sources import documents as document_files
 from hourbook.sources.documents import DOCUMENTS, SKIPPED_DOCUMENTS
@@ -179,6 +179,17 @@ def test_a_save_by_the_app_wins_over_a_job_s_version(spark, awkward_folder, tmp_
     assert str(report) == "1 documents saved; skipped: 1 unreadable"
 
 
+def test_one_team_s_tables_give_what_its_document_gets(spark, sample_folder, awkward_folder):
+    of_all_teams = team_refresh.monthly_document_refresh(spark, sample_folder).collect()
+    doc_id = max(of_all_teams, key=lambda row: row.pos).doc_id
+    expected = [row.asDict() for row in of_all_teams if row.doc_id == doc_id]
+    tables = exchange.team_tables(Tables(spark, sample_folder), doc_id)
+    assert_rows(monthly.monthly_refresh(spark, tables).drop("extra"), expected)
+    for unusable, reason in ((21, "unreadable"), (999, "missing")):
+        with pytest.raises(LookupError, match=reason):
+            exchange.team_tables(Tables(spark, awkward_folder), unusable)
+
+
 def test_export_gives_each_team_its_share(spark, folder, inputs):
     analyst_of = {row["staff_code"]: row["analyst_id"] for row in inputs["analyst_map"]}
     teams = defaultdict(set)
@@ -212,6 +223,24 @@ def test_export_gives_each_team_its_share(spark, folder, inputs):
         assert found.hours == pytest.approx(sum(pair["hours"] or 0 for pair in pairs))
 
 
+def test_drift_between_documents_and_the_registry(spark, folder, inputs):
+    def terms_by_name(rows: list[dict]) -> dict[str, tuple]:
+        return {
+            (row["name"] or "").strip(): (row["client_type"] or None, row["contract_hours"])
+            for row in sorted(rows, key=lambda row: -row["pos"])
+        }
+
+    firm, expected = terms_by_name(inputs["client_registry"]), []
+    for doc_id, document in model.current_documents(inputs).items():
+        team = terms_by_name(model.client_rows(model.client_list(document) or []))
+        for name in (set(team) & set(firm)) - {""}:
+            types, contracts = zip(team[name], firm[name])
+            if any(None not in pair and pair[0] != pair[1] for pair in (types, contracts)):
+                expected.append((doc_id, name, *types, *contracts))
+    assert expected
+    assert_rows(registry.team_registry_drift(spark, folder), expected)
+
+
 def test_version_changes(spark, folder, inputs):
     names = [model.MEMBERS[column][0] for column in versions.COMPARED]
     expected = []

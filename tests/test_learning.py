@@ -126,6 +126,16 @@ def test_segments_are_tight_and_their_means_are_saved(spark, folder, tmp_path):
         assert rows.distance.sum() < 0.45 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_clients_that_are_all_alike_form_one_segment(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        time_entries=[entry(1, 1, 1, 20260102, 2), entry(2, 1, 2, 20260130, 7)],
+        projects=[project(1, "A"), project(2, "B")],
+    )
+    expected = [("A", 2.0, 0, 0.0), ("B", 7.0, 0, 0.0)]
+    assert_rows(segments.client_usage_segments(spark, folder), expected)
+
+
 def test_candidates_are_the_exact_top_of_all_people(spark, like_a_cluster):
     random = Random(3)
     people = [(staff_id, random.randrange(6), random.randrange(8) / 8) for staff_id in range(40)]
