@@ -16,7 +16,8 @@ from hourbook.sources.tables import Source, Tables
 
 KIND_MODEL = "project_kind"
 
-# The model holds one weight per kind and hashed word, so both numbers are bounded.
+# The model holds one weight per kind and hashed word, so both numbers are bounded. Should the
+# column hold free text, only its commonest values are ever suggested.
 HASHED_WORDS = 1 << 14
 MAX_KINDS = 1_000
 
@@ -26,14 +27,14 @@ TEST_EVERY = 5
 
 def train_kinds(labelled: DataFrame, store: Store) -> None:
     """Fit naive Bayes to projects that have a `known_kind`, and save it with its list of kinds."""
-    kinds = sorted(kind for (kind,) in labelled.select("known_kind").distinct().take(MAX_KINDS + 1))
-    if len(kinds) > MAX_KINDS:
-        raise ValueError(f"with over {MAX_KINDS} different values, kind is free text, not a label")
+    commonest_first = labelled.groupBy("known_kind").count().orderBy(F.desc("count"), "known_kind")
+    kinds = [row.known_kind for row in commonest_first.take(MAX_KINDS)]
     if not kinds:
         store.commit(**{KIND_MODEL: {"kinds": []}})
         return
     label = F.array_position(F.lit(kinds), F.col("known_kind")) - 1
-    model = NaiveBayes(smoothing=0.1).fit(_with_features(labelled).withColumn("label", label))
+    examples = _with_features(labelled.withColumn("label", label).where(label >= 0))
+    model = NaiveBayes(smoothing=0.1).fit(examples)
     save_model(store, KIND_MODEL, model, kinds=kinds)
 
 

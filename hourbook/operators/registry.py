@@ -54,10 +54,9 @@ def client_lookup(clients: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def match_clients_trimmed(
     rows: DataFrame, clients: DataFrame, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the `pos` of the row that the monthly job updates for each `client`; null if none."""
+    """Add the `pos` of the row that the monthly job updates for each `match_name`; null if none."""
     key = [*per, "match_name"]
-    first = first_client_per_name(clients, per).select(*key, "pos")
-    return join_lookup(rows.withColumn("match_name", match_name("client")), first, key, "left")
+    return rows.join(first_client_per_name(clients, per).select(*key, "pos"), key, "left")
 
 
 def except_registered(names: DataFrame, clients: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -165,12 +164,6 @@ def net_updates(
     )
 
 
-def match_updates(updates: DataFrame, clients: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Add to net updates the `pos` that each applies to; null for a new client."""
-    key = [*per, "match_name"]
-    return updates.join(first_client_per_name(clients, per).select(*key, "pos"), key, "left")
-
-
 def route_average(matched: DataFrame) -> DataFrame:
     """Write each average to the field that its inferred type selects, and keep the other field."""
     fields = ("monthly_hours", "avg_hours")
@@ -206,7 +199,7 @@ def merge_client_registry(
     clients: DataFrame, summary: DataFrame, run_date: date, per: Sequence[str] = ()
 ) -> DataFrame:
     """Upsert a client summary: update the rows it matches, append the rest, and delete nothing."""
-    updates = checkpoint(match_updates(net_updates(summary, per), clients, per))
+    updates = checkpoint(match_clients_trimmed(net_updates(summary, per), clients, per))
     unmatched = updates.where(F.col("pos").isNull()).drop("pos")
     new = assign_client_ids(unmatched, clients, ids.strict_number, per)
     merged = append_clients(join_updates(clients, updates, per), new_client_defaults(new, run_date))

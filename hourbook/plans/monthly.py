@@ -72,7 +72,7 @@ def sample_clients(summary: DataFrame, count: int = SAMPLE_SIZE) -> DataFrame:
 def merge_counts(summary: DataFrame, clients: DataFrame) -> DataFrame:
     """One row that counts the clients received, and the rows that a merge matches and adds."""
     names = summary.groupBy(registry.match_name("client")).count()
-    return registry.match_updates(names, clients).agg(
+    return registry.match_clients_trimmed(names, clients).agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("clients_received"),
         F.count("pos").alias("clients_matched"),
         F.count_if(F.col("pos").isNull()).alias("clients_added"),

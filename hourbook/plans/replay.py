@@ -102,7 +102,7 @@ def apply_runs(state: State, batch: Sequence[Run], tables: Tables, settings: Set
 
     grown = registry.append_clients(state.clients, new)
     in_run_order = registry.net_updates(summaries, order=IN_TURN)
-    updates = registry.match_updates(in_run_order, grown)
+    updates = registry.match_clients_trimmed(in_run_order, grown)
     clients = registry.apply_updates(registry.join_updates(grown, updates))
 
     closing = {run.month_key: run.turn for run in batch if run.weekly}

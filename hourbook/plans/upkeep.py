@@ -73,7 +73,7 @@ def monthly_registry_changes(
     tables = Tables.open(spark, source)
     clients = tables.client_registry
     summary = monthly.summarize(tables, settings)
-    updates = registry.match_updates(registry.net_updates(summary), clients)
+    updates = registry.match_clients_trimmed(registry.net_updates(summary), clients)
     before = registry.join_updates(clients, updates).withColumn("old", F.struct(*registry.UPDATED))
     values = (
         F.struct(

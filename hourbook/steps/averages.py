@@ -78,7 +78,7 @@ def match_clients_trimmed(
 ) -> DataFrame:
     """The registry position that each active client is matched to, if any."""
     tables = Tables.open(spark, source)
-    names = monthly.summarize(tables, settings).select("client")
+    names = monthly.summarize(tables, settings).select("client", registry.match_name("client"))
     return registry.match_clients_trimmed(names, tables.client_registry)
 
 
@@ -89,7 +89,7 @@ def _matched_rows(tables: Tables, settings: Settings) -> DataFrame:
 
 def _updates(tables: Tables, settings: Settings) -> DataFrame:
     net = registry.net_updates(monthly.summarize(tables, settings))
-    return registry.match_updates(net, tables.client_registry)
+    return registry.match_clients_trimmed(net, tables.client_registry)
 
 
 def route_average(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

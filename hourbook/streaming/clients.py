@@ -48,7 +48,7 @@ def registration_job(feed: Feed, store: Store, tables: Tables, settings: Setting
         return [CLIENTS.append(new), SIGHTINGS.append(seen)]
 
     logged = filters.filter_scenario(feed.read(store.spark, "time_entries"), settings.scenario)
-    return StreamJob(feed, logged.select("entry_id", "project_id"), store, step)
+    return StreamJob("registration", feed, logged.select("entry_id", "project_id"), store, step)
 
 
 def stream_register_clients(
@@ -90,7 +90,7 @@ def mirror_job(feed: Feed, store: Store, buckets: int = 256) -> StreamJob:
         quarantine = UNUSABLE_VERSIONS.append(judged.where(~usable))
         return [upsert(store, MIRROR, arrived, _keep_highest_versions), quarantine]
 
-    return StreamJob(feed, feed.read(store.spark, "state_documents"), store, step)
+    return StreamJob("mirror", feed, feed.read(store.spark, "state_documents"), store, step)
 
 
 def stream_document_sync(

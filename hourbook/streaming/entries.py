@@ -33,7 +33,7 @@ def landing_job(feed: Feed, store: Store) -> StreamJob:
         return landing.route_entries(judged, Table.append)
 
     entries = feed.read(store.spark, "time_entries").dropDuplicates(["entry_id"])
-    return StreamJob(feed, entries, store, step, stateful=True)
+    return StreamJob("landing", feed, entries, store, step, stateful=True)
 
 
 def stream_land_entries(
@@ -66,11 +66,14 @@ def plan_matching_job(feed: Feed, store: Store, settings: Settings) -> StreamJob
         once = filter_scenario(entries, scenario).dropDuplicates(["entry_id"])
         return once.select(*work, "entry_id", "hours", "recorded_at").toDF(*work, *names)
 
+    def step(batch: DataFrame) -> list[Change]:
+        return [PLAN_MATCHES.append(batch)]
+
     plans = side(PLANNED, "plan_entry_id", "planned_hours", "planned_at")
     logs = side(settings.scenario, "log_entry_id", "logged_hours", "logged_at")
     delay = F.col("logged_at") - F.col("planned_at")
     pairs = plans.join(logs, work).where(delay.between(F.lit(timedelta()), F.lit(MATCH_WINDOW)))
-    return StreamJob(feed, pairs, store, lambda batch: [PLAN_MATCHES.append(batch)], stateful=True)
+    return StreamJob("plan_matching", feed, pairs, store, step, stateful=True)
 
 
 def stream_plan_matching(

@@ -80,8 +80,16 @@ def replay_feed(tables: Tables, table: str, store: Store, batches: int = 3) -> F
 
 @dataclass(frozen=True, eq=False)
 class StreamJob:
-    """A stream, and the `step` that turns each of its batches into changes to a store."""
+    """A stream and how to save it.
 
+    Attributes:
+        name: Under which the store keeps this job's checkpoint and its last finished batch.
+        rows: The streaming DataFrame, derived from the `feed`.
+        step: Turns one batch of those rows into changes to the `store`.
+        stateful: Whether the rows come out of an operator that keeps state between batches.
+    """
+
+    name: str
     feed: Feed
     rows: DataFrame
     store: Store
@@ -92,7 +100,7 @@ class StreamJob:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start, or resume. Without an `interval`, the query ends once it has caught up."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._save)
-        writer.option("checkpointLocation", f"{self.store.location}/_stream")
+        writer.option("checkpointLocation", f"{self.store.location}/_streams/{self.name}")
         writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         conf = dict(STATE_CONF)
         if self.feed.partitions:
@@ -109,5 +117,5 @@ class StreamJob:
         if self.stateful:
             # Stateful operators must run exactly once per batch, even one that is already saved.
             batch = checkpoint(batch)
-        if number > self.store.marks.get("batch", -1):
-            self.store.commit(*self.step(batch), batch=number)
+        if number > self.store.marks.get(self.name, -1):
+            self.store.commit(*self.step(batch), **{self.name: number})

@@ -66,7 +66,7 @@ def progress_job(feed: Feed, store: Store, tables: Tables, settings: Settings) -
         arrived = resolved.withColumn("month_key", dates.serial_to_key())
         return [upsert(store, LIVE_PROGRESS, arrived.select(*LIVE_PROGRESS.schema.names), add)]
 
-    return StreamJob(feed, _dated_entries(feed, tables, settings), store, step)
+    return StreamJob("progress", feed, _dated_entries(feed, tables, settings), store, step)
 
 
 def stream_month_progress(
@@ -96,7 +96,7 @@ def averages_job(feed: Feed, store: Store, tables: Tables, settings: Settings) -
         )
         return [upsert(store, LIVE_AVERAGES, arrived, add)]
 
-    return StreamJob(feed, _dated_entries(feed, tables, settings), store, step)
+    return StreamJob("averages", feed, _dated_entries(feed, tables, settings), store, step)
 
 
 def stream_trailing_averages(
@@ -133,7 +133,7 @@ def alerts_job(feed: Feed, store: Store, tables: Tables, settings: Settings) ->
         .groupBy("project_id", dates.month_key())
         .agg(F.sum("hours").alias("hours"))
     )
-    return StreamJob(feed, sums, store, step, output_mode="update", stateful=True)
+    return StreamJob("alerts", feed, sums, store, step, output_mode="update", stateful=True)
 
 
 def stream_contract_alerts(

@@ -49,7 +49,7 @@ def test_stops_around_a_commit_change_nothing(
     for number, after in ((2, False), (1, True)):
         with stop_at_commit(number, after), pytest.raises(StreamingQueryException):
             query(spark, awkward_folder, location=tmp_path)
-    assert Store(spark, tmp_path).marks["batch"] == 1
+    assert list(Store(spark, tmp_path).marks.values()) == [1]
     result = query(spark, awkward_folder, location=tmp_path)
     assert assert_matches_sql(result, awkward_folder, statement_of(query)) > 0
 
