@@ -117,5 +117,8 @@ class StreamJob:
         if self.stateful:
             # Stateful operators must run exactly once per batch, even one that is already saved.
             batch = checkpoint(batch)
-        if number > self.store.marks.get(self.name, -1):
+        if number <= self.store.marks.get(self.name, -1):
+            return
+        # Stateful streams have adaptive execution turned off, but the step is a plain batch job.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.store.commit(*self.step(batch), **{self.name: number})
