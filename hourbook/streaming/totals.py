@@ -16,7 +16,7 @@ from hourbook.operators import filters, progress, rollups
 from hourbook.operators.joins import join_projects, join_staff
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.schemas import DOUBLE, INT, LONG, TEXT, TOTAL_HOURS, schema
-from hourbook.sources.scratch import materialize
+from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.store import Change, Store, Table
 from hourbook.sources.tables import Source, Tables
 from hourbook.sources.upsert import touched_parts, upsert
@@ -49,7 +49,8 @@ def _dated_entries(feed: Feed, tables: Tables, settings: Settings) -> DataFrame:
 
 def progress_job(feed: Feed, store: Store, tables: Tables, settings: Settings) -> StreamJob:
     """Keep the hours of every month, client id and analyst id current."""
-    projects = rollups.counted_projects(tables, settings)
+    # Spark splits a hot client only if the rule join and the registry join are separate stages.
+    projects = checkpoint(rollups.counted_projects(tables, settings).select("project_id", "client"))
     team = filters.filter_staff(tables.staff, tables.team_codes)
     clients = progress.resolve_client_ids(projects, tables.client_registry)
     analysts = progress.resolve_analyst_ids(team, tables.analyst_map)
