@@ -12,6 +12,7 @@ from hourbook import Tables
 from hourbook.operators.collation import IGNORE_CASE_AND_ACCENTS, compare_under
 from hourbook.operators.listing import list_state
 from hourbook.plans import monthly, upkeep, weekly
+from hourbook.reports.clients import month_pace
 from hourbook.settings import CLOSED, DEFAULTS
 from hourbook.sources.state import CLIENTS, PROGRESS, SNAPSHOTS, load_state
 from hourbook.sources.store import ConcurrentCommit, Store
@@ -211,3 +212,8 @@ def test_jobs_start_from_nothing(spark, tmp_path):
     assert monthly.monthly_refresh(spark, folder).isEmpty()
     only_the_month = [{"record": "snapshot", "month_key": "202605", "dated": date(2026, 5, 11)}]
     assert_rows(weekly.weekly_refresh(spark, folder), only_the_month)
+
+
+def test_there_is_no_pace_before_the_first_working_day_is_over(spark, firm):
+    first_monday = replace(DEFAULTS, run_date=date(2026, 3, 2))
+    assert_rows(month_pace(spark, firm(), first_monday), [("Alpha", 110 / 3, 0.0, None, None)])
