@@ -13,7 +13,7 @@ from hourbook.operators.ordering import first_rows, with_previous
 from hourbook.operators.rollups import dated_entries, logged_entries, tally
 from hourbook.plans.landing import HOURS_IN_A_DAY
 from hourbook.settings import DEFAULTS, Period, Settings
-from hourbook.sources.scratch import materialize
+from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.tables import Source, Tables
 
 
@@ -28,9 +28,10 @@ def double_submissions(
     work = ["staff_id", "project_id", "date_key", "hours"]
     logged = logged_entries(Tables.open(spark, source), settings)
     entries = logged.dropna(subset=[*work, "recorded_at"])
-    spread = entries.groupBy(*work).agg((F.min("entry_id") < F.max("entry_id")).alias("repeated"))
-    repeated = materialize(spread.where("repeated").select(*work))
-    suspects = each_entry_once(entries.join(repeated, work, "left_semi"), *work, "recorded_at")
+    groups = entries.groupBy(*work).agg((F.min("entry_id") < F.max("entry_id")).alias("repeated"))
+    repeated = materialize(groups.where("repeated").select(*work))
+    # Without the checkpoint, the join would share a stage with the `distinct` and not be split.
+    suspects = each_entry_once(checkpoint(entries.join(repeated, work, "left_semi")))
     arrival = ["recorded_at", "entry_id"]
     gap = (F.col("recorded_at") - F.col("previous.recorded_at")).cast("decimal(20,6)")
     return (

@@ -34,7 +34,7 @@ def active_client_attributes(
 def normalize_aggregates(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The same attributes, with missing values as the registry stores them."""
+    """Each client's hours and terms, with missing values as the registry stores them."""
     return rollups.normalize_aggregates(active_client_attributes(spark, source, settings))
 
 
