@@ -1,6 +1,13 @@
 """Timesheet roll-ups, client registry upkeep and reporting on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from hourbook.settings import Period, Settings
 from hourbook.sources.tables import Tables
 
 __all__ = ["Period", "Settings", "Tables"]
+
+# Tasks carry the functions that they call, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import join_lookup
-from hourbook.sources.scratch import checkpoint, materialize
+from hourbook.sources.scratch import Workspace
 
 # A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
 BATCHES_IN_MEMORY = 100
@@ -31,22 +31,23 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         node: The bigint column of `rows` that names each row's node.
         edges: Two bigint columns. Direction, repeats, loops and null ends don't matter.
     """
-    merges = []
-    remaining = checkpoint(_simplify(edges))
-    while not remaining.isEmpty():
-        reached = checkpoint(_reach_within_partitions(remaining, seed=len(merges)))
-        merge = reached.groupBy("node").agg(F.min_by("root", "rank").alias("merged"))
-        merges.append(merge)
-        links = reached.select("node", "root")
-        remaining = materialize(_simplify(_follow(_follow(links, "node", merge), "root", merge)))
-
     labelled = rows.withColumn("component", F.col(node))
-    if not merges:
-        return labelled
-    final = merges.pop()
-    while merges:
-        final = _follow(merges.pop(), "merged", final)
-    return _follow(labelled, "component", final)
+    with Workspace(rows.sparkSession) as work:
+        merges = []
+        remaining = _simplify(edges)
+        while not (reached := work.table(_reach(remaining, seed=len(merges)))).isEmpty():
+            merge = work.table(
+                reached.groupBy("node").agg(F.min_by("root", "rank").alias("merged"))
+            )
+            merges.append(merge)
+            links = reached.select("node", "root")
+            remaining = _simplify(_follow(_follow(links, "node", merge), "root", merge))
+        if not merges:
+            return labelled
+        final = merges.pop()
+        while merges:
+            final = _follow(merges.pop(), "merged", final)
+        return _follow(labelled, "component", work.result(final))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
-def _reach_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
+def _reach(edges: DataFrame, seed: int) -> DataFrame:
     """For each `node` of a partition, the `root` of lowest `rank` that its edges lead to."""
 
     def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -55,6 +55,17 @@ class Files:
                 raise FileExistsError(file) from error
             raise
 
+    def create_folder(self, folder: str) -> str:
+        """Make sure that a folder exists. Returns its full name, with the file system's scheme."""
+        system, path = self._open(folder)
+        system.mkdirs(path)
+        return system.makeQualified(path).toString()
+
+    def remove(self, folder: str) -> None:
+        """Delete a folder with all that it holds. Only for folders that this run has made."""
+        system, path = self._open(folder)
+        system.delete(path, True)
+
     def _open(self, location: str):
         path = self._hadoop.Path(location)
         return path.getFileSystem(self._conf), path

@@ -9,8 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourbook.session import configured
+from hourbook.sources.files import Files
+
 SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay on the executors until their plan is garbage-collected.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -46,10 +52,56 @@ def materialize(rows: DataFrame) -> DataFrame:
     Use this for what a loop feeds back into itself. A checkpoint keeps the size estimate of its
     plan, which each self-join raises to a power, until planning takes longer than the work.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    return _write(rows, new_folder(rows.sparkSession, "rows"))
+
+
+class Workspace:
+    """Materialized tables that a job needs only for a while, as a context manager.
+
+    It frees what it made itself, on request or when the block ends, and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, DataFrame] = {}
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.free(*self._tables.values())
+        for folder in self._folders:
+            Files(self._spark).remove(folder)
+
+    def folder(self) -> str:
+        """A new, empty folder that all executors can reach."""
+        self._folders.append(Files(self._spark).create_folder(new_folder(self._spark, "files")))
+        return self._folders[-1]
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Materialize the rows, and free the shuffle files that it took to compute them."""
+        folder = new_folder(self._spark, "rows")
+        with configured(self._spark, _FREE_SHUFFLE_FILES):
+            self._tables[folder] = _write(rows, folder)
+        return self._tables[folder]
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Like `table`, but the table outlives the block."""
+        with configured(self._spark, _FREE_SHUFFLE_FILES):
+            return materialize(rows)
+
+    def free(self, *tables: DataFrame) -> None:
+        """Delete tables that nothing will read again. Any other DataFrame is ignored."""
+        for folder, written in list(self._tables.items()):
+            if any(written is table for table in tables):
+                Files(self._spark).remove(folder)
+                del self._tables[folder]
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
