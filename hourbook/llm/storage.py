@@ -1,0 +1,17 @@
+"""Reaching shared storage from inside a task."""
+
+from __future__ import annotations
+
+import re
+from urllib.parse import quote
+
+from pyarrow import fs
+
+
+def locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location as Spark writes it, which is not percent-encoded."""
+    scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(//[^/]*)?)?(.*)", location).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), path
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"{scheme}:{authority or '//'}{quote(path)}")
