@@ -118,8 +118,9 @@ def concatenate(leaves: Sequence[np.ndarray], vocabulary: Vocabulary) -> np.ndar
 
 
 def _halve(text: str, most: int) -> list[str]:
-    middle = len(text) // 2
-    return [text] if len(text) <= most else _halve(text[:middle], most) + _halve(text[middle:], most)
+    if len(text) <= most:
+        return [text]
+    return _halve(text[: len(text) // 2], most) + _halve(text[len(text) // 2 :], most)
 
 
 def _mend_join(ids: np.ndarray, join: int, vocabulary: Vocabulary) -> np.ndarray:

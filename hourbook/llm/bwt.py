@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 
 from hourbook.llm.arrays import offsets_of
-from hourbook.llm.storage import locate
+from hourbook.sources.locations import locate
 
 BLOCK_SYMBOLS = 1 << 18
 
 # Bytes are moved up by one, which UTF-8 leaves room for, so that 0 can end each text.
 END = 0
 _ALPHABET = np.arange(256, dtype=np.uint8)
+_EMPTY_BLOCK = (np.empty(0, np.uint8), np.empty(0, np.int16))
 _UNLIMITED = np.iinfo(np.int16).max
 
 
@@ -61,7 +62,7 @@ def longest_repeats(data: np.ndarray, offsets: np.ndarray, folder: str) -> np.nd
 def build_transform(
     data: np.ndarray, offsets: np.ndarray, folder: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """In the order of all suffixes: the preceding symbols, and the prefixes shared with the last."""
+    """For all suffixes in order: the preceding symbol, and the prefix shared with the last."""
     system, path = locate(f"{folder}/{uuid.uuid4().hex}")
     lengths, texts = np.diff(offsets), np.arange(len(offsets) - 1)
     shifted = np.append(data + np.uint8(1), np.uint8(END))
@@ -77,8 +78,7 @@ def build_transform(
                 file.write(b"".join([np.int32(len(symbols)), common, symbols]))
                 scan.add(symbols, common, inserted, text)
         changes = scan.changes(len(texts))
-    blocks = [(np.empty(0, np.uint8), np.empty(0, np.int16)), *_read_blocks(system, f"{path}-{step}")]
-    return tuple(map(np.concatenate, zip(*blocks)))
+    return tuple(map(np.concatenate, zip(_EMPTY_BLOCK, *_read_blocks(system, f"{path}-{step}"))))
 
 
 def _read_blocks(system, path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,14 +86,14 @@ def _read_blocks(system, path: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     with system.open_input_stream(path, None) as file:
         while header := file.read(4):
             count = int(np.frombuffer(header, np.int32)[0])
-            body = file.read(3 * count)
-            yield np.frombuffer(body, np.uint8, count, 2 * count), np.frombuffer(body, np.int16, count)
+            body = np.frombuffer(file.read(3 * count), np.uint8)
+            yield body[2 * count :], body[: 2 * count].view(np.int16)
     system.delete_file(path)
 
 
 def _merge(before: Iterator, changes: _Changes, column: np.ndarray, size: int) -> Iterator[tuple]:
     """Blocks of the next transform, each with the places and texts of its inserted symbols."""
-    old_symbols, old_common = np.empty(0, np.uint8), np.empty(0, np.int16)
+    old_symbols, old_common = _EMPTY_BLOCK
     for start in range(0, size, BLOCK_SYMBOLS):
         count = min(BLOCK_SYMBOLS, size - start)
         here = slice(*changes.place.searchsorted([start, start + count]))

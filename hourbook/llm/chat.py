@@ -102,8 +102,8 @@ def read_conversations(sequences: DataFrame, tokenizer_file: str | None = None)
 
     return sequences.select(*kept, "ids", "loss_mask").mapInArrow(
         read,
-        "conv_id long, part long, is_whole boolean, turns array<struct<role: string, text: string>>,"
-        "loss_text string, formatted string",
+        "conv_id long, part long, is_whole boolean,"
+        "turns array<struct<role: string, text: string>>, loss_text string, formatted string",
     )
 
 
@@ -132,7 +132,8 @@ def _gather_parts(turns: DataFrame, most: int) -> DataFrame:
 
     parts = rows.withColumns({"part": F.lit(0).cast("bigint"), "is_whole": F.lit(True)})
     if not too_long.isEmpty():
-        cut = running_total_within(rows.join(too_long, "key", "semi"), ["key"], order, "bytes", "end")
+        cut = rows.join(too_long, "key", "semi")
+        cut = running_total_within(cut, ["key"], order, "bytes", "end")
         part = F.expr(f"(end - bytes) DIV {most:d}").alias("part")
         cut = cut.select(*rows.columns, part, F.lit(False).alias("is_whole"))
         parts = parts.join(too_long, "key", "anti").unionByName(cut)
@@ -142,7 +143,7 @@ def _gather_parts(turns: DataFrame, most: int) -> DataFrame:
 
 
 def _assemble(parts: pa.RecordBatch, vocabulary: Vocabulary, learn_to_stop: bool) -> pa.RecordBatch:
-    """Lay out six segments per turn, some of them empty: begin, open, role, divider, text, close."""
+    """Lay out six segments per turn, some empty: begin, open, role, divider, text, close."""
     turns = pc.list_flatten(parts["turns"])
     first_turn = offsets_of(pc.list_value_length(parts["turns"]).to_numpy())
     roles = turns.field("role").to_pylist()

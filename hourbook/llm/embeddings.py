@@ -120,7 +120,9 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
 
 
-def _run_passes(usable: DataFrame, passes: Sequence[int], threshold: float, window: int) -> DataFrame:
+def _run_passes(
+    usable: DataFrame, passes: Sequence[int], threshold: float, window: int
+) -> DataFrame:
     """Each verified pair `a` < `b` as `listed`, or else an edge from `a` into its crowd."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,9 @@ def _run_passes(usable: DataFrame, passes: Sequence[int], threshold: float, wind
     signed = usable.mapInArrow(sign, "`order` bigint, signature bigint, node bigint")
     placed = number_rows(signed, signed_columns).drop("signature")
     span = _WINDOWS_PER_SPAN * window
-    own, previous = (F.expr(f"greatest(place - {back:d}, 0) DIV {span:d}") for back in (1, window + 1))
+    own, previous = (
+        F.expr(f"greatest(place - {back:d}, 0) DIV {span:d}") for back in (1, window + 1)
+    )
     spans = placed.join(usable, "node").withColumn("span", F.explode(F.sequence(previous, own)))
     return spans.groupBy("span").applyInArrow(compare, "a bigint, b bigint, listed boolean")
 
@@ -160,8 +164,8 @@ def _compare_neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Tab
         degree += np.bincount(pairs[-1].ravel(), minlength=len(node))
         root = lowest_connected(len(node), *root[pairs[-1]])[root]
     crowded = degree > min(CROWD, window // 2)
-    listed = np.sort(node[np.hstack([ends[:, ~crowded[ends].all(axis=0)] for ends in pairs])], axis=0)
-    a, b = np.hstack([listed, [node[crowded], node[root[crowded]]]])
+    listed = np.hstack([ends[:, ~crowded[ends].all(axis=0)] for ends in pairs])
+    a, b = np.hstack([np.sort(node[listed], axis=0), [node[crowded], node[root[crowded]]]])
     return pa.table({"a": a, "b": b, "listed": np.arange(len(a)) < listed.shape[1]})
 
 

@@ -41,7 +41,7 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
 def forward(
     weights: Weights, vectors: np.ndarray, present: np.ndarray, traced: bool = False
 ) -> tuple[np.ndarray, Trace]:
-    """The logit of each window, from `vectors` as (step, window, feature) and which are `present`."""
+    """Each window's logit, from `vectors` as (step, window, feature) and which are `present`."""
     steps, windows, features = vectors.shape
     hidden = weights["state"].shape[2]
     inputs = np.ones((steps, 2, features + 1, windows), vectors.dtype)

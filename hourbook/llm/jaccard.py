@@ -163,7 +163,7 @@ def _profile(segment: Segment, frequencies: np.ndarray, least: Fraction, words:
     salt = mix(size.view(np.uint64) * GOLDEN)
     group = run_sums(shared * (place < n_prefix[owner]), n_shared) + salt
 
-    # Near copies differ in their rare shingles, so the least of the common half brings them together.
+    # Near copies differ in their rare shingles, but mostly agree on the least of the others.
     anchor = np.full(len(size), np.iinfo(np.uint64).max, np.uint64)
     common = place >= n_shared[owner] // 2
     np.minimum.at(anchor, owner[common], shared[common])

@@ -137,7 +137,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's words within 13-word windows of benchmark items, and which items those are."""
+    """Each document's words within 13-word windows of benchmark items, and those items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     as_text = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark).select(
@@ -151,7 +151,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    """Each document's token count, and digests of its ids and of the text decoded from them."""
     return encode_and_decode(read_table(spark, folder, "documents")).drop("ids")
 
 
@@ -171,4 +171,4 @@ def archived_pages(spark: SparkSession, folder: str, location: str | None = None
     location = location or new_folder(spark, "crawl")
     warc.write_archives(read_table(spark, folder, "pages"), f"{location}/archives")
     pages = warc.index_archives(spark, f"{location}/archives", f"{location}/quarantine")
-    return pages.drop("path", "offset")
+    return pages.drop("url", "path", "offset")

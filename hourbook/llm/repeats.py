@@ -107,8 +107,8 @@ def _anchor(texts: DataFrame, window: int, width: int) -> DataFrame:
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
             parts = bounded([batch], "text", _HASHED_AT_ONCE)
-            fragments = pa.concat_arrays([_fragments(part["text"], window, width) for part in parts])
-            yield batch.drop_columns(["text"]).append_column("fragments", fragments)
+            found = pa.concat_arrays([_fragments(part["text"], window, width) for part in parts])
+            yield batch.drop_columns(["text"]).append_column("fragments", found)
 
     described = {"digest": F.unhex(F.sha2("text", 256)), "size": F.octet_length("text")}
     schema = (
@@ -137,7 +137,9 @@ def _fragments(texts: pa.Array, window: int, width: int) -> pa.ListArray:
     starts, windows = starts[real], windows[real]
     anchors = least[starts].astype(np.uint32)
     times = _count_successive(data, starts, hashes[anchors], window, width)
-    starts, windows, anchors, times = (part[times > 0] for part in (starts, windows, anchors, times))
+    starts, windows, anchors, times = (
+        part[times > 0] for part in (starts, windows, anchors, times)
+    )
     counts = np.diff(starts.searchsorted(offsets))
     numbers = (starts - np.repeat(offsets[:-1], counts), windows, anchors - starts, times)
     columns = [hashes[anchors].view(np.int64), *(values.astype(np.int32) for values in numbers)]
@@ -174,7 +176,9 @@ def _hash_substrings(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _repeats_in_fragments(work: Workspace, distinct: DataFrame, window: int, width: int) -> DataFrame:
+def _repeats_in_fragments(
+    work: Workspace, distinct: DataFrame, window: int, width: int
+) -> DataFrame:
     """Ranges that cover the repeats of each distinct `fragment` of at most `width` windows."""
     sizes = distinct.groupBy("core").agg(F.count("*").alias("size")).where("size > 1")
     sizes = work.table(sizes.withColumn("crowded", (F.col("size") > CROWD) & F.lit(width > 1)))
@@ -249,7 +253,9 @@ def _sort_suffixes(work: Workspace, fragments: DataFrame, window: int, width: in
         yield from map(compare, rest)
 
     grouped = spread(fragments.drop("twice"), "core").sortWithinPartitions("core")
-    return work.table(grouped.mapInArrow(compare_collections, "fragment binary, start int, end int"))
+    return work.table(
+        grouped.mapInArrow(compare_collections, "fragment binary, start int, end int")
+    )
 
 
 def _place(ranges: DataFrame, occurrences: DataFrame, owner: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import string
+from collections.abc import Iterable
 from functools import reduce
 from itertools import count
 
@@ -129,11 +130,16 @@ def _exchange_given_names(key: str) -> Column:
         ring.sort(key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         originals += ring
         successors += [*ring[1:], ring[0]]
-    return F.map_from_arrays(*(F.split(F.lit(" ".join(ring)), " ") for ring in (originals, successors)))
+    return F.map_from_arrays(_array_of(originals), _array_of(successors))
 
 
 def _is_given_name(column: str) -> Column:
-    return F.array_contains(F.split(F.lit(" ".join(GIVEN_NAMES.values()).lower()), " "), F.col(column))
+    return F.array_contains(_array_of(GIVEN_NAMES.values()), F.initcap(column))
+
+
+def _array_of(words: Iterable[str]) -> Column:
+    """One literal for all the words, where a list would put one each into the plan."""
+    return F.split(F.lit(" ".join(words)), " ")
 
 
 def _invent(draw: int) -> Column:
@@ -165,8 +171,8 @@ def _scramble(text: Column, is_hex: Column) -> Column:
         new = F.when(character.rlike(r"\p{N}"), one_of(string.digits))
         new = new.when(~character.rlike(r"\p{L}"), character).when(is_hex, one_of("abcdef"))
         for first, last in _UNCASED_SCRIPTS:
-            code = F.lpad(F.hex(_random(place, last - first + 1) + first), 4, "0")
-            new = new.when(character.between(chr(first), chr(last)), F.decode(F.unhex(code), "UTF-16BE"))
+            code = F.unhex(F.lpad(F.hex(_random(place, last - first + 1) + first), 4, "0"))
+            new = new.when(character.between(chr(first), chr(last)), F.decode(code, "UTF-16BE"))
         for script, (vowels, consonants) in LETTERS.items():
             new = new.when(F.contains(F.lit(vowels), small), one_of(vowels))
             new = new.when(character.rlike(rf"\p{{Is{script}}}"), one_of(consonants))

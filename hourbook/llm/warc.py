@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import bounded
 from hourbook.llm.salvage import Gap, Record, salvage
-from hourbook.llm.storage import locate
 from hourbook.operators.joins import join_lookup, spread
 from hourbook.sources.files import Files
+from hourbook.sources.locations import locate
 from hourbook.sources.scratch import Workspace
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
