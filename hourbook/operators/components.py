@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from hourbook.operators.joins import join_lookup
 from hourbook.sources.scratch import Workspace
 
+# The more edges a task sees together, the fewer passes it takes.
+EDGES_PER_TASK = 1_000_000
+
 # A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
 BATCHES_IN_MEMORY = 100
 
@@ -34,14 +38,13 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     labelled = rows.withColumn("component", F.col(node))
     with Workspace(rows.sparkSession) as work:
         merges = []
-        remaining = _simplify(edges)
-        while not (reached := work.table(_reach(remaining, seed=len(merges)))).isEmpty():
-            merge = work.table(
-                reached.groupBy("node").agg(F.min_by("root", "rank").alias("merged"))
-            )
-            merges.append(merge)
-            links = reached.select("node", "root")
-            remaining = _simplify(_follow(_follow(links, "node", merge), "root", merge))
+        while size := (remaining := work.table(_simplify(edges))).count():
+            packed = remaining.coalesce(ceil(size / EDGES_PER_TASK))
+            reached = work.table(_reach(packed, seed=len(merges)))
+            merge = reached.groupBy("node").agg(F.min_by("root", "rank").alias("merged"))
+            merges.append(merge := work.table(merge))
+            edges = _follow(_follow(reached.select("node", "root"), "node", merge), "root", merge)
+            work.free(remaining)
         if not merges:
             return labelled
         final = merges.pop()
