@@ -8,13 +8,22 @@ the exploded n-grams of every document, and the log scores are summed per docume
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.llm.arrays import offsets_of, owners, ranges, run_sums
-from hourbook.llm.counting import Segment, cut_segments, join_corpus_counts, numbered, total_words
+from hourbook.llm.arrays import owners, ranges, run_sums
+from hourbook.llm.counting import (
+    Segment,
+    apply_counts,
+    corpus_counts,
+    cut_segments,
+    numbered,
+    total_words,
+)
 from hourbook.llm.words import NOT_ALPHANUMERIC, hash_ngrams, ngram_starts
 from hourbook.sources.scratch import Workspace
 
@@ -36,51 +45,39 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
     schema = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
     with Workspace(docs.sparkSession) as work:
         segments = work.table(numbered(cut_segments(docs, NOT_ALPHANUMERIC)))
-        total = total_words(segments)
-        scores = join_corpus_counts(
-            segments,
-            lambda segment: np.concatenate(_ngrams(segment, order)),
-            lambda segment, counts: _score(segment, counts, total, order, backoff),
-            schema,
-            n_grams=order * total,
-        )
+        # One size at a time, so that the shuffle files of only one are on disk at once.
+        sizes = (partial(_ngrams, size=size) for size in range(1, order + 1))
+        counts = [work.table(corpus_counts(segments, explode)) for explode in sizes]
+        score = partial(_score, total=total_words(segments), backoff=backoff)
+        scores = apply_counts(segments, counts, score, schema)
         per_word = F.try_divide("log10_score", "n_words")
         return work.result(scores.withColumn("perplexity", F.pow(F.lit(10.0), -per_word)))
 
 
-def _ngrams(segment: Segment, order: int) -> list[np.ndarray]:
-    """The hashes of all n-grams within documents, for each size from 1 to the order."""
-    return [
-        hash_ngrams(segment.words, size)[ngram_starts(segment.counts, size)]
-        for size in range(1, order + 1)
-    ]
+def _ngrams(segment: Segment, size: int) -> np.ndarray:
+    """The hashes of all n-grams of that size within documents."""
+    return hash_ngrams(segment.words, size)[ngram_starts(segment.counts, size)]
 
 
-def _counts_elsewhere(segment: Segment, corpus_counts: np.ndarray, order: int) -> np.ndarray:
-    """By size and word, how often the n-gram that ends at the word occurs in other documents."""
-    grams = _ngrams(segment, order)
-    entry = np.unique(np.concatenate(grams), return_inverse=True)[1]
-    by_size = np.split(entry, offsets_of([len(part) for part in grams])[1:-1])
-    document = owners(segment.counts)
-    elsewhere = np.zeros((order, len(segment.words)), np.int64)
-    for size, entries in enumerate(by_size, 1):
-        ends = ngram_starts(segment.counts, size) + size - 1
-        in_document = pa.array(document[ends] * len(corpus_counts) + entries)
-        repeat = in_document.dictionary_encode().indices.to_numpy()
-        elsewhere[size - 1, ends] = corpus_counts[entries] - np.bincount(repeat)[repeat]
+def _counts_elsewhere(segment: Segment, counts: np.ndarray, size: int) -> np.ndarray:
+    """For each word, how often the n-gram that ends there occurs in other documents."""
+    entry = np.unique(_ngrams(segment, size), return_inverse=True)[1]
+    ends = ngram_starts(segment.counts, size) + size - 1
+    in_document = pa.array(owners(segment.counts)[ends] * len(counts) + entry)
+    repeat = in_document.dictionary_encode().indices.to_numpy()
+    elsewhere = np.zeros(len(segment.words), np.int64)
+    elsewhere[ends] = counts[entry] - np.bincount(repeat)[repeat]
     return elsewhere
 
 
-def _score(
-    segment: Segment, corpus_counts: np.ndarray, total: int, order: int, backoff: float
-) -> pa.Table:
-    lengths = segment.counts
-    elsewhere = _counts_elsewhere(segment, corpus_counts, order)
+def _score(segment: Segment, counts: list[np.ndarray], total: int, backoff: float) -> pa.Table:
+    lengths, order = segment.counts, len(counts)
+    elsewhere = [_counts_elsewhere(segment, own, size) for size, own in enumerate(counts, 1)]
     share = (elsewhere[0] + 1) / np.repeat(total - lengths + 1, lengths)
     history = np.zeros(len(share), np.int64)
     for length in range(1, order):
         seen = np.flatnonzero(elsewhere[length])
-        share[seen] = elsewhere[length, seen] / elsewhere[length - 1, seen - 1]
+        share[seen] = elsewhere[length][seen] / elsewhere[length - 1][seen - 1]
         history[seen] = length
     steps_back = np.minimum(ranges(0, lengths), order - 1) - history
     return pa.table(

@@ -13,7 +13,8 @@ However frequent an n-gram is, a segment sends it once, so no partition of the t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -62,23 +63,14 @@ def total_words(segments: DataFrame) -> int:
     return segments.agg(F.sum("n_words")).first()[0] or 0
 
 
-def join_corpus_counts(
-    segments: DataFrame,
-    explode: Callable[[Segment], np.ndarray],
-    finish: Callable[[Segment, np.ndarray], pa.Table],
-    schema: str,
-    n_grams: int,
-) -> DataFrame:
-    """Count n-grams over all segments, and apply `finish` to each segment with its counts.
+def corpus_counts(segments: DataFrame, explode: Callable[[Segment], np.ndarray]) -> DataFrame:
+    """Count n-grams over all segments, and address the counts to the segments that have them.
 
     Args:
         segments: A materialized table of numbered segments.
-        explode: The hashes that a segment adds to the counts, once per time that they count.
-        finish: Gets the corpus count of each of the segment's distinct hashes, in ascending order
-            of hash, and returns rows of `schema`.
-        n_grams: About how many hashes all segments have together.
+        explode: The hashes that a segment adds to the counts, at most one for each of its words.
     """
-    span = np.uint64((1 << 64) // (n_grams // GRAMS_PER_PARTITION + 2))
+    span = np.uint64((1 << 64) // (total_words(segments) // GRAMS_PER_PARTITION + 2))
 
     def count_within_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,14 +96,32 @@ def join_corpus_counts(
         packed = pa.array([pack(_narrow(part)) for part in joined], pa.binary())
         return parts.select(["segment", "partition"]).append_column("packed", packed)
 
-    def hand_over(segment: pa.Table, parts: pa.Table) -> pa.Table:
-        totals = [unpack(part)[0] for part in parts.sort_by("partition")["packed"].to_pylist()]
-        return finish(_open(segment, 0), np.concatenate([[], *totals]).astype(np.int64))
-
     part = "segment bigint, partition bigint, packed binary"
     partial = segments.mapInArrow(count_within_segments, part)
-    joined = partial.groupBy("partition").applyInArrow(sum_and_join, part)
-    both = segments.groupBy("segment").cogroup(joined.groupBy("segment"))
+    return partial.groupBy("partition").applyInArrow(sum_and_join, part)
+
+
+def apply_counts(
+    segments: DataFrame,
+    tables: Sequence[DataFrame],
+    finish: Callable[[Segment, list[np.ndarray]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """The rows of `schema` that `finish` makes of each segment and its counts.
+
+    It gets one array for each result of `corpus_counts` in `tables`: the count of each of the
+    segment's distinct hashes, in ascending order of hash.
+    """
+    n_tables = len(tables)
+
+    def hand_over(segment: pa.Table, parts: pa.Table) -> pa.Table:
+        counts = [[np.empty(0, np.uint8)] for _ in range(n_tables)]
+        for part in parts.sort_by("partition").to_pylist():
+            counts[part["table"]] += unpack(part["packed"])
+        return finish(_open(segment, 0), [np.concatenate(own).astype(np.int64) for own in counts])
+
+    tagged = (table.withColumn("table", F.lit(number)) for number, table in enumerate(tables))
+    both = segments.groupBy("segment").cogroup(reduce(DataFrame.union, tagged).groupBy("segment"))
     return both.applyInArrow(hand_over, schema)
 
 

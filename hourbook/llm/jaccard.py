@@ -31,7 +31,7 @@ from hourbook.llm.arrays import (
     ranges,
     run_sums,
 )
-from hourbook.llm.counting import Segment, cut_segments, join_corpus_counts, numbered, total_words
+from hourbook.llm.counting import Segment, apply_counts, corpus_counts, cut_segments, numbered
 from hourbook.llm.rows import KEY, keyed_rows
 from hourbook.llm.words import WHITE_SPACE, hash_ngrams, ngram_starts
 from hourbook.operators.components import label_components
@@ -115,15 +115,15 @@ def _profile_documents(
 ) -> DataFrame:
     """A row of `_PROFILE` for each document, numbered by `node`."""
     segments = work.table(numbered(cut_segments(docs, WHITE_SPACE)))
-    profiles = join_corpus_counts(
+    frequencies = corpus_counts(segments, lambda segment: _shingle_sets(segment, shingle_words)[0])
+    profiles = apply_counts(
         segments,
-        lambda segment: _shingle_sets(segment, shingle_words)[0],
-        lambda segment, frequencies: _profile(segment, frequencies, least, shingle_words),
+        [frequencies := work.table(frequencies)],
+        lambda segment, counts: _profile(segment, counts[0], least, shingle_words),
         _PROFILE,
-        n_grams=total_words(segments),
     )
     profiles = work.table(profiles.withColumn("node", F.monotonically_increasing_id()))
-    work.free(segments)
+    work.free(segments, frequencies)
     return profiles
 
 
