@@ -1,54 +1,74 @@
-"""Suggesting the kind of a project from its name and billing terms."""
+"""Suggesting the kind of a project from its name and billing terms, by naive Bayes.
+
+The model is two tables of counts, so it holds any number of words and kinds.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.text import fold, non_empty, or_empty
-from hourbook.learning.models import load_model, save_model
+from hourbook.operators.joins import join_lookup
+from hourbook.sources.schemas import LONG, TEXT, schema
 from hourbook.sources.scratch import checkpoint
-from hourbook.sources.store import Store
+from hourbook.sources.store import Store, Table
 from hourbook.sources.tables import Source, Tables
 
-KIND_MODEL = "project_kind"
+KIND_SIZES = Table("kind_sizes", schema(known_kind=TEXT, projects=LONG, all_uses=LONG))
+KIND_WORDS = Table("kind_words", schema(known_kind=TEXT, word=TEXT, uses=LONG))
 
-# The model holds one weight per kind and hashed word, so both numbers are bounded. Should the
-# column hold free text, only its commonest values are ever suggested.
-HASHED_WORDS = 1 << 14
-MAX_KINDS = 1_000
+SMOOTHING = 0.1
 
 # Every project whose id is a multiple of this is held out, to measure accuracy on.
 TEST_EVERY = 5
 
 
 def train_kinds(labelled: DataFrame, store: Store) -> None:
-    """Fit naive Bayes to projects that have a `known_kind`, and save it with its list of kinds."""
-    commonest_first = labelled.groupBy("known_kind").count().orderBy(F.desc("count"), "known_kind")
-    kinds = [row.known_kind for row in commonest_first.take(MAX_KINDS)]
-    if not kinds:
-        store.commit(**{KIND_MODEL: {"kinds": []}})
-        return
-    label = F.array_position(F.lit(kinds), F.col("known_kind")) - 1
-    examples = _with_features(labelled.withColumn("label", label).where(label >= 0))
-    model = NaiveBayes(smoothing=0.1).fit(examples)
-    save_model(store, KIND_MODEL, model, kinds=kinds)
+    """Count the projects of each `known_kind` and the words that they use, and save the counts."""
+    worded = labelled.select("known_kind", _all_words())
+    sizes = worded.groupBy("known_kind").agg(
+        F.count("*").alias("projects"), F.sum(F.size("words")).alias("all_uses")
+    )
+    uses = worded.select("known_kind", F.explode("words").alias("word"))
+    uses = uses.groupBy("known_kind", "word").agg(F.count("*").alias("uses"))
+    store.commit(KIND_SIZES.replace(sizes), KIND_WORDS.replace(uses))
 
 
 def predict_kinds(projects: DataFrame, store: Store) -> DataFrame:
-    """Add the saved model's `predicted_kind` and its `confidence`; no kind if it never saw one."""
-    kinds = store.marks[KIND_MODEL]["kinds"]
-    if not kinds:
-        unknown = {"predicted_kind": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        return projects.withColumns(unknown)
-    scored = load_model(store, KIND_MODEL, NaiveBayesModel).transform(_with_features(projects))
-    return scored.select(
+    """Add the saved model's `predicted_kind` and its `confidence`; no kind if it never saw one.
+
+    The choice is among the kinds that were seen with any of the project's words. If there are
+    none, it is the commonest kind, with its share as the confidence.
+    """
+    sizes, uses = store.read(KIND_SIZES), store.read(KIND_WORDS)
+    vocabulary = uses.agg(F.count_distinct("word")).scalar()
+    unseen = F.log(SMOOTHING / (F.col("all_uses") + SMOOTHING * vocabulary))
+    worded = projects.select("*", _all_words())
+    inputs = worded.select("words").distinct().withColumn("word", F.explode("words"))
+    known = inputs.join(uses, "word", "left_semi").groupBy("words").count()
+    evidence = (
+        inputs.join(uses, "word")
+        .groupBy("words", "known_kind")
+        .agg(F.sum(F.log1p(F.col("uses") / SMOOTHING).cast("decimal(20,9)")).alias("evidence"))
+    )
+    score = F.log("projects") + F.col("count") * unseen + F.col("evidence")
+    scores = join_lookup(evidence, known, "words").join(sizes, "known_kind")
+    scores = checkpoint(scores.select("words", score.alias("score"), "known_kind"))
+
+    best = scores.groupBy("words").agg(F.max(F.struct("score", "known_kind")).alias("best"))
+    chosen = (
+        join_lookup(scores, best, "words")
+        .groupBy("words", F.col("best.known_kind").alias("chosen"))
+        .agg((1 / F.sum(F.exp(F.col("score") - F.col("best.score")))).alias("chance"))
+    )
+    commonest, share = sizes.agg(
+        F.max(F.struct("projects", "known_kind")).known_kind, F.max("projects") / F.sum("projects")
+    ).first()
+    return join_lookup(worded, chosen, "words", "left").select(
         *projects.columns,
-        F.lit(kinds)[F.col("prediction").cast("int")].alias("predicted_kind"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.coalesce("chosen", F.lit(commonest)).alias("predicted_kind"),
+        F.coalesce("chance", F.lit(share or 0.0)).alias("confidence"),
     )
 
 
@@ -77,9 +97,5 @@ def _words(column: str) -> Column:
     return F.transform(words, lambda word: F.concat(F.lit(f"{column}:"), word))
 
 
-def _with_features(projects: DataFrame) -> DataFrame:
-    worded = projects.withColumn("words", F.concat(_words("project_name"), _words("modality")))
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=HASHED_WORDS, binary=True
-    )
-    return hashing.transform(worded)
+def _all_words() -> Column:
+    return F.sort_array(F.array_union(_words("project_name"), _words("modality"))).alias("words")

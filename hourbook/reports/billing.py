@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from hourbook.settings import DEFAULTS, RUNNING, Period, Settings
 from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.tables import Source, Tables
 
-FORECAST_HORIZON_DAYS = 3_653
-
 
 def contract_utilization(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -74,7 +74,7 @@ def package_runout_forecast(
 
     The pace is that of the trailing months and the current one so far, or of the days since the
     package's first entry if those are fewer. Without recent use there is no `days_left`, and
-    `runs_out_on` is also null if it lies more than ten years ahead.
+    `runs_out_on` is also null if it lies beyond the year 9999, where dates end.
     """
     tables = Tables.open(spark, source)
     packages = filter_sold(filter_status(tables.projects, [RUNNING]), terms.is_package())
@@ -92,7 +92,7 @@ def package_runout_forecast(
     left, burned = F.col("contract_hours") - or_zero("used"), or_zero("used_recently")
     days = F.datediff(F.lit(settings.run_date), F.greatest(dates.to_date(), F.lit(recent.first)))
     days_left = F.when(burned > 0, F.floor(ratio(left * days * 100, burned * 100)))
-    foreseeable = F.when(days_left <= FORECAST_HORIZON_DAYS, days_left).cast("int")
+    datable = F.when(days_left <= (date.max - settings.run_date).days, days_left).cast("int")
     return (
         packages.join(usage, "project_id", "left")
         .where(left > 0)
@@ -102,7 +102,7 @@ def package_runout_forecast(
             double("remaining_hours", left),
             ratio(burned, days).alias("daily_hours"),
             days_left.alias("days_left"),
-            F.date_add(F.lit(settings.run_date), foreseeable).alias("runs_out_on"),
+            F.date_add(F.lit(settings.run_date), datable).alias("runs_out_on"),
         )
     )
 

@@ -1,33 +1,30 @@
 """Relieving overloaded analysts by handing whole clients to teammates who have room.
 
 Analysts belong to several teams, but their room must be given away only once. The work therefore
-goes in passes. In each, every analyst attends one meeting, and every meeting is settled on its
-own. A meeting is a team or a random part of a large one, so no task ever gets a large team whole.
+goes in passes, in each of which an analyst takes part in one team. The overloaded offer just enough
+clients. A team's offers are laid end to end, and so is its members' room, both by running totals.
+An offer that lies wholly within one member's room moves there, and the others wait for their turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, groupby
+from functools import reduce
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.hours import to_hundredths, total
-from hourbook.operators.joins import join_lookup, spread
-from hourbook.operators.ordering import first_rows
+from hourbook.functions.hours import or_zero, to_hundredths, total
+from hourbook.operators.joins import join_lookup
+from hourbook.operators.listing import stack
+from hourbook.operators.ordering import running_total_within
 from hourbook.reports.people import analyst_client_hours
 from hourbook.reports.staffing import CAPACITY
 from hourbook.settings import DEFAULTS, Settings
-from hourbook.sources.scratch import checkpoint, materialize
+from hourbook.sources.scratch import Workspace, checkpoint
 from hourbook.sources.tables import Source, Tables
 
-MOMENTS = ("before", "after")
-MEETING_SIZE = 100
-
-# The most clients that an analyst brings to a meeting. The others get their turn in a later pass.
-OFFERS_PER_PASS = 1_000
+MOVE = "doc_id bigint, client string, from_analyst string, to_analyst string, work bigint"
 
 
 def reassign_clients(
@@ -42,116 +39,98 @@ def reassign_clients(
     tables = Tables.open(spark, source)
     members = tables.team_codes.join(tables.analyst_map, "staff_code")
     accounts = analyst_client_hours(tables, settings).withColumn("work", to_hundredths())
-    per_hour = 100 * settings.months
-    plan = plan_handovers(accounts, members, limit=round(capacity * per_hour))
+    accounts, per_hour = checkpoint(accounts), 100 * settings.months
+    moves = plan_handovers(accounts, members, limit=round(capacity * per_hour))
 
-    owners = plan.selectExpr("work", "from_analyst AS before", "analyst_id AS after")
-    owned = owners.unpivot("work", MOMENTS, "moment", "owner").groupBy("owner")
-    sums = (total("work", where=F.col("moment") == moment) / per_hour for moment in MOMENTS)
-    loads = checkpoint(owned.agg(*sums))
-    return (
-        plan.dropna(subset="doc_id")
-        .join(loads.toDF("from_analyst", "from_load_before", "from_load_after"), "from_analyst")
-        .join(loads.toDF("analyst_id", "to_load_before", "to_load_after"), "analyst_id")
-        .select(
-            "doc_id",
-            "client",
-            "from_analyst",
-            F.col("analyst_id").alias("to_analyst"),
-            (F.col("work") / per_hour).alias("hours"),
-            *(f"{side}_load_{moment}" for side in ("from", "to") for moment in MOMENTS),
-        )
-    )
+    changes = stack("part", {"own": accounts.select("analyst_id", "work"), "moved": _gains(moves)})
+    before, after = total("work", where=F.col("part") == "own"), total("work")
+    loads = checkpoint(changes.groupBy("analyst_id").agg(before / per_hour, after / per_hour))
+    names = {side: [f"{side}_load_before", f"{side}_load_after"] for side in ("from", "to")}
+    for side in names:
+        moves = moves.join(loads.toDF(f"{side}_analyst", *names[side]), f"{side}_analyst")
+    hours = (F.col("work") / per_hour).alias("hours")
+    who = ("doc_id", "client", "from_analyst", "to_analyst")
+    return moves.select(*who, hours, *names["from"], *names["to"])
 
 
 def plan_handovers(accounts: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-    """Move accounts until no team has a move left that helps.
+    """The moves, as rows of `MOVE` with their `pass`, after which no team has one left that helps.
 
     Every pass makes at least one move and no account moves twice, so this always ends.
 
     Args:
-        accounts: The whole-numbered `work` of each `analyst_id` for each `client`.
+        accounts: The positive, whole-numbered `work` of each `analyst_id` for each `client`.
         members: The `doc_id` of every team of each `analyst_id`.
         limit: The most work that one analyst should have.
-
-    Returns:
-        Every account with its new `analyst_id`, its old one as `from_analyst`, and the `doc_id`
-        of the team in which it moved, which is null if it stayed.
     """
-    members = checkpoint(members.select("doc_id", "analyst_id").distinct())
-    unmoved = {"from_analyst": F.col("analyst_id"), "doc_id": F.lit(None).cast("bigint")}
-    plan = checkpoint(accounts.select("analyst_id", "client", "work").withColumns(unmoved))
-    moved = {
-        "analyst_id": F.coalesce("taker", "analyst_id"),
-        "doc_id": F.coalesce("team", "doc_id"),
-    }
-    passes = 0
-    while not (attendees := checkpoint(_call_meetings(plan, members, limit, passes))).isEmpty():
-        decided = plan.join(_settle_meetings(plan, attendees), ["analyst_id", "client"], "left")
-        plan = materialize(decided.withColumns(moved).select(*plan.columns))
-        passes += 1
-    return plan
-
-
-def _call_meetings(plan: DataFrame, members: DataFrame, limit: int, seed: int) -> DataFrame:
-    """Each analyst's `room` and `meeting`, in one `team` of those that can still make a move."""
-    room, analyst = F.col("room"), F.col("analyst_id")
-    loads = plan.groupBy(analyst).agg(
-        (limit - F.sum("work")).alias("room"), F.min("work").alias("smallest")
-    )
-    known = join_lookup(members, loads, "analyst_id", "left").fillna({"room": limit})
-    teams = known.groupBy("doc_id").agg(
-        F.max(F.struct(room, analyst)).alias("taker"),
-        F.min(F.when(room < 0, F.struct("smallest", analyst))).alias("giver"),
-        F.ceil(F.count("*") / MEETING_SIZE).alias("meetings"),
+    spark, key = accounts.sparkSession, ["analyst_id", "client"]
+    passes = [spark.createDataFrame([], f"{MOVE}, pass int").limit(0)]
+    with Workspace(spark) as work:
+        loads = accounts.groupBy("analyst_id").agg(F.sum("work").alias("work"))
+        members = members.select("doc_id", "analyst_id", F.lit(limit).alias("room")).distinct()
+        members = work.table(_take_up_room(members, loads))
+        movable = work.table(accounts.join(members.where("room < 0"), "analyst_id", "left_semi"))
+        for number in count(1):
+            moves = reduce(DataFrame.union, passes)
+            unmoved = movable.join(moves.select("from_analyst", "client").toDF(*key), key, "anti")
+            present = work.table(_choose_teams(members, unmoved, number))
+            if present.isEmpty():
+                return work.result(moves)
+            moved = _place(_offers(unmoved, present), present.where("room > 0"), limit)
+            passes.append(work.table(moved.withColumn("pass", F.lit(number))))
+            members, outdated = work.table(_take_up_room(members, _gains(passes[-1]))), members
+            work.free(outdated, present)
+
+
+def _gains(moves: DataFrame) -> DataFrame:
+    """The net `work` that each analyst gets by the moves."""
+    given = moves.select(F.col("from_analyst").alias("analyst_id"), (-F.col("work")).alias("work"))
+    both = given.union(moves.select("to_analyst", "work"))
+    return both.groupBy("analyst_id").agg(F.sum("work").alias("work"))
+
+
+def _take_up_room(members: DataFrame, gains: DataFrame) -> DataFrame:
+    room = (F.col("room") - or_zero("work")).alias("room")
+    return join_lookup(members, gains, "analyst_id", "left").select("doc_id", "analyst_id", room)
+
+
+def _choose_teams(members: DataFrame, unmoved: DataFrame, seed: int) -> DataFrame:
+    """Each analyst in one of the teams that can still make a move. One team has all its members."""
+    smallest = unmoved.groupBy("analyst_id").agg(F.min("work").alias("smallest"))
+    can_move = F.min(F.when(F.col("room") < 0, F.col("smallest"))) <= F.max("room")
+    teams = join_lookup(members, smallest, "analyst_id", "left").groupBy("doc_id")
+    teams = teams.agg(can_move.alias("can_move")).where("can_move")
+    chosen = F.min_by("doc_id", F.xxhash64("doc_id", F.lit(seed))).alias("doc_id")
+    return join_lookup(members, teams, "doc_id").groupBy("analyst_id", "room").agg(chosen)
+
+
+def _offers(unmoved: DataFrame, present: DataFrame) -> DataFrame:
+    """Of the clients that fit anywhere: the smallest that is enough, or else the largest."""
+    most = present.groupBy("doc_id").agg(F.max("room").alias("most"))
+    givers = join_lookup(present.where("room < 0"), most, "doc_id")
+    fitting = unmoved.join(givers, "analyst_id").where("work <= most")
+    enough = F.when(F.col("work") >= -F.col("room"), F.col("work"))
+    order = [enough.asc_nulls_last(), F.desc("work"), "client"]
+    summed = running_total_within(fitting, ["analyst_id"], order, "work", "offered")
+    return summed.where("offered - work < -room").select("doc_id", "analyst_id", "client", "work")
+
+
+def _place(offers: DataFrame, takers: DataFrame, limit: int) -> DataFrame:
+    """No room exceeds the limit, so offers and rooms can meet in cells of that length."""
+    both = stack("side", {"offer": offers, "room": takers.withColumnRenamed("room", "work")})
+    order = [F.desc("work"), "analyst_id", "client"]
+    laid = running_total_within(both, ["doc_id", "side"], order, "work", "end")
+    first, last = (F.expr(f"({at}) DIV {limit:d}") for at in ("end - work", "end - 1"))
+    rooms = laid.where("side = 'room'").select(
+        "doc_id",
+        F.explode(F.sequence(first, last)).alias("cell"),
+        F.struct("analyst_id", "work", "end").alias("room"),
     )
-    can_move = teams.where(F.col("giver.smallest") <= F.col("taker.room"))
-
-    # The two who are sure to agree on a move always meet each other.
-    sure_pair = analyst.isin(F.col("giver.analyst_id"), F.col("taker.analyst_id"))
-    meeting = F.when(sure_pair, 0).otherwise(F.pmod(F.xxhash64(analyst, F.lit(seed)), "meetings"))
-    invitation = F.struct("doc_id", meeting, room, F.col("taker.room").alias("most_room"))
     return (
-        join_lookup(known, can_move, "doc_id")
-        .groupBy(analyst)
-        .agg(F.min_by(invitation, F.xxhash64("doc_id", F.lit(seed))).alias("accepted"))
-        .select(analyst, "accepted.*")
-        .toDF("analyst_id", "team", "meeting", "room", "most_room")
-    )
-
-
-def _settle_meetings(plan: DataFrame, attendees: DataFrame) -> DataFrame:
-    """The moves of every meeting: which `taker` gets which `client` of which `analyst_id`."""
-
-    def settle(meeting: list) -> Iterator[tuple]:
-        """The busiest gives first: the smallest client that is enough, or else the largest."""
-        room = dict(sorted((row.analyst_id, row.room) for row in meeting))
-        for giver in sorted((analyst for analyst in room if room[analyst] < 0), key=room.get):
-            own = (row for row in meeting if row.analyst_id == giver and row.client is not None)
-            offers = sorted((row.work, row.client) for row in own)
-            while room[giver] < 0:
-                most_room = max(room.values())
-                if not (offers := [offer for offer in offers if offer[0] <= most_room]):
-                    break
-                enough = (offer for offer in offers if offer[0] >= -room[giver])
-                work, client = next(enough, offers[-1])
-                taker = min((analyst for analyst in room if room[analyst] >= work), key=room.get)
-                offers.remove((work, client))
-                room[giver] += work
-                room[taker] -= work
-                yield meeting[0].team, giver, client, taker
-
-    def settle_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False))
-        meetings = groupby(rows, lambda row: (row.team, row.meeting))
-        moves = (move for _, meeting in meetings for move in settle(list(meeting)))
-        for some in batched(moves, 10_000):
-            yield pd.DataFrame(some, columns=["team", "analyst_id", "client", "taker"])
-
-    could_help = (F.col("room") < 0) & (F.col("work") <= F.col("most_room"))
-    movable = plan.join(attendees, "analyst_id").where(could_help)
-    offers = first_rows(movable, ["analyst_id"], [F.desc("work"), "client"], OFFERS_PER_PASS)
-    agenda = spread(attendees.unionByName(offers, allowMissingColumns=True), "team", "meeting")
-    return agenda.sortWithinPartitions("team", "meeting").mapInPandas(
-        settle_all, "team bigint, analyst_id string, client string, taker string"
+        laid.where("side = 'offer'")
+        .withColumn("cell", first)
+        .join(rooms, ["doc_id", "cell"])
+        .where("end - work >= room.end - room.work AND end <= room.end")
+        .select("doc_id", "client", "analyst_id", "room.analyst_id", "work")
+        .toDF("doc_id", "client", "from_analyst", "to_analyst", "work")
     )

@@ -10,6 +10,7 @@ SELECT project_id, client, remaining::DOUBLE AS remaining_hours,
     burned::DOUBLE / days AS daily_hours,
     CASE WHEN burned > 0 THEN (remaining * 100)::BIGINT * days // (burned * 100)::BIGINT END
         AS days_left,
-    CASE WHEN days_left <= 3653 THEN DATE '2026-05-11' + days_left::INT END AS runs_out_on
+    CASE WHEN days_left <= DATE '9999-12-31' - DATE '2026-05-11'
+        THEN DATE '2026-05-11' + days_left::INT END AS runs_out_on
 FROM packages
 WHERE remaining > 0

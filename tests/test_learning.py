@@ -99,6 +99,17 @@ def test_held_out_kinds_are_mostly_right(spark, large_folder):
     assert (rows.predicted_kind == rows.known_kind).mean() > 0.82
 
 
+def test_every_one_of_very_many_kinds_is_learned(spark, tmp_path):
+    words = [
+        str(number).translate(str.maketrans("0123456789", "abcdefghij")) for number in range(1_200)
+    ]
+    projects = [
+        project(5 * at + 1, "A", f"Work {word}", kind=word) for at, word in enumerate(words)
+    ]
+    result = kinds.project_kind_prediction(spark, write_inputs(tmp_path, projects=projects))
+    assert result.where("predicted_kind = known_kind").count() == 1_200
+
+
 def test_no_kind_is_predicted_without_training_rows(spark, tmp_path):
     folder = write_inputs(tmp_path, projects=[project(5, "A", kind="proyecto"), project(6, "A")])
     expected = [(5, "proyecto", "test", None, 0.0), (6, None, "unlabelled", None, 0.0)]

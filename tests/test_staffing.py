@@ -80,23 +80,30 @@ def test_handovers_relieve_whoever_can_be_relieved(spark, request, name, capacit
             assert all(after[mate] + hours > capacity for mate in mates)
 
 
-def test_one_handover_is_preferred_to_several(spark):
-    accounts = [("ana", "small", 5), ("ana", "enough", 30), ("ana", "large", 90), ("ben", "own", 5)]
-    plan = handovers.plan_handovers(
+def moves_in_one_team(spark, accounts, analysts):
+    return handovers.plan_handovers(
         spark.createDataFrame(accounts, "analyst_id string, client string, work long"),
-        spark.createDataFrame([(1, "ana"), (1, "ben")], "doc_id long, analyst_id string"),
+        spark.createDataFrame([(1, one) for one in analysts], "doc_id long, analyst_id string"),
         limit=100,
-    )
-    assert_rows(plan.dropna().select("client", "analyst_id"), [("enough", "ben")])
+    ).toPandas()
+
+
+def test_one_handover_is_preferred_to_several(spark):
+    accounts = [("ana", "small", 5), ("ana", "enough", 30), ("ana", "large", 90), ("ben", "own", 5)]
+    moves = moves_in_one_team(spark, accounts, ["ana", "ben"])
+    assert list(zip(moves.client, moves.to_analyst)) == [("enough", "ben")]
 
 
-def test_a_team_too_large_for_one_table_is_still_relieved(spark):
+def test_a_large_team_is_relieved_with_the_fewest_moves(spark, like_a_cluster):
     analysts = [f"a{number}" for number in range(450)]
     accounts = [(analyst, f"k{number}", 40) for analyst in analysts[:150] for number in range(4)]
-    plan = handovers.plan_handovers(
-        spark.createDataFrame(accounts, "analyst_id string, client string, work long"),
-        spark.createDataFrame([(1, one) for one in analysts], "doc_id long, analyst_id string"),
-        limit=100,
-    ).toPandas()
-    assert plan.groupby("analyst_id").work.sum().max() <= 100
-    assert plan.doc_id.count() == 300
+    moves = moves_in_one_team(spark, accounts, analysts)
+    assert moves.groupby("to_analyst").work.sum().max() <= 100
+    assert moves.groupby("from_analyst").size().tolist() == [2] * 150
+
+
+@pytest.mark.parametrize("clients", [1_000, 5_000])
+def test_passes_do_not_grow_with_the_clients_of_one_analyst(spark, clients):
+    accounts = [("a0", f"k{number}", 1) for number in range(clients)]
+    moves = moves_in_one_team(spark, accounts, [f"a{number}" for number in range(60)])
+    assert (len(moves), moves["pass"].max()) == (clients - 100, 1)
