@@ -111,14 +111,23 @@ def late_hours_by_run(
     periods = runs.run_periods(tables.job_runs, settings.months)
     calendar = runs.Calendar(periods)
     late = runs.recorded_after("started_at")
-    last_recording = F.to_date(F.max(F.when(late, F.col("recorded_at"))))
+    last_recording = F.to_date(F.max(F.when(late, F.col("last"))))
+    tallies = (
+        calendar.narrow(logged_entries(tables, settings))
+        .groupBy(runs.period_key(), runs.first_start(periods), "staff_id")
+        .agg(
+            F.sum("hours").alias("hours"),
+            F.count("*").alias("entries"),
+            F.max("recorded_at").alias("last"),
+        )
+    )
     measures = (
-        calendar.join(calendar.narrow(logged_entries(tables, settings)))
+        calendar.join(tallies)
         .groupBy("run_id")
         .agg(
             double("seen_hours", total(where=~late)),
             double("late_hours", total(where=late)),
-            F.count_if(late).alias("late_entries"),
+            total("entries", where=late).alias("late_entries"),
             F.count_distinct(F.when(late, F.col("staff_id"))).alias("late_staff"),
             F.datediff(last_recording, F.to_date(F.max("started_at"))).alias("days_to_complete"),
         )

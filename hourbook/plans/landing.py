@@ -11,7 +11,7 @@ from hourbook.functions import dates
 from hourbook.functions.hours import double, total
 from hourbook.operators.filters import each_entry_once
 from hourbook.sources.schemas import TEXT, TIME_ENTRIES, extend
-from hourbook.sources.scratch import cached
+from hourbook.sources.scratch import materialize
 from hourbook.sources.store import Change, Store, Table
 from hourbook.sources.tables import Source, Tables
 
@@ -28,17 +28,26 @@ def bad_date() -> Column:
 
 
 def judge_entries(entries: DataFrame, projects: DataFrame, staff: DataFrame) -> DataFrame:
-    """Add each entry's `verdict`: its first fault, or 'accepted'."""
+    """Add each entry's `verdict`: its first fault, or 'accepted'.
+
+    Entries are joined only to the keys that point nowhere, which are usually few enough for Spark
+    to broadcast, and not to the dimensions.
+    """
+
+    def orphans(key: str, dimension: DataFrame) -> DataFrame:
+        unknown = entries.select(key).distinct().join(dimension, key, "left_anti")
+        return materialize(unknown.withColumn(f"unknown_{key}", F.lit(True)))
+
     verdict = (
         bad_date()
-        .when(F.col("has_staff").isNull(), "no_staff")
-        .when(F.col("has_project").isNull(), "no_project")
+        .when(F.isnull("staff_id") | F.col("unknown_staff_id"), "no_staff")
+        .when(F.isnull("project_id") | F.col("unknown_project_id"), "no_project")
         .when(F.abs("hours") <= HOURS_IN_A_DAY, ACCEPTED)
         .otherwise("bad_hours")
     )
     return (
-        entries.join(staff.selectExpr("staff_id", "true AS has_staff"), "staff_id", "left")
-        .join(projects.selectExpr("project_id", "true AS has_project"), "project_id", "left")
+        entries.join(orphans("staff_id", staff), "staff_id", "left")
+        .join(orphans("project_id", projects), "project_id", "left")
         .select(*entries.columns, verdict.alias("verdict"))
     )
 
@@ -67,9 +76,8 @@ def land_time_entries(
     Both tables are replaced in one commit, so a rerun after a stop leaves no double rows.
     """
     tables, store = Tables.open(spark, source), Store(spark, location)
-    entries = each_entry_once(tables.time_entries)
-    with cached(judge_entries(entries, tables.projects, tables.staff)) as judged:
-        store.commit(*route_entries(judged, Table.replace))
+    judged = judge_entries(tables.time_entries, tables.projects, tables.staff)
+    store.commit(*route_entries(each_entry_once(judged), Table.replace))
     return (
         landed_entries(store)
         .groupBy("verdict", "month_key")

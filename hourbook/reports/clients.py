@@ -142,8 +142,9 @@ def weekly_progress_curve(
     in_month = Window.partitionBy("period_start").orderBy("started_at", "run_id")
     previous_start = F.lag("started_at").over(in_month)
     calendar = runs.Calendar(weekly.withColumn("previous_start", previous_start))
-    covered = calendar.join(calendar.narrow(rollups.logged_entries(tables, settings)))
-    seen = covered.where(~runs.recorded_after("started_at"))
+    entries = calendar.narrow(rollups.logged_entries(tables, settings))
+    tallies = rollups.tally(entries, runs.period_key(), runs.first_start(weekly), "project_id")
+    seen = calendar.join(tallies).where(~runs.recorded_after("started_at"))
     new = F.isnull("previous_start") | runs.recorded_after("previous_start")
     sums = rollups.split_client_hours(
         seen, tables.projects, "run_id", "period_start", seen=F.lit(True), new=new

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -18,7 +16,6 @@ from hourbook.operators.joins import join_clients, join_projects
 from hourbook.operators.rollups import dated_entries, tally
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.schemas import INT, LONG, schema
-from hourbook.sources.scratch import checkpoint
 from hourbook.sources.store import Store, Table
 from hourbook.sources.tables import Source, Tables
 
@@ -139,37 +136,22 @@ def heavy_projects(
 ) -> DataFrame:
     """The projects that hold at least `share` of a month's entries, and none below half of that.
 
-    Each task keeps a Misra-Gries summary with 4 / `share` counters per month, whatever the number
-    of projects. Added up, these fall short by at most a quarter of `share`, so the cut is made at
-    three quarters of it.
+    Each month has one frequent-items sketch, whatever the number of projects. With n counters it is
+    off by at most 3.5 / n of the month. That is made a quarter of `share`, and the cut is at three
+    quarters of it.
     """
-    counters = ceil(4 / share)
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries, sizes = defaultdict(Counter), Counter()
-        for batch in batches:
-            for month, projects in batch.groupby("month").project_id:
-                sizes[month] += len(projects)
-                summaries[month].update(projects.tolist())
-                if len(summaries[month]) > counters:
-                    *kept, (_, cut) = summaries[month].most_common(counters + 1)
-                    summaries[month] = Counter({project: count - cut for project, count in kept})
-        for month, held in summaries.items():
-            yield pd.DataFrame({"month": month, "project_id": held.keys(), "count": held.values()})
-            yield pd.DataFrame({"month": [month], "project_id": [None], "count": [sizes[month]]})
-
-    entries = dated_entries(Tables.open(spark, source), settings).select("month", "project_id")
-    # A row without a project carries the exact size of its month.
-    summaries = entries.dropna().mapInPandas(summarize, "month int, project_id long, count long")
-    merged = checkpoint(summaries.groupBy("month", "project_id").agg(F.sum("count").alias("count")))
-    sizes = merged.where(F.isnull("project_id")).selectExpr("month", "count AS month_entries")
+    sizes = (F.lit(ceil(2 / share)), F.lit(ceil(4 * 3.5 / share)))
+    frequent = F.call_function("approx_top_k", F.col("project_id"), *sizes)
     return (
-        merged.dropna()
-        .join(sizes, "month")
+        dated_entries(Tables.open(spark, source), settings)
+        .dropna(subset="project_id")
+        .groupBy("month")
+        .agg(F.count("*").alias("month_entries"), frequent.alias("frequent"))
+        .select("month", "month_entries", F.inline("frequent"))
         .where(F.col("count") >= F.col("month_entries") * (0.75 * share))
         .select(
             dates.serial_to_key(),
-            "project_id",
+            F.col("item").alias("project_id"),
             "month_entries",
             F.col("count").alias("estimated_entries"),
         )

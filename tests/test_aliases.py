@@ -107,6 +107,18 @@ def test_no_near_match_is_missed(spark, crowd):
     assert_rows(found, expected)
 
 
+def test_a_crowd_of_very_long_names_is_split_again(spark):
+    stem = "".join(Random(3).choices("abcdefgh ", k=1_500))
+    targets = [(f"{stem[:700]}{number}{stem[700:]}",) for number in range(100, 400, 3)]
+    found = near_matches(
+        spark.createDataFrame([(f"{stem[:700]}25{stem[700:]}",)], "query string"),
+        spark.createDataFrame(targets, "target string"),
+        crowd=5,
+    )
+    distances = ((text, model.edit_distance("25", text[700:703])) for (text,) in targets)
+    assert_rows(found.drop("query"), [pair for pair in distances if pair[1] <= 2])
+
+
 def test_components_of_a_long_chain_a_hub_and_noise(spark, like_a_cluster, monkeypatch):
     random = Random(7)
     chain = list(pairwise(range(-700, 700)))
