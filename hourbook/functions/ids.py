@@ -31,6 +31,11 @@ def lenient_number(client_id: str = "client_id") -> Column:
     return F.regexp_replace(_after_prefix(client_id), "[^0-9]", "").try_cast("bigint")
 
 
+def issued_number(client_id: str = "client_id") -> Column:
+    """The number in an id that `id_after` has made, which may be beyond the 64-bit limit."""
+    return _after_prefix(client_id).try_cast("decimal(20,0)")
+
+
 def id_after(number: Column, steps: Column | int = 1) -> Column:
     """The id that lies `steps` above a number, even if that passes the 64-bit limit."""
     return F.concat(F.lit(ID_PREFIX), (number.cast("decimal(20,0)") + steps).cast("string"))

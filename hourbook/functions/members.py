@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hourbook.functions.verbatim import MARK, original
+
 OBJECT = "map<string,variant>"
 
 
@@ -22,13 +24,16 @@ def as_object(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The decoded text of a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    text = value.try_cast("string")
+    plain = F.when(text.startswith(MARK), _decode(original(text))).otherwise(text)
+    return F.when(F.schema_of_variant(value) == "STRING", plain)
 
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double."""
     convertible = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~convertible, value.try_cast("double"))
+    protected = original(value.try_cast("string")).try_cast("double")
+    return F.when(convertible, protected).otherwise(value.try_cast("double"))
 
 
 def as_boolean(value: Column) -> Column:
@@ -47,15 +52,35 @@ def or_empty_object(members: Column) -> Column:
     return F.coalesce(members, F.create_map().cast(OBJECT))
 
 
-def with_members(members: Column, values: Mapping[str, Column]) -> Column:
-    """The object with the given variant values set. A null value leaves its member as it is."""
+def object_of(values: Mapping[str, Column]) -> Column:
+    """An object of those of the variant values that aren't null."""
     pairs = [part for name, value in values.items() for part in (F.lit(name), value)]
-    assigned = F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
+    return F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
+
+
+def with_members(members: Column, assigned: Column) -> Column:
+    """The object with the assigned members set, and all others as they are."""
     return F.map_zip_with(
         or_empty_object(members), assigned, lambda _, old, new: F.coalesce(new, old)
     )
 
 
+def member_entries(members: Column | str) -> Column:
+    """The `key` and `value` of each member, also of one whose name had to be protected."""
+
+    def plain(entry: Column) -> Column:
+        quoted = F.rtrim(original(F.variant_get(entry.value, "$[0]", "string")), F.lit(":"))
+        value = F.variant_get(entry.value, "$[1]", "variant").alias("value")
+        unpaired = F.struct(_decode(quoted).alias("key"), value)
+        return F.when(entry.key.startswith(MARK), unpaired).otherwise(entry)
+
+    return F.transform(F.map_entries(members), plain)
+
+
 def member_names(members: Column | str) -> Column:
     """The object's member names in code-point order, joined by commas."""
-    return F.array_join(F.sort_array(F.map_keys(members)), ",")
+    return F.array_join(F.sort_array(member_entries(members)["key"]), ",")
+
+
+def _decode(json: Column) -> Column:
+    return F.when(json.startswith('"'), F.try_parse_json(json).cast("string"))

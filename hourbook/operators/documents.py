@@ -10,11 +10,20 @@ People and other programs edit these documents, so nothing about their shape is
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions import ids
-from hourbook.functions.members import OBJECT, as_boolean, as_date, as_number, as_object, as_string
+from hourbook.functions import ids, verbatim
+from hourbook.functions.members import (
+    OBJECT,
+    as_boolean,
+    as_date,
+    as_number,
+    as_object,
+    as_string,
+    member_entries,
+)
 
 # Member names as the display app spells them.
 CLIENT_LIST = "clients"
@@ -47,28 +56,55 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Parse each `body` once. No body makes this fail. Adds these columns:
+def parse_objects(rows: DataFrame, column: str) -> DataFrame:
+    """Parse a column of JSON text once. No text makes this fail. Adds these columns:
 
-    - `readable`: whether the body is exactly one JSON value.
+    - `readable`: whether the text is exactly one JSON value.
+    - `too_large`: whether it is, but exceeds what Spark can hold in one value.
     - `members`: the top-level members, if it is an object.
+
+    Only a text that Spark refuses or might alter is sent to Python, to be checked and protected.
+    """
+
+    @F.arrow_udf("string")
+    def protect(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts
+        return pa.array(map(verbatim.protect, texts.to_pylist()), pa.string())
+
+    # Spark's parser ignores whatever follows the first value. The text is therefore parsed inside
+    # an array, followed by its own hash, which comes second only if the text is a single value.
+    text, seal = F.col(column), F.xxhash64(column)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_ordinary = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
+    ordinary = F.when(is_ordinary, F.try_variant_get("_sealed", "$[0]", OBJECT))
+    protected = F.try_parse_json("_protected")
+    found = F.struct(
+        (is_ordinary | F.isnotnull("_protected")).alias("readable"),
+        (F.isnotnull("_protected") & protected.isNull()).alias("too_large"),
+        ordinary.otherwise(as_object(protected)).alias("members"),
+    )
+    parsed = F.when(~text.rlike(verbatim.FRAGILE), F.try_parse_json(sealed))
+    return (
+        rows.withColumn("_sealed", _once(parsed))
+        .withColumn("_protected", protect(F.when(~is_ordinary, text)))
+        .select(*rows.columns, F.inline(F.array(found)))
+    )
+
+
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Parse each `body`. Adds the columns of `parse_objects`, and these:
+
     - `clients`: the members of each client, if the client list is an array of objects.
     - `history`: the saved months by name, if the history is an object.
     """
-    # Spark's parser ignores whatever follows the first value. The body is therefore parsed inside
-    # an array, followed by its own hash, which comes second only if the body is a single value.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    members = F.when(F.col("readable"), F.try_variant_get("_sealed", "$[0]", OBJECT))
     elements = F.col("members")[CLIENT_LIST].try_cast(f"array<{OBJECT}>")
     return (
-        documents.withColumn("_sealed", _once(F.try_parse_json(sealed)))
-        .withColumn("readable", F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal))
-        .withColumn("members", _once(members))
+        parse_objects(documents, "body")
         .withColumn("_elements", _once(elements))
         .withColumn("clients", F.when(F.forall("_elements", F.isnotnull), F.col("_elements")))
         .withColumn("history", as_object(F.col("members")[HISTORY]))
-        .drop("_sealed", "_elements")
+        .drop("_elements")
     )
 
 
@@ -83,6 +119,7 @@ def verdict(needs_clients: bool = True, checks_history: bool = True) -> Column:
     has_history = F.map_contains_key("members", HISTORY)
     return (
         F.when(~F.col("readable"), "unreadable")
+        .when(F.col("too_large"), "too_large")
         .when(F.col("members").isNull(), "not_object")
         .when(~has_list & needs_clients, "no_clients")
         .when(has_list & F.col("clients").isNull(), "bad_clients")
@@ -120,7 +157,8 @@ def explode_clients(parsed: DataFrame, *carried: Column | str) -> DataFrame:
 
 def explode_months(parsed: DataFrame) -> DataFrame:
     """One row per saved month, with its `date_text`, `snapshot_date` and the object of `pairs`."""
-    months = parsed.select("doc_id", F.explode("history").alias("month_key", "month"))
+    entries = F.inline(member_entries("history")).alias("month_key", "month")
+    months = parsed.select("doc_id", entries)
     month = F.col("month")
     return months.withColumn("month", as_object(month)).select(
         "doc_id",
@@ -134,7 +172,8 @@ def explode_months(parsed: DataFrame) -> DataFrame:
 def explode_progress(months: DataFrame) -> DataFrame:
     """One row per pair of the months, with its key taken apart and its `hours`."""
     client_id, analyst_id = ids.split_progress_key()
-    pairs = months.select("doc_id", "month_key", F.explode("pairs").alias("progress_key", "hours"))
+    entries = F.inline(member_entries("pairs")).alias("progress_key", "hours")
+    pairs = months.select("doc_id", "month_key", entries)
     return pairs.withColumns(
         {"client_id": client_id, "analyst_id": analyst_id, "hours": as_number(F.col("hours"))}
     )

@@ -49,17 +49,17 @@ def hours_by_resolved_ids(resolved: DataFrame, per: Sequence[str] = ()) -> DataF
     return add_up(resolved.dropna(subset=pair), *per, *pair)
 
 
-def unresolved_clients(resolved: DataFrame) -> DataFrame:
+def unresolved_clients(resolved: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Clients whose hours miss the snapshot, with the `reason`: 'unregistered' or 'no_id'."""
     reason = F.when(F.col("registered"), "no_id").otherwise("unregistered").alias("reason")
-    lost = add_up(resolved.where(F.col("client_id").isNull()), "client", reason)
-    return lost.select("client", "reason", "entries", double("hours"))
+    lost = add_up(resolved.where(F.col("client_id").isNull()), *per, "client", reason)
+    return lost.select(*per, "client", "reason", "entries", double("hours"))
 
 
-def unresolved_analysts(resolved: DataFrame) -> DataFrame:
+def unresolved_analysts(resolved: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Hours for known clients that miss the snapshot only for want of an analyst id."""
     lost = resolved.where(F.col("client_id").isNotNull() & F.col("analyst_id").isNull())
-    return lost.select("client", "staff_code", double("hours"))
+    return lost.select(*per, "client", "staff_code", double("hours"))
 
 
 def progress_keys(pairs: DataFrame) -> DataFrame:

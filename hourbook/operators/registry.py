@@ -130,12 +130,13 @@ def newly_seen_clients(
     projects: DataFrame,
     settings: Settings,
     per: Sequence[str] = (),
+    rule: ids.IdRule = ids.lenient_number,
 ) -> DataFrame:
     """The rows that the weekly job appends: one for each `client` that isn't registered."""
     unknown = except_registered(names.select(*per, "client").distinct(), clients, per)
-    profile = profile_clients(projects, settings.statuses)
+    profile = profile_clients(projects_of_clients(projects, unknown), settings.statuses)
     described = checkpoint(enrich_new_clients(unknown, profile))
-    new = assign_client_ids(described, clients, ids.lenient_number, per)
+    new = assign_client_ids(described, clients, rule, per)
     return new_client_defaults(new, settings.run_date)
 
 
@@ -156,6 +157,7 @@ def net_updates(
 
     return summary.groupBy(*per, match_name("client")).agg(
         F.min_by("client", turn).alias("client"),
+        F.count("*").alias("spellings"),
         F.min_by("inferred_type", turn).alias("first_type"),
         F.max_by("inferred_type", turn).alias("last_type"),
         last("average", monthly).alias("new_monthly_hours"),
@@ -195,6 +197,25 @@ def join_updates(clients: DataFrame, updates: DataFrame, per: Sequence[str] = ()
     return clients.join(updates.drop("client"), [*per, "pos"], "left")
 
 
+def monthly_patches(
+    clients: DataFrame, summary: DataFrame, run_date: date, per: Sequence[str]
+) -> DataFrame:
+    """Only what `merge_client_registry` changes: registry rows that are null everywhere else.
+
+    `is_new` marks the appended rows, and `spellings` counts the summary rows behind each.
+    """
+    compared = (*UPDATED, "auto_added")
+    stored = F.min(F.struct("pos", *compared)).alias("stored")
+    firsts = clients.groupBy(*per, match_name("name")).agg(stored)
+    updates = net_updates(summary, per).join(firsts, [*per, "match_name"], "left")
+    updates = checkpoint(updates.withColumn("is_new", F.isnull("stored")))
+    new = assign_client_ids(updates.where("is_new"), clients, ids.strict_number, per)
+    matched = updates.where("NOT is_new").select("*", "stored.*")
+    rows = apply_updates(append_clients(new_client_defaults(new, run_date), matched))
+    changed = {name: F.nullif(name, f"stored.{name}") for name in compared}
+    return rows.withColumns(changed).select(*per, *CLIENT_REGISTRY.names, "is_new", "spellings")
+
+
 def merge_client_registry(
     clients: DataFrame, summary: DataFrame, run_date: date, per: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook.operators import assembly, documents
 from hourbook.operators.listing import list_state
 from hourbook.plans import exchange
-from hourbook.sources.documents import read_document_lines, write_document_lines
+from hourbook.sources.documents import read_document_files, write_document_files
 from hourbook.sources.scratch import new_folder
 from hourbook.sources.state import State, load_state, state_changes
 from hourbook.sources.store import Store
@@ -22,10 +22,11 @@ def _all_versions(spark: SparkSession, source: Source) -> DataFrame:
 def scan_state_documents(
     spark: SparkSession, source: Source, location: str | None = None
 ) -> DataFrame:
-    """Every readable version, written to a folder of JSON files and scanned from there."""
+    """Every current document, put in a file of its own and read as the team jobs read files."""
     folder = str(location or new_folder(spark, "documents"))
-    write_document_lines(_all_versions(spark, source).where("readable"), folder)
-    return read_document_lines(spark, folder)
+    current = documents.current_versions(Tables.open(spark, source).state_documents)
+    write_document_files(current, folder)
+    return read_document_files(spark, folder).select("doc_id", "body")
 
 
 def filter_valid_documents(spark: SparkSession, source: Source) -> DataFrame:

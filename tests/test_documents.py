@@ -298,10 +298,10 @@ def test_documents_survive_both_file_layouts(spark, tmp_path):
 
 def test_steps_from_files_to_client_rows(spark, awkward_folder):
     saved = read_inputs(awkward_folder)["state_documents"]
-    parsed = {(row["doc_id"], row["doc_version"]): model.parse(row["body"]) for row in saved}
-    readable = {key: value for key, value in parsed.items() if value is not model.UNREADABLE}
-    scanned = storage.scan_state_documents(spark, awkward_folder).collect()
-    assert {row[:2]: json.loads(row.body or "null") for row in scanned} == readable
+    in_order = sorted(saved, key=lambda row: row["doc_version"])
+    current = {row["doc_id"]: row["body"] or "" for row in in_order}
+    scanned = dict(storage.scan_state_documents(spark, awkward_folder).collect())
+    assert scanned == {doc_id: body for doc_id, body in current.items() if body}
 
     lists = [(row, model.client_list(model.parse(row["body"]))) for row in saved]
     usable = [(row, elements) for row, elements in lists if elements is not None]

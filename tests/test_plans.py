@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbook import Tables
+from hourbook.audits import coverage
 from hourbook.operators.joins import join_lookup
-from hourbook.plans import monthly, weekly
-from hourbook.reports import people
+from hourbook.plans import monthly, team_refresh, weekly
+from hourbook.reports import clients, dashboard, people
 from hourbook.session import configured
 from tests.support import physical_plan
 
@@ -60,3 +61,22 @@ def test_a_lookup_join_splits_its_hot_key(spark, sample_folder):
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_folder):
     plan = physical_plan(people.top_clients_per_analyst(spark, Tables(spark, sample_folder)))
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)
+
+
+def test_heavy_projects_sends_no_entry_to_python(spark, sample_folder):
+    plan = physical_plan(dashboard.heavy_projects(spark, sample_folder))
+    assert "partial_approx_top_k" in plan and not re.search("Pandas|Python|Arrow", plan)
+
+
+@pytest.mark.parametrize("query", [coverage.late_hours_by_run, clients.weekly_progress_curve])
+def test_entries_are_summed_before_the_runs_multiply_them(spark, sample_folder, query):
+    plan = physical_plan(query(spark, sample_folder))
+    above_the_scan = re.findall(
+        r"- \w*(Join|Aggregate)", plan[: plan.index("time_entries.parquet")]
+    )
+    assert above_the_scan[-3:] == ["Join", "Aggregate", "Aggregate"]
+
+
+def test_saved_documents_are_scanned_and_parsed_once(spark, awkward_folder):
+    plan = physical_plan(team_refresh.weekly_document_refresh(spark, awkward_folder))
+    assert plan.count("FileScan text") == plan.count("ArrowEvalPython") == 1
