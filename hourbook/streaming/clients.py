@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions import ids
 from hourbook.operators import documents, filters, registry
 from hourbook.operators.joins import join_lookup, join_projects
 from hourbook.settings import DEFAULTS, Settings
-from hourbook.sources.schemas import DOUBLE, INT, LONG, STATE_DOCUMENTS, TEXT, extend, schema
+from hourbook.sources.schemas import DOUBLE, LONG, STATE_DOCUMENTS, TEXT, extend, schema
 from hourbook.sources.scratch import checkpoint, materialize
 from hourbook.sources.state import CLIENTS
 from hourbook.sources.store import Change, Store, Table
 from hourbook.sources.tables import Source, Tables
-from hourbook.sources.upsert import upsert
 from hourbook.streaming.runner import Feed, StreamJob, replay_feed
 
 MIRRORED = {"client_id": TEXT, "name": TEXT, "client_type": TEXT, "contract_hours": DOUBLE}
@@ -21,12 +21,9 @@ MIRRORED = {"client_id": TEXT, "name": TEXT, "client_type": TEXT, "contract_hour
 # For each batch, the lowest entry id of every client that the starting registry lacks.
 SIGHTINGS = Table("client_sightings", schema(client=TEXT, entry_id=LONG))
 
-# A document without clients keeps one row with a null `pos`, so that its version is remembered.
-MIRROR = Table(
-    "document_mirror",
-    schema(doc_id=LONG, pos=LONG, doc_version=LONG, **MIRRORED, bucket=INT),
-    split_by="bucket",
-)
+# Both are appended to. Only the rows of a document's highest listed version are current.
+MIRROR_ROWS = Table("mirror_rows", schema(doc_id=LONG, pos=LONG, doc_version=LONG, **MIRRORED))
+MIRROR_VERSIONS = Table("mirror_versions", schema(doc_id=LONG, doc_version=LONG))
 UNUSABLE_VERSIONS = Table("unusable_versions", extend(STATE_DOCUMENTS, verdict=TEXT))
 
 
@@ -37,14 +34,24 @@ def registration_job(feed: Feed, store: Store, tables: Tables, settings: Setting
     """
     if not store.has(CLIENTS):
         store.commit(CLIENTS.replace(tables.client_registry))
+    if "first_issued_pos" not in store.marks:
+        end = registry.max_client_number(store.read(CLIENTS), ids.lenient_number).first()
+        store.commit(first_issued_pos=end.next_pos)
     named = filters.filter_named_clients(tables.projects).drop("project_name")
     projects = materialize(registry.except_registered(named, tables.client_registry))
     lowest_id = F.min("entry_id").alias("entry_id")
 
+    def number(client_id: str) -> Column:
+        issued_here = F.col("pos") >= store.marks["first_issued_pos"]
+        return F.when(issued_here, ids.issued_number(client_id)).otherwise(
+            ids.lenient_number(client_id)
+        )
+
     def step(batch: DataFrame) -> list[Change]:
         per_project = join_projects(batch.groupBy("project_id").agg(lowest_id), projects)
         seen = checkpoint(per_project.groupBy("client").agg(lowest_id))
-        new = registry.newly_seen_clients(seen, store.read(CLIENTS), projects, settings)
+        saved = store.read(CLIENTS)
+        new = registry.newly_seen_clients(seen, saved, projects, settings, rule=number)
         return [CLIENTS.append(new), SIGHTINGS.append(seen)]
 
     logged = filters.filter_scenario(feed.read(store.spark, "time_entries"), settings.scenario)
@@ -67,28 +74,29 @@ def registered_by_stream(store: Store) -> DataFrame:
     return join_lookup(store.read(CLIENTS).select("name", "client_id"), firsts, "name")
 
 
-def mirror_job(feed: Feed, store: Store, buckets: int = 256) -> StreamJob:
+def mirror_job(feed: Feed, store: Store, compact_every: int = 64) -> StreamJob:
     """Keep, for every document, the clients of its highest usable version and no others.
 
-    Documents are spread over `buckets` parts, and a batch rewrites only the parts that it touches.
-    The number is fixed when the store is first used.
+    A batch writes only the documents that it changes. After `compact_every` batches, the rows that
+    are still current are rewritten without the superseded ones.
     """
-    if "buckets" not in store.marks:
-        store.commit(buckets=buckets)
-    bucket = F.pmod(F.hash("doc_id"), F.lit(store.marks["buckets"])).alias("bucket")
 
     def step(batch: DataFrame) -> list[Change]:
+        if len(store.folders(MIRROR_ROWS)) >= compact_every:
+            rows, versions = mirrored_clients(store), _mirrored_versions(store)
+            store.commit(MIRROR_ROWS.replace(rows), MIRROR_VERSIONS.replace(versions))
         judged = checkpoint(_judge_versions(batch))
         usable = F.col("verdict") == "ok"
         versions = judged.where(usable)
         newest = versions.groupBy("doc_id").agg(
             F.max("doc_version").alias("doc_version"), F.max_by("rows", "doc_version").alias("rows")
         )
-        arrived = newest.select("*", F.posexplode_outer("rows").alias("pos", "row")).select(
-            "doc_id", "pos", "doc_version", "row.*", bucket
-        )
+        held = _mirrored_versions(store).toDF("held_id", "held_version")
+        outdated = F.expr("doc_id = held_id AND doc_version <= held_version")
+        newer = checkpoint(newest.join(held, outdated, "left_anti"))
+        rows = newer.select("*", F.posexplode("rows").alias("pos", "row")).select("*", "row.*")
         quarantine = UNUSABLE_VERSIONS.append(judged.where(~usable))
-        return [upsert(store, MIRROR, arrived, _keep_highest_versions), quarantine]
+        return [MIRROR_ROWS.append(rows), MIRROR_VERSIONS.append(newer), quarantine]
 
     return StreamJob("mirror", feed, feed.read(store.spark, "state_documents"), store, step)
 
@@ -99,13 +107,20 @@ def stream_document_sync(
     """Mirror the stream of document versions into a table, and return its clients."""
     store = Store(spark, location)
     feed = replay_feed(Tables.open(spark, source), "state_documents", store)
-    mirror_job(feed, store, buckets=feed.partitions).catch_up()
+    mirror_job(feed, store).catch_up()
     return mirrored_clients(store)
 
 
 def mirrored_clients(store: Store) -> DataFrame:
     """The clients of every document, as of the last finished batch."""
-    return store.read(MIRROR).dropna(subset="pos").drop("bucket")
+    rows = store.read(MIRROR_ROWS)
+    current = join_lookup(rows, _mirrored_versions(store), ["doc_id", "doc_version"], "left_semi")
+    return current.select(*rows.columns)
+
+
+def _mirrored_versions(store: Store) -> DataFrame:
+    listed = store.read(MIRROR_VERSIONS)
+    return listed.groupBy("doc_id").agg(F.max("doc_version").alias("doc_version"))
 
 
 def _judge_versions(versions: DataFrame) -> DataFrame:
@@ -121,10 +136,3 @@ def _judge_versions(versions: DataFrame) -> DataFrame:
         F.transform("clients", row).alias("rows"),
         F.when(F.isnull("clients"), F.col("body")).alias("body"),
     )
-
-
-def _keep_highest_versions(saved: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each side has at most one version of a document, and both may have the same one."""
-    highest = F.max("doc_version").over(Window.partitionBy("doc_id"))
-    both = saved.unionByName(arrived).withColumn("highest", highest)
-    return both.where(F.col("doc_version") == F.col("highest")).distinct()

@@ -10,6 +10,7 @@ is kept for good, in RocksDB, where it isn't limited by the executors' memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -27,6 +28,7 @@ from hourbook.sources.tables import Tables
 
 BYTES_PER_PARTITION = 128 << 20
 MAX_ROWS_PER_FILE = 150_000
+FILES_PER_BATCH = 1_000
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +52,7 @@ class Feed:
     """
 
     folder: str
-    files_per_batch: int = 1_000
+    files_per_batch: int = FILES_PER_BATCH
     partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -63,19 +65,32 @@ class Feed:
 def replay_feed(tables: Tables, table: str, store: Store, batches: int = 3) -> Feed:
     """An input table as a feed that arrives in several batches, to build a store from history.
 
-    A table of many files is read where it is. Any other is first copied into the store, once.
+    A store has one feed folder per table for life. Each call copies into it, in files of bounded
+    size, the source files that it hasn't seen. Spark's file source and sink record both together,
+    so a stop neither loses nor doubles a row. A table may therefore grow, but only by new files.
     """
-    spark, folder = tables.spark, tables.path(table)
-    rows, cores = getattr(tables, table), spark.sparkContext.defaultParallelism
-    if folder is None or len(rows.inputFiles()) < batches:
-        per_file = min(MAX_ROWS_PER_FILE, ceil(rows.count() / batches))
-        staged = Table(f"{table}_feed", INPUTS[table], rows_per_file=per_file)
-        if not store.has(staged):
-            store.commit(staged.replace(rows))
-        rows = store.read(staged)
-        (folder,) = store.folders(staged)
+    spark, rows = tables.spark, getattr(tables, table)
+    size, source = rows.count(), tables.path(table)
+    if source is None:
+        given = Table(f"{table}_given", INPUTS[table])
+        if not store.has(given):
+            store.commit(given.replace(rows))
+        (source,) = store.folders(given)
+
+    # As a pattern, the path may also be that of a single file.
+    parent, _, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", source).rpartition("/")
+    unseen = spark.readStream.schema(INPUTS[table]).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    per_file = min(MAX_ROWS_PER_FILE, ceil(size / batches)) or 1
+    folder = f"{store.location}/feeds/{table}"
+    copy = unseen.parquet(f"{parent}/{{{name}}}").writeStream.trigger(availableNow=True)
+    copy.option("checkpointLocation", f"{store.location}/_streams/{table}")
+    copy.start(folder, format="parquet", maxRecordsPerFile=per_file).awaitTermination()
+    if spark.read.schema(INPUTS[table]).parquet(folder).count() < size:
+        raise ValueError(f"{table} has grown other than by new files; use a new location")
+
+    cores = spark.sparkContext.defaultParallelism
     partitions = max(cores, ceil(Files(spark).size(folder) / BYTES_PER_PARTITION))
-    return Feed(folder, ceil(len(rows.inputFiles()) / batches), partitions)
+    return Feed(folder, min(FILES_PER_BATCH, ceil(size / per_file / batches)) or 1, partitions)
 
 
 @dataclass(frozen=True, eq=False)

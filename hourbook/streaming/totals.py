@@ -25,6 +25,9 @@ from hourbook.streaming.runner import Feed, StreamJob, replay_feed
 # The percentages of a monthly allowance at which an alert is raised.
 THRESHOLDS = (80, 100)
 
+# Spark splits no hot key in a stateful stream, so a project's entries are joined in so many parts.
+SALTS = 32
+
 LIVE_PROGRESS = Table(
     "live_progress",
     schema(month_key=TEXT, client_id=TEXT, analyst_id=TEXT, hours=TOTAL_HOURS, entries=LONG),
@@ -112,10 +115,12 @@ def stream_trailing_averages(
 def alerts_job(feed: Feed, store: Store, tables: Tables, settings: Settings) -> StreamJob:
     """Append an alert in the batch in which a maintenance project's month reaches a threshold.
 
-    The running sums are joined to the allowances only when they change, so a project with a third
-    of all entries is one row per month by then.
+    Only entries of projects that have an allowance enter the state. A project that gets one later
+    is counted from the restart after that.
     """
-    allowances = filters.filter_sold(tables.projects, terms.is_maintenance())
+    allowances = materialize(filters.filter_sold(tables.projects, terms.is_maintenance()))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    watched = materialize(allowances.select("project_id", salts))
 
     def step(changed: DataFrame) -> list[Change]:
         reached = (
@@ -130,6 +135,8 @@ def alerts_job(feed: Feed, store: Store, tables: Tables, settings: Settings) ->
     sums = (
         _dated_entries(feed, tables, settings)
         .where(F.col("project_id").isNotNull() & (F.col("hours") > 0))
+        .withColumn("salt", F.pmod(F.hash("entry_id"), F.lit(SALTS)))
+        .join(watched, ["project_id", "salt"], "left_semi")
         .dropDuplicates(["entry_id"])
         .groupBy("project_id", dates.month_key())
         .agg(F.sum("hours").alias("hours"))

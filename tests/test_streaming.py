@@ -20,7 +20,15 @@ from hourbook.statements import statement_of
 from hourbook.streaming import clients, entries, totals
 from hourbook.streaming.runner import Feed, replay_feed
 from tests import model, small_firm
-from tests.support import assert_matches_sql, assert_rows, entry, read_inputs, records, select
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    entry,
+    read_inputs,
+    records,
+    select,
+    write_inputs,
+)
 
 
 def deliver(folder: Path, table: str, rows: list[dict]) -> Feed:
@@ -31,21 +39,21 @@ def deliver(folder: Path, table: str, rows: list[dict]) -> Feed:
     return Feed(str(folder), files_per_batch=1, partitions=2)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        entries.stream_land_entries,
-        entries.stream_plan_matching,
-        totals.stream_month_progress,
-        totals.stream_trailing_averages,
-        totals.stream_contract_alerts,
-    ],
-    ids=lambda query: query.__name__,
-)
+STREAMS = [
+    entries.stream_land_entries,
+    entries.stream_plan_matching,
+    totals.stream_month_progress,
+    totals.stream_trailing_averages,
+    totals.stream_contract_alerts,
+    clients.stream_register_clients,
+    clients.stream_document_sync,
+]
+
+
+@pytest.mark.parametrize("query", STREAMS[:5], ids=lambda query: query.__name__)
 def test_stops_around_a_commit_change_nothing(
     spark, awkward_folder, tmp_path, stop_at_commit, query
 ):
-    replay_feed(Tables(spark, awkward_folder), "time_entries", Store(spark, tmp_path))
     for number, after in ((2, False), (1, True)):
         with stop_at_commit(number, after), pytest.raises(StreamingQueryException):
             query(spark, awkward_folder, location=tmp_path)
@@ -100,15 +108,20 @@ def test_issued_ids_never_change(spark, awkward_folder, tmp_path):
     assert len({row.pos for row in registries[-1]}) == len(registries[-1])
 
 
-def test_mirror_holds_the_highest_usable_versions(spark, folder, tmp_path):
+def assert_mirror(result, store: Store, versions: list[dict]) -> None:
     latest, unusable = {}, []
-    for row in sorted(read_inputs(folder)["state_documents"], key=lambda row: row["doc_version"]):
+    for row in sorted(versions, key=lambda row: row["doc_version"]):
         if (elements := model.client_list(model.parse(row["body"]))) is None:
             unusable.append(row)
         else:
             latest[row["doc_id"]] = [client | row for client in model.client_rows(elements)]
-    assert_rows(clients.stream_document_sync(spark, folder, tmp_path), sum(latest.values(), []))
-    assert_rows(Store(spark, tmp_path).read(clients.UNUSABLE_VERSIONS).drop("verdict"), unusable)
+    assert_rows(result, sum(latest.values(), []))
+    assert_rows(store.read(clients.UNUSABLE_VERSIONS).drop("verdict"), unusable)
+
+
+def test_mirror_holds_the_highest_usable_versions(spark, folder, tmp_path):
+    result = clients.stream_document_sync(spark, folder, tmp_path)
+    assert_mirror(result, Store(spark, tmp_path), read_inputs(folder)["state_documents"])
 
 
 def test_an_older_version_never_revives_deleted_clients(spark, tmp_path):
@@ -118,17 +131,64 @@ def test_an_older_version_never_revives_deleted_clients(spark, tmp_path):
         ([(1, 5, '{"clients": []}'), (2, 3, one)], [(2, 3, "c1")]),
         ([(1, 4, two), (2, 3, one), (2, 9, "[]")], [(2, 3, "c1")]),
     ]
-    for buckets, (versions, expected) in enumerate(arrivals, start=2):
+    for versions, expected in arrivals:
         rows = records("doc_id doc_version body", *versions)
         feed, store = deliver(tmp_path / "feed", "state_documents", rows), Store(spark, tmp_path)
-        clients.mirror_job(feed, store, buckets).catch_up()
+        clients.mirror_job(feed, store, compact_every=2).catch_up()
         mirrored = clients.mirrored_clients(store)
         assert_rows(mirrored.select("doc_id", "doc_version", "client_id"), expected)
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, tmp_path):
-    for number in range(4):
-        rows = [entry(number, 1, 1, 20260302, 1)]
-        deliver(tmp_path / "time_entries.parquet", "time_entries", rows)
-    feed = replay_feed(Tables(spark, str(tmp_path)), "time_entries", Store(spark))
-    assert (feed.folder, feed.files_per_batch) == (f"{tmp_path}/time_entries.parquet", 2)
+def test_a_small_batch_writes_only_its_own_documents(spark, tmp_path):
+    body, store = '{"clients": [{"id": "c1"}]}', Store(spark, tmp_path)
+    for versions in ([(doc_id, 1, body) for doc_id in range(500)], [(7, 2, body), (8, 1, body)]):
+        rows = records("doc_id doc_version body", *versions)
+        clients.mirror_job(deliver(tmp_path / "feed", "state_documents", rows), store).catch_up()
+    written = map(spark.read.parquet, store.folders(clients.MIRROR_ROWS))
+    assert [rows.count() for rows in written] == [500, 1]
+
+
+def test_no_id_is_issued_twice_beyond_64_bits(spark, tmp_path):
+    stored = records("pos client_id name", (0, f"c{2**63 - 1}", "Old"), (1, "c" + "9" * 19, "Odd"))
+    tables = Tables(spark, small_firm.write_tables(tmp_path / "in", client_registry=stored))
+    for project_id in (1, 2):
+        feed = deliver(tmp_path / "feed", "time_entries", [entry(project_id, 1, project_id, 0, 1)])
+        clients.registration_job(feed, Store(spark, tmp_path), tables, DEFAULTS).catch_up()
+    registered = clients.registered_by_stream(Store(spark, tmp_path))
+    assert_rows(registered, [("Alpha", f"c{2**63}", 1), ("Beta", f"c{2**63 + 1}", 2)])
+
+
+@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
+def test_a_source_may_grow_from_one_file_to_many(spark, awkward_folder, tmp_path, query):
+    table = "state_documents" if query is clients.stream_document_sync else "time_entries"
+    inputs, source = read_inputs(awkward_folder), tmp_path / "source"
+    source.mkdir()
+    for other in inputs.keys() - {table}:
+        (source / f"{other}.parquet").symlink_to(f"{awkward_folder}/{other}.parquet")
+    arrived = []
+    for quarters in ([0], [1], [2, 3]):
+        for quarter in quarters:
+            deliver(source / f"{table}.parquet", table, inputs[table][quarter::4])
+            arrived += inputs[table][quarter::4]
+        result = query(spark, str(source), location=tmp_path / "store")
+        so_far = write_inputs(tmp_path / f"up-to-{quarter}", **inputs | {table: arrived})
+        if query is clients.stream_document_sync:
+            assert_mirror(result, Store(spark, tmp_path / "store"), arrived)
+        elif query is clients.stream_register_clients:
+            assert_new_clients(result, so_far)
+        else:
+            assert_matches_sql(result, so_far, statement_of(query))
+
+
+@pytest.mark.parametrize("from_file", [True, False])
+def test_a_table_that_grows_without_new_files_is_refused(spark, tmp_path, from_file):
+    def feed_of(size: int) -> Feed:
+        rows = [entry(number, 1, 1, 20260302, 1) for number in range(size)]
+        tables = Tables(spark, write_inputs(tmp_path / "in", time_entries=rows))
+        tables = tables if from_file else tables.replacing(time_entries=tables.time_entries)
+        return replay_feed(tables, "time_entries", Store(spark, tmp_path / "store"))
+
+    feed = feed_of(6)
+    assert (len(spark.read.parquet(feed.folder).inputFiles()), feed.files_per_batch) == (3, 1)
+    with pytest.raises(ValueError, match="has grown"):
+        feed_of(7)
