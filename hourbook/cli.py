@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from hourbook.catalog import find_queries
 from hourbook.operators.collation import compare_under
-from hourbook.plans import exchange, incremental, monthly, replay, team_refresh, weekly
+from hourbook.plans import catch_up, exchange, incremental, monthly, replay, team_refresh, weekly
 from hourbook.session import build_session
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources import documents, jdbc, schemas
@@ -31,7 +31,9 @@ JOBS = {
     "team-monthly": team_refresh.run_team_monthly,
     "team-weekly": team_refresh.run_team_weekly,
     "replay": replay.replay,
+    "catch-up": catch_up.catch_up,
 }
+NEED_SINGLE_ENTRIES = ("replay", "catch-up")
 STREAMS = {
     "landing": entries.landing_job,
     "plan-matching": entries.plan_matching_job,
@@ -83,6 +85,8 @@ def _parser() -> ArgumentParser:
     for name in JOBS:
         add = command(name, _run_job, inputs, stateful)
         add("--collation", help="compare source text under this collation, such as UNICODE_CI_AI")
+        if name.startswith("team-"):
+            add("--in-place", action="store_true", help="write the documents back to --documents")
 
     add = command("stream", _run_stream, inputs, stateful)
     add("name", choices=STREAMS)
@@ -93,9 +97,10 @@ def _parser() -> ArgumentParser:
     add = command("merge-load", _merge_load, stateful)
     add("number", type=int, help="the load's number; one that is already in is ignored")
     add("entries", help="Parquet table of the load's entries")
+    add("--scenario", default=DEFAULTS.scenario, help="label of the entries that record work done")
 
     add = command("publish", _publish, stateful)
-    add("folder", help="a folder that doesn't exist yet")
+    add("folder", help="folder for the files; earlier ones are replaced")
 
     add = command("query", _run_query, inputs)
     add("name", choices=find_queries(), metavar="name")
@@ -112,7 +117,16 @@ def _run_job(options: Namespace) -> None:
     tables = _tables(spark, options)
     if options.collation:
         tables = compare_under(tables, options.collation)
-    JOBS[options.command](tables, _settings(options), Store(spark, options.state))
+    elif options.warehouse and options.command not in NEED_SINGLE_ENTRIES:
+        sums = jdbc.summed_entries(spark, _warehouse(options), options.scenario)
+        tables = tables.replacing(time_entries=sums)
+    job, settings, store = JOBS[options.command], _settings(options), Store(spark, options.state)
+    if not getattr(options, "in_place", False):
+        job(tables, settings, store)
+    elif options.documents and options.team is None:
+        team_refresh.refresh_in_place(job, tables, settings, options.documents, store)
+    else:
+        raise ValueError("--in-place needs --documents, and runs for all teams")
 
 
 def _run_stream(options: Namespace) -> None:
@@ -132,7 +146,7 @@ def _merge_load(options: Namespace) -> None:
     """Add one load of new entries to the monthly totals per project."""
     spark = build_session("hourbook merge-load")
     load = spark.read.schema(schemas.TIME_ENTRIES).parquet(options.entries)
-    incremental.merge_load(Store(spark, options.state), options.number, load)
+    incremental.merge_load(Store(spark, options.state), options.number, load, options.scenario)
 
 
 def _publish(options: Namespace) -> None:
@@ -175,11 +189,14 @@ def _settings(options: Namespace) -> Settings:
     )
 
 
+def _warehouse(options: Namespace) -> jdbc.Warehouse:
+    return jdbc.Warehouse.from_toml(options.warehouse.read_text(encoding="utf-8"))
+
+
 def _tables(spark: SparkSession, options: Namespace) -> Tables:
     tables = Tables(spark, options.source)
     if options.warehouse:
-        warehouse = jdbc.Warehouse.from_toml(options.warehouse.read_text(encoding="utf-8"))
-        tables = jdbc.warehouse_tables(spark, warehouse, options.source)
+        tables = jdbc.warehouse_tables(spark, _warehouse(options), options.source)
     if options.documents:
         files = documents.read_document_files(spark, options.documents)
         tables = tables.replacing(state_documents=files)

@@ -72,7 +72,7 @@ def replay(
     calendar = runs.run_periods(tables.job_runs, settings.months)
     if until is not None:
         calendar = calendar.where(F.col("started_at") <= _moment(until.isoformat()))
-    while batch := _next_runs(calendar, store.marks.get("last_run"), runs_per_save):
+    while batch := next_runs(calendar, store.marks.get("last_run"), runs_per_save):
         state = apply_runs(load_state(store), batch, tables, settings)
         months = {run.month_key for run in batch if run.weekly}
         last_run = {"started_at": batch[-1].started_at, "run_id": batch[-1].run_id}
@@ -116,7 +116,8 @@ def _moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def _next_runs(calendar: DataFrame, last_run: dict | None, count: int) -> list[Run]:
+def next_runs(calendar: DataFrame, last_run: dict | None, count: int) -> list[Run]:
+    """The first runs of the calendar that follow the `started_at` and `run_id` of the last one."""
     if last_run:
         started, last = F.col("started_at"), _moment(last_run["started_at"])
         tie_after = (started == last) & (F.col("run_id") > last_run["run_id"])
@@ -171,14 +172,22 @@ def _arrivals(summaries: DataFrame, seen_weekly: DataFrame, clients: DataFrame)
 def _register(
     arrivals: DataFrame, clients: DataFrame, tables: Tables, settings: Settings
 ) -> DataFrame:
-    """The appended rows. All ids of a replay are well formed, so both jobs count them alike."""
+    """The appended rows.
+
+    The weekly job may read a higher number in the stored ids than the monthly job. If so, the ids
+    jump to that number at the first row that a weekly run appends, and both jobs go on from there.
+    """
     profile = rollups.profile_clients(tables.projects, settings.statuses)
     weekly_only = {
         name: F.when(F.col("weekly"), F.col(name)) for name in ("client_type", "contract_hours")
     }
     described = checkpoint(registry.enrich_new_clients(arrivals, profile).withColumns(weekly_only))
     new = registry.assign_client_ids(described, clients, ids.strict_number, order=IN_TURN)
-    return registry.new_client_defaults(new, F.col("run_date"))
+    lenient = registry.max_client_number(clients, ids.lenient_number).select("max_number").scalar()
+    steps = F.col("pos") - new.where("weekly").agg(F.min("pos")).scalar() + 1
+    jumps = (steps > 0) & (ids.issued_number() - steps < lenient)
+    client_id = F.when(jumps, ids.id_after(lenient, steps)).otherwise(F.col("client_id"))
+    return registry.new_client_defaults(new.withColumn("client_id", client_id), F.col("run_date"))
 
 
 def _closing_pairs(

@@ -44,7 +44,7 @@ def test_a_json_file_goes_through_a_job_and_comes_out_as_a_file(inputs, state, t
     assert main(["team-weekly", *inputs, *state, "--documents", f"{tmp_path}/teams"]) == 0
     assert main(["publish", *state, f"{tmp_path}/site"]) == 0
 
-    (file,) = (tmp_path / "site/doc_id=2").glob("part-*")
+    (file,) = (tmp_path / "site/doc_id=2").iterdir()
     added = {"id": "c3", "name": "Gamma", "type": "other", "avgHrs": 0, "contractHrs": 500}
     assert json.loads(file.read_text()) == {
         "theme": "dark",
@@ -53,6 +53,26 @@ def test_a_json_file_goes_through_a_job_and_comes_out_as_a_file(inputs, state, t
     }
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_edits_between_two_runs_survive(inputs, state, tmp_path, in_place):
+    edited = tmp_path / "teams/doc_id=2/own name.json"
+    edited.parent.mkdir(parents=True)
+    job = ["team-weekly", *inputs, *state, "--documents", f"{tmp_path}/teams"]
+    for theme in ("dark", "light"):
+        edited.write_text(json.dumps({"theme": theme}))
+        assert main(job + ["--in-place"] * in_place) == 0
+        assert in_place or main(["publish", *state, f"{tmp_path}/site"]) == 0
+        (file,) = (edited.parent if in_place else tmp_path / "site/doc_id=2").iterdir()
+        saved = json.loads(file.read_text())
+        assert (saved["theme"], len(saved["clients"])) == (theme, 2)
+
+
+def test_a_load_can_count_another_scenario(spark, inputs, state):
+    load = f"{inputs[1]}/time_entries.parquet"
+    assert main(["merge-load", "1", load, *state, "--scenario", "Plan"]) == 0
+    assert_rows(month_totals(Store(spark, state[1])), [("202603", 1, 1, 50.0, 1)])
+
+
 def test_streams_and_loads(spark, inputs, state, tmp_path):
     feed = f"{tmp_path}/feed"
     spark.read.parquet(f"{inputs[1]}/time_entries.parquet").write.parquet(feed)

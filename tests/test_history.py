@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
+from itertools import dropwhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourbook import Tables
-from hourbook.plans import history, incremental, landing, replay
+from hourbook.plans import catch_up, history, incremental, landing, replay
 from hourbook.settings import DEFAULTS
 from hourbook.sources.schemas import TIME_ENTRIES
 from hourbook.sources.state import load_state
@@ -20,8 +21,39 @@ from tests.support import assert_rows, read_inputs, select
 
 def replayed_one_by_one(folder: str) -> list[dict]:
     inputs = read_inputs(folder)
-    firm, clients, months = model.Firm(inputs, DEFAULTS), [], {}
-    for run in sorted(inputs["job_runs"], key=lambda run: (run["started_at"], run["run_id"])):
+    runs = sorted(inputs["job_runs"], key=lambda run: (run["started_at"], run["run_id"]))
+    return run_one_by_one(inputs, runs, clients=[], months={})
+
+
+def caught_up_one_by_one(folder: str) -> list[dict]:
+    inputs, last = read_inputs(folder), DEFAULTS.run_date
+    runs = [run | {"dated": run["started_at"].date()} for run in inputs["job_runs"]]
+    runs = [run for run in runs if run["job"] in ("monthly", "weekly") and run["dated"] <= last]
+    made = {(run["dated"], run["job"]) for run in runs}
+    for day in (last - timedelta(back) for back in range((last - min(made)[0]).days + 1)):
+        for job, is_due in (("monthly", day.day == 1), ("weekly", day.weekday() == 0)):
+            if is_due and (day, job) not in made:
+                runs.append(
+                    {"job": job, "dated": day, "started_at": datetime.combine(day, time(9))}
+                )
+    runs.sort(key=lambda run: (run["started_at"], run["job"], run.get("run_id", 0)))
+    saved = max(row["snapshot_date"] or date.min for row in inputs["month_snapshots"])
+    runs = list(dropwhile(lambda run: "run_id" in run and run["dated"] <= saved, runs))
+
+    months = {row["month_key"]: (row["snapshot_date"], {}) for row in inputs["month_snapshots"]}
+    clients = sorted(inputs["client_registry"], key=lambda row: row["pos"])
+    redone = {f"{run['dated']:%Y%m}" for run in runs if run["job"] == "weekly"}
+    kept = [row for row in inputs["stored_progress"] if row["month_key"] not in redone]
+    return [
+        *run_one_by_one(inputs, runs, clients, months),
+        *(row | {"record": "progress"} for row in kept),
+        *(run | {"record": "run", "pos": at, "name": run["job"]} for at, run in enumerate(runs, 1)),
+    ]
+
+
+def run_one_by_one(inputs: dict, runs: list[dict], clients: list[dict], months: dict) -> list[dict]:
+    firm = model.Firm(inputs, DEFAULTS)
+    for run in runs:
         settings = replace(DEFAULTS, run_date=run["started_at"].date())
         if run["job"] == "monthly":
             firm.monthly(clients, settings, known_at=run["started_at"])
@@ -59,6 +91,24 @@ def test_replay_resumes_wherever_it_stopped(spark, awkward_folder, tmp_path, sto
     assert Store(spark, tmp_path).version == finished
 
 
+def test_catching_up_equals_running_the_jobs_one_by_one(spark, sample_folder):
+    assert_rows(
+        catch_up.catch_up_job_runs(spark, sample_folder), caught_up_one_by_one(sample_folder)
+    )
+
+
+def test_catching_up_resumes_and_then_changes_nothing(
+    spark, awkward_folder, tmp_path, stop_at_commit
+):
+    tables, expected = Tables(spark, awkward_folder), caught_up_one_by_one(awkward_folder)
+    with stop_at_commit(2, after=True), pytest.raises(InterruptedError):
+        catch_up.catch_up(tables, DEFAULTS, Store(spark, tmp_path), runs_per_save=3)
+    assert_rows(catch_up.catch_up_job_runs(spark, tables, location=tmp_path), expected)
+    finished = Store(spark, tmp_path).version
+    assert_rows(catch_up.catch_up_job_runs(spark, tables, location=tmp_path), expected)
+    assert Store(spark, tmp_path).version == finished
+
+
 def test_replay_spares_a_state_that_is_in_use(spark, awkward_folder):
     store = Store(spark)
     store.commit(saved_by="another job")

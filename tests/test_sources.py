@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hourbook import Tables
 from hourbook.plans.monthly import monthly_client_summary
+from hourbook.plans.warehouse import job_totals
 from hourbook.settings import DEFAULTS, LOGGED
 from hourbook.sources import jdbc, scratch
 from hourbook.sources.schemas import LONG, TEXT, schema
@@ -93,16 +95,20 @@ def test_tables_name_what_is_wrong_or_missing(spark):
 
 
 @pytest.fixture(scope="module")
-def copied(spark, tmp_path_factory) -> tuple[Tables, Tables]:
+def warehouse() -> jdbc.Warehouse:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("WAREHOUSE_PASSWORD", "made-up")
+        return jdbc.Warehouse.from_toml(WAREHOUSE)
+
+
+@pytest.fixture(scope="module")
+def copied(spark, tmp_path_factory, warehouse) -> tuple[Tables, Tables]:
     """The small firm as files, and as read back from a database inside this process."""
     folder: Path = tmp_path_factory.mktemp("warehouse")
     odd = [entry(2**40, 1, 1, 20260302, 1, LOGGED + " "), entry(-9, 1, 1, 20260302, 2, "it's")]
     entries = [*small_firm.TABLES["time_entries"], *odd, *[entry(99, 1, 8, 20260303, None)] * 2]
     files = Tables(spark, small_firm.write_tables(folder, time_entries=entries))
     spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setenv("WAREHOUSE_PASSWORD", "made-up")
-        warehouse = jdbc.Warehouse.from_toml(WAREHOUSE)
     assert warehouse.options["password"] not in repr(warehouse)
 
     for name, place in warehouse.tables.items():
@@ -133,3 +139,38 @@ def test_extract_binds_its_values_and_compares_exactly(copied, scenario, count):
 def test_the_jobs_run_straight_on_the_database(spark, copied):
     files, database = (monthly_client_summary(spark, tables) for tables in copied)
     assert_rows(database, files.collect())
+
+
+@pytest.mark.parametrize("scenario, count", [(LOGGED, 16), ("it's", 1), ("' OR '1' = '1", 0)])
+def test_the_database_hands_out_sums(spark, copied, warehouse, scenario, count):
+    sums = jdbc.summed_entries(spark, warehouse, scenario).where("date_key >= 20260201")
+    assert sums.count() == count
+    assert "*GreaterThanOrEqual(DATE_KEY,20260201)" in physical_plan(sums)
+
+
+def test_job_totals_of_the_small_firm(copied, warehouse):
+    weekly = [
+        ("Beta", "S0", 3.5),
+        ("Beta", "S5", 4.0),
+        ("Gamma", "S1", 6.0),
+        ("Alpha", "S0", 5.0),
+        ("Delta", "S0", 7.0),
+    ]
+    expected = [
+        ("monthly", "Alpha", None, 30.0, 20.0, "mantencion", None),
+        ("monthly", "Beta", None, 3.75, 30.0, "proyecto", "Paquete de horas"),
+        ("monthly", "Gamma", None, 1.35, 0.0, "proyecto", "Llave en mano"),
+        ("monthly", "Delta", None, 9.0, 10.0, "mantencion", "Paquete de horas"),
+        *(("weekly", *pair, None, None, None) for pair in weekly),
+    ]
+    assert_rows(job_totals(copied[0], warehouse, DEFAULTS), expected)
+
+
+def test_a_workspace_frees_its_own_tables_and_no_others(spark):
+    rows, foreign = spark.range(3), scratch.materialize(spark.range(3))
+    with scratch.Workspace(spark) as work:
+        tables = [work.table(rows), work.table(rows), work.result(rows), foreign]
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+        work.free(tables[0], foreign)
+        assert [file.exists() for file in files] == [False, True, True, True]
+    assert [file.exists() for file in files] == [False, False, True, True]
