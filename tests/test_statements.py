@@ -8,18 +8,19 @@ from pathlib import Path
 import pytest
 
 import hourbook
-from hourbook.catalog import find_queries
+from hourbook.catalog import PACKAGES, find_queries
 from hourbook.statements import statement_of
 from tests.support import assert_matches_sql, physical_plan
 
 STATED = {name: query for name, query in find_queries().items() if statement_of(query)}
 
 
-def compare(spark, folder: str, name: str) -> None:
+def compare(spark, folder: str, name: str) -> int:
     result = STATED[name](spark, folder)
-    assert_matches_sql(result, folder, statement_of(STATED[name]))
+    rows = assert_matches_sql(result, folder, statement_of(STATED[name]))
     plan = physical_plan(result)
     assert not any(slow in plan for slow in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +40,10 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_query_matches_its_statement(comparisons, tables, name):
-    comparisons[tables, name].result()
+    assert comparisons[tables, name].result() > 0
 
 
 def test_every_statement_belongs_to_a_query():
-    files = Path(hourbook.__file__).parent.glob("**/sql/*.sql")
+    root = Path(hourbook.__file__).parent
+    files = (file for package in PACKAGES for file in root.glob(f"{package}/sql/*.sql"))
     assert sorted(file.stem for file in files) == sorted(STATED)
