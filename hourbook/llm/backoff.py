@@ -47,7 +47,7 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4) -> Da
         segments = work.table(numbered(cut_segments(docs, NOT_ALPHANUMERIC)))
         # One size at a time, so that the shuffle files of only one are on disk at once.
         sizes = (partial(_ngrams, size=size) for size in range(1, order + 1))
-        counts = [work.table(corpus_counts(segments, explode)) for explode in sizes]
+        counts = [corpus_counts(work, segments, explode) for explode in sizes]
         score = partial(_score, total=total_words(segments), backoff=backoff)
         scores = apply_counts(segments, counts, score, schema)
         per_word = F.try_divide("log10_score", "n_words")

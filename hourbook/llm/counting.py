@@ -9,6 +9,9 @@ A corpus has far too many n-grams to shuffle as one row each, so they travel in
 4. Spark groups the joined counts by segment, and hands them to the segment in its own order.
 
 However frequent an n-gram is, a segment sends it once, so no partition of the table is hot.
+
+With very many partitions, a segment would have only a few n-grams for each. It then sends wider
+ranges to relays, which add up the parts of several hundred senders and split them more finely.
 """
 
 from __future__ import annotations
@@ -26,10 +29,16 @@ from pyspark.sql import functions as F
 from hourbook.llm.arrays import bounded, offsets_of, pack, run_bounds, unpack
 from hourbook.llm.rows import keyed_texts
 from hourbook.llm.words import hash_words, split_words
+from hourbook.sources.scratch import Workspace
 
 SEGMENT_BYTES = 3 << 20
 GRAMS_PER_PARTITION = 1 << 20
 
+# The most parts into which a segment or a relay splits its n-grams.
+FAN_OUT = 512
+
+_PART = "sender bigint, partition bigint, packed binary"
+
 
 class Segment(NamedTuple):
     """Some documents: their row keys, their numbers of words, and the hashes of all those words."""
@@ -63,42 +72,57 @@ def total_words(segments: DataFrame) -> int:
     return segments.agg(F.sum("n_words")).first()[0] or 0
 
 
-def corpus_counts(segments: DataFrame, explode: Callable[[Segment], np.ndarray]) -> DataFrame:
-    """Count n-grams over all segments, and address the counts to the segments that have them.
+def corpus_counts(
+    work: Workspace, segments: DataFrame, explode: Callable[[Segment], np.ndarray]
+) -> DataFrame:
+    """A table of the n-grams' counts over all segments, addressed to the segments that have them.
 
     Args:
         segments: A materialized table of numbered segments.
         explode: The hashes that a segment adds to the counts, at most one for each of its words.
     """
-    span = np.uint64((1 << 64) // (total_words(segments) // GRAMS_PER_PARTITION + 2))
+    ranges, relays = total_words(segments) // GRAMS_PER_PARTITION + 2, 1
+    while ranges > FAN_OUT:
+        ranges, relays = -(-ranges // FAN_OUT), relays * FAN_OUT
+    span = (1 << 64) // (ranges * relays)
 
     def count_within_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                grams, counts = np.unique(explode(_open(batch, row)), return_counts=True)
-                partition = (grams // span).view(np.int64)
-                parts = run_bounds(partition)
-                packed = [pack(_gaps(grams[a:b]), _narrow(counts[a:b])) for a, b in parts]
-                yield pa.record_batch(
-                    {
-                        "segment": np.full(len(parts), batch["segment"][row].as_py()),
-                        "partition": partition[[start for start, _ in parts]],
-                        "packed": pa.array(packed, pa.binary()),
-                    }
-                )
-
-    def sum_and_join(parts: pa.Table) -> pa.Table:
-        gaps, counts = zip(*map(unpack, parts["packed"].to_pylist()))
-        grams = pa.array(np.concatenate([np.cumsum(part) for part in gaps]))
-        entry = grams.dictionary_encode().indices.to_numpy()
-        table = np.bincount(entry, np.concatenate(counts)).astype(np.int64)
-        joined = np.split(table[entry], offsets_of([len(part) for part in gaps])[1:-1])
-        packed = pa.array([pack(_narrow(part)) for part in joined], pa.binary())
-        return parts.select(["segment", "partition"]).append_column("packed", packed)
-
-    part = "segment bigint, partition bigint, packed binary"
-    partial = segments.mapInArrow(count_within_segments, part)
-    return partial.groupBy("partition").applyInArrow(sum_and_join, part)
+            for row, number in enumerate(batch["segment"].to_pylist()):
+                counted = np.unique(explode(_open(batch, row)), return_counts=True)
+                yield from _split(number, *counted, span * relays).to_batches()
+
+    return _look_up(work, segments.mapInArrow(count_within_segments, _PART), span, relays)
+
+
+def _look_up(work: Workspace, parts: DataFrame, span: int, relays: int) -> DataFrame:
+    """The total counts for each part, whose range holds `relays` partitions of `span` hashes."""
+
+    def sum_and_join(arrived: pa.Table) -> pa.Table:
+        grams, counts, sizes = _unpack_all(arrived)
+        entry = pa.array(grams).dictionary_encode().indices.to_numpy()
+        return _reply(arrived, np.bincount(entry, counts).astype(np.int64)[entry], sizes)
+
+    def pass_on(arrived: pa.Table) -> pa.Table:
+        grams, counts, _ = _unpack_all(arrived)
+        distinct, entry = np.unique(grams, return_inverse=True)
+        sums = np.bincount(entry, counts).astype(np.int64)
+        return _split(arrived["relay"][0].as_py(), distinct, sums, span * relays // FAN_OUT)
+
+    def pass_back(arrived: pa.Table, replies: pa.Table) -> pa.Table:
+        grams, _, sizes = _unpack_all(arrived)
+        return _reply(arrived, _totals(replies)[np.unique(grams, return_inverse=True)[1]], sizes)
+
+    if relays == 1:
+        return work.table(parts.groupBy("partition").applyInArrow(sum_and_join, _PART))
+    relay = F.col("partition") * relays + F.pmod(F.xxhash64("sender"), relays)
+    parts = work.table(parts.withColumn("relay", relay))
+    finer = parts.groupBy("relay").applyInArrow(pass_on, _PART)
+    replies = _look_up(work, finer, span, relays // FAN_OUT)
+    both = parts.groupBy("relay").cogroup(replies.groupBy("sender"))
+    totals = work.table(both.applyInArrow(pass_back, _PART))
+    work.free(parts, replies)
+    return totals
 
 
 def apply_counts(
@@ -115,13 +139,11 @@ def apply_counts(
     n_tables = len(tables)
 
     def hand_over(segment: pa.Table, parts: pa.Table) -> pa.Table:
-        counts = [[np.empty(0, np.uint8)] for _ in range(n_tables)]
-        for part in parts.sort_by("partition").to_pylist():
-            counts[part["table"]] += unpack(part["packed"])
-        return finish(_open(segment, 0), [np.concatenate(own).astype(np.int64) for own in counts])
+        own = (parts.filter(pc.equal(parts["table"], number)) for number in range(n_tables))
+        return finish(_open(segment, 0), list(map(_totals, own)))
 
     tagged = (table.withColumn("table", F.lit(number)) for number, table in enumerate(tables))
-    both = segments.groupBy("segment").cogroup(reduce(DataFrame.union, tagged).groupBy("segment"))
+    both = segments.groupBy("segment").cogroup(reduce(DataFrame.union, tagged).groupBy("sender"))
     return both.applyInArrow(hand_over, schema)
 
 
@@ -130,8 +152,38 @@ def _open(rows: pa.RecordBatch | pa.Table, row: int) -> Segment:
     return Segment(rows["keys"][row].values, counts, vocabulary[codes])
 
 
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=np.uint64(0))
+def _split(sender: int, grams: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Ascending hashes and their counts, as a part for each range of `span` hashes."""
+    partition = (grams // np.uint64(span)).view(np.int64)
+    bounds = run_bounds(partition)
+    packed = [
+        pack(np.diff(grams[start:end], prepend=np.uint64(0)), _narrow(counts[start:end]))
+        for start, end in bounds
+    ]
+    return pa.table(
+        {
+            "sender": np.full(len(bounds), sender),
+            "partition": partition[[start for start, _ in bounds]],
+            "packed": pa.array(packed, pa.binary()),
+        }
+    )
+
+
+def _unpack_all(parts: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The hashes and counts of all parts, one part after another, and the parts' sizes."""
+    gaps, counts = zip(*map(unpack, parts["packed"].to_pylist()))
+    return np.concatenate(list(map(np.cumsum, gaps))), np.concatenate(counts), list(map(len, gaps))
+
+
+def _reply(parts: pa.Table, totals: np.ndarray, sizes: list[int]) -> pa.Table:
+    packed = [pack(_narrow(own)) for own in np.split(totals, offsets_of(sizes)[1:-1])]
+    return parts.select(["sender", "partition"]).append_column("packed", pa.array(packed))
+
+
+def _totals(replies: pa.Table) -> np.ndarray:
+    """What one sender got back, in ascending order of hash."""
+    parts = (unpack(packed)[0] for packed in replies.sort_by("partition")["packed"].to_pylist())
+    return np.concatenate([np.empty(0, np.uint8), *parts]).astype(np.int64)
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

@@ -115,10 +115,12 @@ def _profile_documents(
 ) -> DataFrame:
     """A row of `_PROFILE` for each document, numbered by `node`."""
     segments = work.table(numbered(cut_segments(docs, WHITE_SPACE)))
-    frequencies = corpus_counts(segments, lambda segment: _shingle_sets(segment, shingle_words)[0])
+    frequencies = corpus_counts(
+        work, segments, lambda segment: _shingle_sets(segment, shingle_words)[0]
+    )
     profiles = apply_counts(
         segments,
-        [frequencies := work.table(frequencies)],
+        [frequencies],
         lambda segment, counts: _profile(segment, counts[0], least, shingle_words),
         _PROFILE,
     )

@@ -37,9 +37,12 @@ def backoff(gram, counts, total):
     )
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_scores_equal_brute_force(spark, monkeypatch, small_batches, like_a_cluster, order):
-    monkeypatch.setattr(counting, "GRAMS_PER_PARTITION", 20_000)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (3, 4), (5, 512)])
+def test_scores_equal_brute_force(
+    spark, monkeypatch, small_batches, like_a_cluster, order, fan_out
+):
+    monkeypatch.setattr(counting, "GRAMS_PER_PARTITION", 8_000)
+    monkeypatch.setattr(counting, "FAN_OUT", fan_out)
     rng = random.Random(order)
     sizes = [rng.randrange(40) for _ in range(60)] + [30_000]
     rows = [(number, ", ".join(prose(rng, size, 40))) for number, size in enumerate(sizes)]
