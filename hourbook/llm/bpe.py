@@ -23,7 +23,7 @@ from hourbook.llm.arrays import bounded, run_bounds
 from hourbook.llm.rows import KEY, keyed_texts
 from hourbook.llm.vocabulary import Vocabulary, in_task, share_tokenizer
 
-_BATCH_BYTES = 3 << 20
+_BATCH_BYTES = 2 << 20
 _BATCH_TOKENS = 1 << 19
 
 # The splitting pattern looks at four characters on either side of a boundary at most.
@@ -31,23 +31,32 @@ _PATTERN_BYTES = 16
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, leaf_chars: int = 32_768
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    leaf_chars: int = 32_768,
+    decode: bool = False,
 ) -> DataFrame:
     """The `doc_id` and `ids` of each row of `doc_id` and `text`; no ids for a null text.
 
     The ids are those that the tokenizers library gives the whole text, adding no special tokens.
-    `leaf_chars`, the length above which a text is halved, has no effect on them.
+    `leaf_chars`, the length above which a text is halved, has no effect on them. With `decode`, the
+    result is that of `decode_documents`, which this way needs no second Python worker per task.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be at least 1")
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
+    def with_ids(rows: pa.RecordBatch, ids: pa.ListArray, vocabulary: Vocabulary) -> pa.RecordBatch:
+        rows = rows.append_column("ids", ids)
+        is_whole = "leaf" not in rows.column_names
+        return rows.append_column("text", vocabulary.decode(ids)) if decode and is_whole else rows
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = None
         for batch in bounded(batches, "text", _BATCH_BYTES):
             vocabulary = vocabulary or in_task(definition)
             ids = vocabulary.encode(batch["text"])
-            yield batch.drop_columns(["text"]).append_column("ids", ids)
+            yield with_ids(batch.drop_columns(["text"]), ids, vocabulary)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
@@ -70,11 +79,11 @@ def encode_documents(
                 for leaves in batch["leaves"]
             ]
             ids = pa.array(ids, pa.list_(pa.int32()))
-            yield batch.drop_columns(["leaves"]).append_column("ids", ids)
+            yield with_ids(batch.drop_columns(["leaves"]), ids, vocabulary)
 
-    texts = keyed_texts(docs)
+    texts, result = keyed_texts(docs), "ids array<int>" + (", text string" if decode else "")
     is_long = F.coalesce(F.length("text") > leaf_chars, F.lit(False))
-    short = texts.where(~is_long).mapInArrow(encode, f"{KEY}, ids array<int>")
+    short = texts.where(~is_long).mapInArrow(encode, f"{KEY}, {result}")
     long = (
         texts.where(is_long)
         .mapInArrow(split, f"{KEY}, leaf bigint, text string")
@@ -83,10 +92,10 @@ def encode_documents(
         .mapInArrow(encode, f"{KEY}, leaf bigint, repeats bigint, ids array<int>")
         .groupBy("key", "repeats")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves"))
-        .mapInArrow(join, f"{KEY}, repeats bigint, ids array<int>")
-        .select("key", "ids", F.explode(F.sequence(F.lit(1), "repeats")))
+        .mapInArrow(join, f"{KEY}, repeats bigint, {result}")
+        .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
     )
-    return short.union(long.select("key", "ids")).select("key.doc_id", "ids")
+    return short.union(long.drop("repeats")).select("key.doc_id", *short.columns[1:])
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

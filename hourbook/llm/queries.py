@@ -157,7 +157,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """The columns of `token_digests` for any documents, followed by the `ids` themselves."""
-    return bpe.decode_documents(bpe.encode_documents(docs)).select(
+    return bpe.encode_documents(docs, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -63,8 +63,10 @@ def test_round_trip(spark, small_batches, leaf_chars):
     rng = random.Random(1)
     texts = ["".join(rng.choices(PIECES, k=size)) for size in (1, 10, 100, 5000)]
     rows = [*enumerate([*texts, "a" * 100_001, "中文" * 20_000]), *odd_documents(10, texts[2])]
-    decoded = decode_documents(encode_documents(documents(spark, rows), leaf_chars=leaf_chars))
-    assert_rows(decoded, [(doc_id, library_ids(text), text or "") for doc_id, text in rows])
+    expected = [(doc_id, library_ids(text), text or "") for doc_id, text in rows]
+    docs = documents(spark, rows)
+    assert_rows(decode_documents(encode_documents(docs, leaf_chars=leaf_chars)), expected)
+    assert_rows(encode_documents(docs, leaf_chars=leaf_chars, decode=True), expected)
 
 
 def test_any_ids_decode_as_in_the_library(spark):
