@@ -106,8 +106,7 @@ def _anchor(texts: DataFrame, window: int, width: int) -> DataFrame:
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):
-            parts = bounded([batch], "text", _HASHED_AT_ONCE)
-            found = pa.concat_arrays([_fragments(part["text"], window, width) for part in parts])
+            found = _fragments(batch["text"], window, width)
             yield batch.drop_columns(["text"]).append_column("fragments", found)
 
     described = {"digest": F.unhex(F.sha2("text", 256)), "size": F.octet_length("text")}
@@ -120,31 +119,41 @@ def _anchor(texts: DataFrame, window: int, width: int) -> DataFrame:
 
 
 def _fragments(texts: pa.Array, window: int, width: int) -> pa.ListArray:
+    """The bytes are hashed in pieces. A fragment that spans two pieces becomes two fragments."""
     data, offsets = bytes_of(texts)
+    pieces = []
+    for first in range(0, len(data) - window + 1, _HASHED_AT_ONCE):
+        piece = data[first : first + _HASHED_AT_ONCE + window - 1]
+        ends = offsets[slice(*offsets.searchsorted([first + 1, first + len(piece)]))]
+        cores, starts, *others = _fragments_of_piece(piece, ends - first, window, width)
+        pieces.append([cores, starts + first, *others])
+    cores, starts, *others = map(np.concatenate, zip(*pieces))
+    counts = np.diff(starts.searchsorted(offsets))
+    numbers = (starts - np.repeat(offsets[:-1], counts), *others)
+    columns = [cores.view(np.int64), *(values.astype(np.int32) for values in numbers)]
+    names = ["core", "start", "windows", "lead", "times"]
+    return lists(pa.StructArray.from_arrays(columns, names), counts)
+
+
+def _fragments_of_piece(
+    data: np.ndarray, text_ends: np.ndarray, window: int, width: int
+) -> list[np.ndarray]:
     hashes = _hash_substrings(data, window - width + 1)
     position_bits = np.uint64(32)
     least = hashes >> position_bits << position_bits | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while (step := min(covered, width - covered)) > 0:
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    for end in offsets[1:-1]:
-        least[end - window + 1 : end] = _NO_ANCHOR
+    for end in text_ends:
+        least[max(end - window + 1, 0) : end] = _NO_ANCHOR
 
-    begins = np.append(True, least[1:] != least[:-1])
-    starts = np.flatnonzero(begins)
+    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     windows = np.diff(starts, append=len(least))
     real = least[starts] != _NO_ANCHOR
     starts, windows = starts[real], windows[real]
     anchors = least[starts].astype(np.uint32)
     times = _count_successive(data, starts, hashes[anchors], window, width)
-    starts, windows, anchors, times = (
-        part[times > 0] for part in (starts, windows, anchors, times)
-    )
-    counts = np.diff(starts.searchsorted(offsets))
-    numbers = (starts - np.repeat(offsets[:-1], counts), windows, anchors - starts, times)
-    columns = [hashes[anchors].view(np.int64), *(values.astype(np.int32) for values in numbers)]
-    names = ["core", "start", "windows", "lead", "times"]
-    return lists(pa.StructArray.from_arrays(columns, names), counts)
+    return [part[times > 0] for part in (hashes[anchors], starts, windows, anchors - starts, times)]
 
 
 def _count_successive(
