@@ -72,7 +72,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("row.text", mention_pattern(F.col("names")), -1)
     pieces = F.zip_with(between, "replacements", lambda kept, new: F.concat_ws("", kept, new))
     text = F.when(F.isnull("replacements"), F.col("row.text")).otherwise(F.array_join(pieces, ""))
-    edited = keyed_rows(docs).join(edits, "key", "left")
+    # The edits grow with the corpus, so they are never broadcast.
+    edited = keyed_rows(docs).join(edits.hint("merge"), "key", "left")
     return edited.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
