@@ -65,11 +65,19 @@ def names_in(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """Matches each entity, and each of the names wherever it stands, also in capitals."""
     listed = F.array_join(F.reverse(F.sort_array(names)), "|")
-    people = F.concat(F.lit("|(?:"), listed, F.lit("|"), F.upper(listed), F.lit(f"){_WORD_ENDS}"))
+    people = F.concat(
+        F.lit(r"|(?=\p{Lu})(?:"), listed, F.lit("|"), F.upper(listed), F.lit(f"){_WORD_ENDS}")
+    )
     people = F.when(F.size(names) > 0, people).otherwise("")
     return F.concat(F.lit(f"{_WORD_STARTS}(?:{_ANY_KIND}"), people, F.lit(")"))
 
 
+def mentions_in(text: Column, names: Column) -> Column:
+    """All matches of `mention_pattern`; null for a text that lacks what every entity needs."""
+    possible = (F.size(names) > 0) | text.rlike("[0-9@]") | text.contains("AKIA")
+    return F.when(possible, F.regexp_extract_all(text, mention_pattern(names), 0))
+
+
 def dissect(mention: Column) -> Column:
     """A struct of the mention's `kind`, and of the `label`, `body` and `tail` that make it up."""
 

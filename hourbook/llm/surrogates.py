@@ -18,7 +18,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.llm.entities import denoted, dissect, is_number, mention_pattern, names_in
+from hourbook.llm.entities import (
+    denoted,
+    dissect,
+    is_number,
+    mention_pattern,
+    mentions_in,
+    names_in,
+)
 from hourbook.llm.names import GENDERED_ENDINGS, GIVEN_NAMES, LETTERS
 from hourbook.llm.rows import keyed_rows, keyed_texts
 from hourbook.sources.scratch import Workspace
@@ -79,7 +86,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
 def _find_mentions(docs: DataFrame) -> DataFrame:
     named = keyed_texts(docs).withColumn("names", names_in(F.col("text")))
-    mentions = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
+    mentions = mentions_in(F.col("text"), F.col("names"))
     return named.select("key", "names", mentions.alias("mentions"))
 
 
