@@ -5,9 +5,11 @@ Texts meet only on a shared signature, and every close pair is sure to share one
 1. Cut into blocks, a target keeps all but two of them under two edits. That gives few signatures
    per text, and usually few texts per signature.
 2. Texts that differ only in a short stretch, like numbered branches of one company, crowd under
-   one such signature. Their shared blocks are stripped, and the rest is cut into blocks again.
-3. Once that rest is short, they meet on what remains of it after deleting up to two characters.
-   That takes more signatures, but each is shared only by texts that are nearly equal.
+   one such signature. They meet instead on what remains after deleting up to two characters. That
+   takes many more signatures, but each is shared only by texts that are nearly equal.
+
+The deletions of a text grow with the square of its length. So does the size at which a crowd
+begins, and a long text is never expanded where comparing it directly is cheaper.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from hourbook.sources.scratch import checkpoint
 MAX_EDITS = 2
 BLOCKS = 6
 CROWD = 256
-SHORT = 24
+USUAL_LENGTH = 24
 
 
 def near_matches(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -30,36 +32,24 @@ def near_matches(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) ->
     Args:
         queries: Distinct texts in the column `query`.
         targets: Distinct texts in the column `target`.
-        crowd: Above this many targets, a signature is handed to the finer method. The result is
-            the same for any value.
+        crowd: Above this many targets of the usual length, a signature is handed to the finer
+            method. The result is the same for any value.
     """
-    candidates = _candidates(_whole(queries, "query"), _whole(targets, "target"), crowd)
-    distance = F.levenshtein("query", "target", MAX_EDITS)
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
-
-
-def _whole(texts: DataFrame, column: str) -> DataFrame:
-    return texts.select(column, F.col(column).alias("rest"), F.lit(0).alias("signature"))
-
-
-def _candidates(queries: DataFrame, targets: DataFrame, crowd: int) -> DataFrame:
-    """Pairs that include all with the same `signature` and a `rest` within two edits."""
     probes = _block_signatures(queries, "query", slack=MAX_EDITS)
     index = _block_signatures(targets, "target", slack=0)
-    sizes = index.groupBy("signature").agg(
-        (F.count("*") > crowd).alias("crowded"), (F.max(F.length("rest")) <= SHORT).alias("short")
-    )
+    limit = crowd * F.greatest(F.max(F.length("target")) / USUAL_LENGTH, F.lit(1)) ** 2
+    sizes = index.groupBy("signature").agg((F.count("*") > limit).alias("crowded"))
     hits = checkpoint(_meet(probes, sizes))
-    pairs = _meet(hits.where("NOT crowded"), index).select("query", "target")
-    for (short,) in hits.where("crowded").select("short").distinct().collect():
-        asking = hits.where(F.col("crowded") & (F.col("short") == short))
-        members = _meet(index, asking.select("signature").distinct())
-        if short:
-            finer = _meet(_deletions(asking, "query"), _deletions(members, "target"))
-        else:
-            finer = _candidates(asking, checkpoint(members), crowd)
-        pairs = pairs.union(finer.select("query", "target"))
-    return pairs
+    candidates = _meet(hits.where(~F.col("crowded")), index).select("query", "target")
+
+    crowded = hits.where("crowded")
+    if not crowded.isEmpty():
+        members = _meet(index, crowded.select("signature").distinct())
+        finer = _meet(_deletions(crowded, "query"), _deletions(members, "target"))
+        candidates = candidates.unionByName(finer.drop("signature"))
+
+    distance = F.levenshtein("query", "target", MAX_EDITS)
+    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
 
 
 def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -72,7 +62,7 @@ def _each(first: Column | int, last: Column | int) -> Column:
 
 
 def _block_signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
-    """A signature of the `rest` without blocks i and j, and those two as the new rest.
+    """What is left of a text without blocks i and j.
 
     A query doesn't know how its edits moved the target's blocks. It tries every way in which
     blocks i and j can have grown or shrunk by `slack` characters in all.
@@ -83,37 +73,31 @@ def _block_signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
     def start(block: Column) -> Column:
         return (block * size / BLOCKS).cast("int")
 
-    def block(number: Column, moved: Column | int, grown: Column) -> Column:
-        length = start(number + 1) - start(number) + grown
-        return F.substr("rest", start(number) + moved + 1, length)
-
-    before = F.left("rest", start(i))
-    between = F.substr("rest", start(i + 1) + grown_i + 1, start(j) - start(i + 1))
-    after = F.right("rest", size - start(j + 1))
-    signature = F.xxhash64("signature", size, i, j, before, between, after)
-    rest = F.concat(block(i, 0, grown_i), block(j, grown_i, grown_j))
+    before = F.left(column, start(i))
+    between = F.substr(column, start(i + 1) + grown_i + 1, start(j) - start(i + 1))
+    after = F.right(column, size - start(j + 1))
     return (
-        spread(texts.select(column, "rest", "signature"))
+        spread(texts.select(column))
         .withColumn("i", _each(0, BLOCKS - 2))
         .withColumn("j", _each(i + 1, BLOCKS - 1))
         .withColumn("grown_i", _each(-slack, slack))
         .withColumn("grown_j", _each(-spare, spare))
-        .withColumn("target_size", F.length("rest") - grown_i - grown_j)
-        .select(column, rest.alias("rest"), signature.alias("signature"))
+        .withColumn("target_size", F.length(column) - grown_i - grown_j)
+        .select(column, F.xxhash64(size, i, j, before, between, after).alias("signature"))
     )
 
 
 def _deletions(texts: DataFrame, column: str) -> DataFrame:
-    """What is left of a `rest` without up to two characters. Past its end, nothing is deleted."""
+    """What is left of a text without up to two characters. A place past the end deletes nothing."""
 
     def without(text: str, place: str) -> Column:
         return F.overlay(text, F.lit(""), place, 1)
 
     return (
-        spread(texts.select(column, "rest", "signature").distinct())
-        .withColumn("i", _each(1, F.length("rest") + 1))
-        .withColumn("shorter", without("rest", "i"))
+        spread(texts.select(column).distinct())
+        .withColumn("i", _each(1, F.length(column) + 1))
+        .withColumn("shorter", without(column, "i"))
         .withColumn("j", _each(F.col("i"), F.length("shorter") + 1))
-        .select(column, F.xxhash64("signature", without("shorter", "j")).alias("signature"))
+        .select(column, F.xxhash64(without("shorter", "j")).alias("signature"))
         .distinct()
     )

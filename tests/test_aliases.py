@@ -107,7 +107,8 @@ def test_no_near_match_is_missed(spark, crowd):
     assert_rows(found, expected)
 
 
-def test_a_crowd_of_very_long_names_is_split_again(spark):
+def test_a_few_very_long_names_are_compared_without_deletions(spark, monkeypatch):
+    monkeypatch.delattr("hourbook.operators.similarity._deletions")
     stem = "".join(Random(3).choices("abcdefgh ", k=1_500))
     targets = [(f"{stem[:700]}{number}{stem[700:]}",) for number in range(100, 400, 3)]
     found = near_matches(
