@@ -31,7 +31,15 @@ KINDS = ["mantencion"] * 3 + ["proyecto"] * 3
 KINDS += [" MANTENCION\t", "mantención", "Proyecto", "proyecto\xa0", "capacitacion", " ", "", None]
 MODALITIES = ["Paquete de horas", "Gran PAQUETE", "paquete", "Por hora", "", None]
 STATUSES = [RUNNING] * 6 + [CLOSED] * 4 + ["Detenido", "EN EJECUCION", "Cerrado ", "", None]
-PROJECT_NAMES = ["Soporte fase_2", "Soporte fase 2", "100% remoto", "a\nb", "x" * 40_000, "", None]
+PROJECT_NAMES = [
+    "Soporte fase_2",
+    "Soporte fase 2",
+    "100% Bolsa de horas",
+    "a\nb",
+    "x" * 40_000,
+    "",
+    None,
+]
 SCENARIOS = [LOGGED] * 14 + [PLANNED] * 3 + ["registro horas", LOGGED + " ", "", None]
 HOURS = ["0.15", "0.45", "0.75", "1.35", 1, 2, 2, 4, 4, 8, 8]
 HOURS += [13, 24, "24.01", 300, 0, -2, -25, None]

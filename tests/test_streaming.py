@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -158,11 +159,15 @@ def test_no_id_is_issued_twice_beyond_64_bits(spark, tmp_path):
     assert_rows(registered, [("Alpha", f"c{2**63}", 1), ("Beta", f"c{2**63 + 1}", 2)])
 
 
-@pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_a_source_may_grow_from_one_file_to_many(spark, awkward_folder, tmp_path, query):
+def test_a_source_may_grow_from_one_file_to_many(spark, awkward_folder, tmp_path):
+    grow = partial(rerun_on_a_growing_source, spark, awkward_folder)
+    side_by_side(spark, *(partial(grow, tmp_path / query.__name__, query) for query in STREAMS))
+
+
+def rerun_on_a_growing_source(spark, awkward_folder: str, tmp_path: Path, query) -> None:
     table = "state_documents" if query is clients.stream_document_sync else "time_entries"
     inputs, source = read_inputs(awkward_folder), tmp_path / "source"
-    source.mkdir()
+    source.mkdir(parents=True)
     for other in inputs.keys() - {table}:
         (source / f"{other}.parquet").symlink_to(f"{awkward_folder}/{other}.parquet")
     arrived = []
