@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.classifier import Model, fit, score
-from hourbook.operators.ordering import first_rows
 from hourbook.sources.scratch import Workspace
 
 THRESHOLD = 0.3
@@ -40,11 +40,13 @@ def train_model(
     with Workspace(docs.sparkSession) as work:
         labelled = work.table(sizes.join(marks, "doc_id"))
         base_rate = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-        fitting = labelled.where(F.col("bytes") <= bytes_per_label)
-        drawn = first_rows(fitting, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], rows_per_label)
-        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("place"))
-        drawn = drawn.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_label)
-        sample = texts.join(F.broadcast(drawn), "doc_id").select("place", "toxic", "text").toArrow()
+        drawn = [
+            (place, label, doc_id)
+            for label in (0, 1)
+            for place, doc_id in enumerate(_draw(labelled, label, rows_per_label, bytes_per_label))
+        ]
+    chosen = docs.sparkSession.createDataFrame(drawn, "place int, toxic int, doc_id bigint")
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("place", "toxic", "text").toArrow()
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), base_rate, steps)
 
@@ -59,6 +61,14 @@ def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> D
     return docs.where(_score_of_text(docs, model) < threshold)
 
 
+def _draw(labelled: DataFrame, label: int, most_rows: int, most_bytes: int) -> list[int]:
+    """The first ids of a label in the order of their hashes, as far as both bounds allow."""
+    fitting = labelled.where((F.col("toxic") == label) & (F.col("bytes") <= most_bytes))
+    first = fitting.orderBy(F.xxhash64("doc_id"), "doc_id").take(most_rows)
+    so_far = accumulate(row.bytes for row in first)
+    return [row.doc_id for row, size in zip(first, so_far) if size <= most_bytes]
+
+
 def _score_of_text(docs: DataFrame, model: Model) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
