@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hourbook.llm.memory import release_memory
+
 # Odd constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -76,6 +78,7 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in run_bounds(offsets_of(lengths)[:-1] // size):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def pack(*arrays: np.ndarray) -> bytes:

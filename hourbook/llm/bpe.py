@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import bounded, run_bounds
+from hourbook.llm.memory import release_memory
 from hourbook.llm.rows import KEY, keyed_texts
 from hourbook.llm.vocabulary import Vocabulary, in_task, share_tokenizer
 
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 _BATCH_TOKENS = 1 << 19
 
 # The splitting pattern looks at four characters on either side of a boundary at most.
@@ -57,6 +58,8 @@ def encode_documents(
             vocabulary = vocabulary or in_task(definition)
             ids = vocabulary.encode(batch["text"])
             yield with_ids(batch.drop_columns(["text"]), ids, vocabulary)
+        del vocabulary
+        release_memory()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _BATCH_BYTES):

@@ -21,12 +21,14 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import bounded, offsets_of, pack, run_bounds, unpack
+from hourbook.llm.memory import release_memory
 from hourbook.llm.rows import keyed_texts
 from hourbook.llm.words import hash_words, split_words
 from hourbook.sources.scratch import Workspace
@@ -99,8 +101,9 @@ def _look_up(work: Workspace, parts: DataFrame, span: int, relays: int) -> DataF
     """The total counts for each part, whose range holds `relays` partitions of `span` hashes."""
 
     def sum_and_join(arrived: pa.Table) -> pa.Table:
+        release_memory()
         grams, counts, sizes = _unpack_all(arrived)
-        entry = pa.array(grams).dictionary_encode().indices.to_numpy()
+        entry = pd.factorize(grams)[0]
         return _reply(arrived, np.bincount(entry, counts).astype(np.int64)[entry], sizes)
 
     def pass_on(arrived: pa.Table) -> pa.Table:
@@ -140,7 +143,9 @@ def apply_counts(
 
     def hand_over(segment: pa.Table, parts: pa.Table) -> pa.Table:
         own = (parts.filter(pc.equal(parts["table"], number)) for number in range(n_tables))
-        return finish(_open(segment, 0), list(map(_totals, own)))
+        finished = finish(_open(segment, 0), list(map(_totals, own)))
+        release_memory()
+        return finished
 
     tagged = (table.withColumn("table", F.lit(number)) for number, table in enumerate(tables))
     both = segments.groupBy("segment").cogroup(reduce(DataFrame.union, tagged).groupBy("sender"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.llm.memory import limit_batches
+
 KEY = "key struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -18,7 +20,8 @@ def row_key() -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The `key` and `text` of each row."""
+    """The `key` and `text` of each row, ready to be sent to Python."""
+    limit_batches(docs.sparkSession)
     return docs.select(row_key(), "text")
 
 

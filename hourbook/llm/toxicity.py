@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.classifier import Model, fit, score
+from hourbook.llm.memory import limit_batches, release_memory
 from hourbook.sources.scratch import Workspace
 
 THRESHOLD = 0.3
@@ -70,11 +71,13 @@ def _draw(labelled: DataFrame, label: int, most_rows: int, most_bytes: int) -> l
 
 
 def _score_of_text(docs: DataFrame, model: Model) -> Column:
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(score(Model(*shared.value), texts))
+        release_memory()
 
     return toxicity("text")

@@ -20,7 +20,7 @@ from hourbook.llm.arrays import bytes_of, lists, offsets_of
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # A task remembers the ids of about this many words.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 
 # The bytes that a byte-level vocabulary writes as themselves. It numbers the others from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
