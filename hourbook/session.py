@@ -16,6 +16,12 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed JSON, the default floor for a task, takes seconds to parse.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One job generates more classes than the default cache holds, and loops reuse all of theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
