@@ -5,7 +5,7 @@ up each table. Until it appears, readers see the previous version, so a run can
 simply be started again. Nothing is overwritten or deleted:
 
     <location>/_commits/0000000002.json
-    <location>/<table>/write=<id>/[<split column>=<value>/]part-*
+    <location>/<table>/write=<id>[-<generation>]/[<split column>=<value>/]part-*
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import Any, Literal
 from urllib.parse import unquote
 
@@ -73,12 +74,13 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class Change:
-    """Rows waiting to be committed to a table. Made by the methods of `Table`."""
+    """Rows waiting to be committed to a table. Made by `Table` and by `Store.merge_appends`."""
 
     table: Table
     rows: DataFrame
-    mode: Literal["replace", "append", "replace_parts"]
+    mode: Literal["replace", "append", "replace_parts", "merge"]
     parts: frozenset[str] = frozenset()
+    generation: int = 0
 
 
 class Store:
@@ -139,8 +141,27 @@ class Store:
         self.version += 1
         self.marks, self._folders = commit["marks"], folders
 
+    def merge_appends(self, table: Table, every: int) -> None:
+        """Once `every` writes of one generation have piled up, rewrite them as one of the next.
+
+        The rows stay the same. The folders that a commit lists, and the times that a row is
+        rewritten, both grow only with the logarithm of the number of appends.
+        """
+        if every < 2:
+            raise ValueError("it takes at least two writes to merge")
+        base = f"{self.location}/{table.name}"
+        for generation in count():
+            listed = self._folders.get(table.name, [])
+            due = [folder for folder in listed if _generation_of(folder) == generation]
+            if len(set(map(_write_of, due))) < every:
+                return
+            rows = table.read(self.spark, base, [f"{base}/{folder}" for folder in due])
+            self.commit(Change(table, rows, "merge", generation=generation + 1))
+
     def _write(self, change: Change) -> list[str]:
         folder = f"write=w{uuid.uuid4().hex[:16]}"
+        if change.generation:
+            folder += f"-{change.generation}"
         path = f"{self.location}/{change.table.name}/{folder}"
         change.table.write(change.rows, path)
         if change.table.split_by is None:
@@ -155,6 +176,14 @@ class Store:
         return f"{self.location}/_commits/{version:010d}.json"
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _generation_of(folder: str) -> int:
+    return int(_write_of(folder).partition("-")[2] or 0)
+
+
 def _part_of(folder: str) -> str:
     value = folder.rpartition("=")[2]
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
@@ -166,5 +195,8 @@ def _apply(change: Change, before: list[str], written: list[str]) -> list[str]:
         return written
     if change.mode == "append":
         return before + written
+    if change.mode == "merge":
+        merged = change.generation - 1
+        return [folder for folder in before if _generation_of(folder) != merged] + written
     replaced = change.parts | {_part_of(folder) for folder in written}
     return [folder for folder in before if _part_of(folder) not in replaced] + written

@@ -102,6 +102,7 @@ class StreamJob:
         rows: The streaming DataFrame, derived from the `feed`.
         step: Turns one batch of those rows into changes to the `store`.
         stateful: Whether the rows come out of an operator that keeps state between batches.
+        merge_every: After how many appends to a table they are merged into one folder.
     """
 
     name: str
@@ -111,6 +112,7 @@ class StreamJob:
     step: Callable[[DataFrame], Sequence[Change]]
     output_mode: str = "append"
     stateful: bool = False
+    merge_every: int = 100
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start, or resume. Without an `interval`, the query ends once it has caught up."""
@@ -136,4 +138,8 @@ class StreamJob:
             return
         # Stateful streams have adaptive execution turned off, but the step is a plain batch job.
         with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self.store.commit(*self.step(batch), **{self.name: number})
+            changes = self.step(batch)
+            self.store.commit(*changes, **{self.name: number})
+        for change in changes:
+            if change.mode == "append":
+                self.store.merge_appends(change.table, self.merge_every)
