@@ -112,10 +112,8 @@ def _read_member(window: _Window, most: int) -> Iterator[Record | Gap]:
         nonlocal consumed
         inflater = zlib.decompressobj(wbits=31)
         while not inflater.eof:
-            at = consumed - window.position
-            if not window.holds(at + 1):
+            if not (chunk := _next_chunk(window, consumed - window.position)):
                 raise EOFError
-            chunk = window.data[at : at + CHUNK_BYTES]
             content = inflater.decompress(chunk)
             consumed += len(chunk) - len(inflater.unused_data)
             yield content
@@ -127,8 +125,9 @@ def _read_member(window: _Window, most: int) -> Iterator[Record | Gap]:
                 window.advance(start - window.position)
                 yield from held
                 held = []
-            held.append(entry._replace(start=start, end=consumed))
-            start = consumed
+            # One byte is kept back, since after damage the search begins at the second.
+            held.append(entry._replace(start=start, end=consumed - 1))
+            start = consumed - 1
     except EOFError:
         raise _Damage("gzip member cut short") from None
     except zlib.error:
@@ -138,6 +137,14 @@ def _read_member(window: _Window, most: int) -> Iterator[Record | Gap]:
     yield from [*held[:-1], held[-1]._replace(end=consumed)]
 
 
+def _next_chunk(window: _Window, at: int) -> bytearray:
+    """It ends before any gzip signature, so a member that is cut short can't swallow the next."""
+    reach = at + CHUNK_BYTES + len(_GZIP_SIGNATURE)
+    window.holds(reach)
+    signature = window.data.find(_GZIP_SIGNATURE, at + 1, reach)
+    return window.data[at : signature if signature >= 0 else at + CHUNK_BYTES]
+
+
 def _read_record(window: _Window, most: int) -> Record:
     if not _VERSION_LINE.match(window.data):
         raise _Damage("no version line")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -32,6 +33,9 @@ _COMPRESSION_LEVEL = 3
 # The characters that a URL may hold without being percent-encoded, besides letters and digits.
 _URL_MARKS = "%:/?#[]@!$&'()*+,;="
 
+# Some servers end their header lines with a line feed alone.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n|\Z")
+
 _ENTRY = pa.schema(
     {
         "path": pa.string(),
@@ -220,5 +224,5 @@ def _describe(entry: Record | Gap) -> dict:
     if isinstance(entry, Gap):
         return place | {"problem": entry.problem}
     is_http = entry.headers.get("content-type", "").lower().startswith("application/http")
-    payload = entry.block.partition(b"\r\n\r\n")[2] if is_http else entry.block
+    payload = _HTTP_HEADER_END.split(entry.block, maxsplit=1)[1] if is_http else entry.block
     return place | {"headers": list(entry.headers.items()), "payload": payload}

@@ -77,6 +77,31 @@ def test_a_file_compressed_as_a_whole():
     assert blocks[:5] == BLOCKS and blocks[-1] == b"later" and len(gaps) == 1
 
 
+@pytest.mark.parametrize("chunk", [1, 1 << 20])
+def test_a_member_cut_anywhere_never_swallows_the_next(chunk):
+    earlier = [b"text %d " % number * number for number in range(12)]
+    whole = gzip.compress(b"".join(map(record, earlier)), mtime=0)
+    for cut in range(1, len(whole)):
+        blocks, gaps = read(whole[:cut] + gzip.compress(record(b"later"), mtime=0), chunk)
+        assert blocks == [*earlier[: len(blocks) - 1], b"later"]
+        assert gaps[-1][1] == cut
+
+
+def test_an_archive_stored_inside_a_member_stays_there():
+    nested = gzip.compress(record(BLOCKS[3])) * 2
+    assert read(gzip.compress(record(nested) * 3, compresslevel=0)) == ([nested] * 3, [])
+
+
+def test_http_headers_may_end_in_bare_line_feeds(spark, tmp_path):
+    body = b"one\r\n\r\ntwo\n\nthree"
+    blocks = [end.join([b"HTTP/1.0 200 OK", b"Server: x", b"", body]) for end in (b"\n", b"\r\n")]
+    records = b"".join(map(record, [*blocks, b"HTTP/1.0 304 Not Modified\r\n"]))
+    as_http = records.replace(b"resource\r\n", b"response\r\nContent-Type: application/http\r\n")
+    (tmp_path / "old.warc").write_bytes(as_http)
+    rows = read_archives(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [row.payload for row in rows] == [body, body, b""]
+
+
 def test_round_trip_with_revisits(spark, tmp_path, small_batches, like_a_cluster):
     enough, short, long = "é" * 50, "x" * 99, "WARC/1.1\r\n\r\n" * 500_000
     expected = [
