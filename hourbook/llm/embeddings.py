@@ -4,6 +4,10 @@ A pass gives each vector the signs of 63 random projections as its signature, so
 it, and compares each with a bounded window of successors (Charikar, "Similarity estimation
 techniques from rounding algorithms", 2002). The verified pairs of all passes are united.
 
+Where vectors lie close together, more of them share their leading bits than a window holds. Such
+runs are measured, and compared whole, block against block. So two vectors that share those bits in
+any pass are always compared, and the work for a dense group grows with the square of its size.
+
 A crowd of near copies can be larger than any window, and its pairs are too many to list. So pairs
 of two vectors with many links are only used to connect them. Their links are then counted exactly,
 block against block within each component.
@@ -12,14 +16,14 @@ block against block within each component.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hourbook.llm.arrays import lowest_connected, run_bounds
@@ -39,6 +43,10 @@ CROWD_BLOCK = 2048
 _WINDOWS_PER_SPAN = 4
 _ROWS_AT_ONCE = 256
 
+_SIGNED = ["order", "signature", "node"]
+_RUN = ["order", "prefix"]
+_EDGES = "a bigint, b bigint, listed boolean"
+
 
 def link_vectors(
     vectors: DataFrame,
@@ -61,18 +69,21 @@ def link_vectors(
     with Workspace(vectors.sparkSession) as work:
         rows = work.table(_normalize(vectors))
         usable = rows.dropna(subset="vector").select("node", "vector")
-        numbers = range(seed, seed + (passes or passes_needed(usable.count(), threshold, window)))
-        found = reduce(
-            DataFrame.union,
-            [
-                work.table(_run_passes(usable, some, threshold, window))
-                for some in batched(numbers, PASSES_AT_ONCE)
-            ],
-        )
+        count = usable.count()
+        numbers = range(seed, seed + (passes or passes_needed(count, threshold, window)))
+        batches = list(batched(numbers, PASSES_AT_ONCE))
+        found = _unite(work, (_run_passes(usable, some, threshold, window) for some in batches))
         found = work.table(found.distinct())
-        labelled = work.table(label_components(rows.drop("vector"), "node", found.select("a", "b")))
-        crowded = work.table(found.where("NOT listed").select(F.col("a").alias("node")).distinct())
-        crowds = work.table(crowded.join(labelled.drop("vec_id"), "node").join(usable, "node"))
+        labelled, crowds = _connect(work, rows, found)
+        if count > window + 1:
+            bits = math.floor(_leading_bits(count, window))
+            runs = (_long_runs(work, usable, crowds, some, bits, window) for some in batches)
+            distant = _unite(work, (_compare_runs(members, threshold) for members in runs))
+            missed = work.table(distant.subtract(found))
+            if not missed.isEmpty():
+                found = found.union(missed)
+                labelled, crowds = _connect(work, rows, found)
+        crowded = crowds.select("node")
         links = _count_listed(found.where("listed"), crowded).union(
             _count_within_crowds(work, crowds, threshold)
         )
@@ -91,14 +102,31 @@ def link_vectors(
 def passes_needed(count: int, threshold: float, window: int, miss: float = 0.001) -> int:
     """Passes after which a pair right at the threshold is missed at most with the chance `miss`.
 
-    Two vectors meet if they agree in so many leading bits that at most a window of others do too.
-    That number of bits assumes vectors that point in all directions alike.
+    Two vectors meet if they agree in their leading bits, however many others do too. The chance
+    of that depends on their angle alone.
     """
-    bits = math.log2(max(count / window, 1))
-    meet = (1 - math.acos(threshold) / math.pi) ** bits
+    meet = (1 - math.acos(threshold) / math.pi) ** _leading_bits(count, window)
     return 1 if meet == 1 else math.ceil(math.log(miss) / math.log1p(-meet))
 
 
+def _leading_bits(count: int, window: int) -> float:
+    """So many bits divide the vectors into runs that hold one window on average."""
+    return math.log2(max(count / window, 1))
+
+
+def _unite(work: Workspace, parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, computed in turn so that their shuffle files don't pile up."""
+    return reduce(DataFrame.union, map(work.table, parts))
+
+
+def _connect(work: Workspace, rows: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `component` of every row, and the crowded vectors with theirs."""
+    labelled = work.table(label_components(rows.drop("vector"), "node", found.select("a", "b")))
+    crowded = found.where("NOT listed").select(F.col("a").alias("node")).distinct()
+    crowds = crowded.join(labelled.drop("vec_id"), "node").join(rows.drop("vec_id"), "node")
+    return labelled, work.table(crowds)
+
+
 def _normalize(vectors: DataFrame) -> DataFrame:
     """A numbered `node` for each row, whose `vector` is null unless it has a direction."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -120,10 +148,8 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.sqrt(np.outer((left**2).sum(axis=1), (right**2).sum(axis=1)))
 
 
-def _run_passes(
-    usable: DataFrame, passes: Sequence[int], threshold: float, window: int
-) -> DataFrame:
-    """Each verified pair `a` < `b` as `listed`, or else an edge from `a` into its crowd."""
+def _sign(usable: DataFrame, passes: Sequence[int]) -> DataFrame:
+    """The `signature` of each `node` in each `order`, which stands for a pass and a length."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,40 +161,100 @@ def _run_passes(
                     planes = np.random.default_rng(number).normal(size=(length, SIGNATURE_BITS))
                     signature = (matrix @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))
                     order = np.full(len(rows), number << 32 | length)
-                    yield pa.record_batch([order, signature, rows["node"]], signed_columns)
+                    yield pa.record_batch([order, signature, rows["node"]], _SIGNED)
+
+    return usable.mapInArrow(sign, "`order` bigint, signature bigint, node bigint")
+
+
+def _run_passes(
+    usable: DataFrame, passes: Sequence[int], threshold: float, window: int
+) -> DataFrame:
+    """Each verified pair `a` < `b` as `listed`, or else an edge from `a` into its crowd."""
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
         runs = (rows[start:end] for start, end in run_bounds(rows["order"].to_numpy()))
         return pa.concat_tables(_compare_neighbours(run, threshold, window) for run in runs)
 
-    signed_columns = ["order", "signature", "node"]
-    signed = usable.mapInArrow(sign, "`order` bigint, signature bigint, node bigint")
-    placed = number_rows(signed, signed_columns).drop("signature")
+    placed = number_rows(_sign(usable, passes), _SIGNED).drop("signature")
     span = _WINDOWS_PER_SPAN * window
     own, previous = (
         F.expr(f"greatest(place - {back:d}, 0) DIV {span:d}") for back in (1, window + 1)
     )
     spans = placed.join(usable, "node").withColumn("span", F.explode(F.sequence(previous, own)))
-    return spans.groupBy("span").applyInArrow(compare, "a bigint, b bigint, listed boolean")
+    return spans.groupBy("span").applyInArrow(compare, _EDGES)
 
 
 def _compare_neighbours(rows: pa.Table, threshold: float, window: int) -> pa.Table:
     matrix, node = _matrix(rows["vector"]), rows["node"].to_numpy()
     pairs = []
-    degree, root = np.zeros(len(node), np.int64), np.arange(len(node))
     for start in range(0, len(node), _ROWS_AT_ONCE):
         end = start + _ROWS_AT_ONCE
         similar = _cosines(matrix[start:end], matrix[start : end + window]) >= threshold
         pairs.append(np.array(np.nonzero(np.triu(np.tril(similar, window), 1)), np.int32) + start)
-        degree += np.bincount(pairs[-1].ravel(), minlength=len(node))
-        root = lowest_connected(len(node), *root[pairs[-1]])[root]
-    crowded = degree > min(CROWD, window // 2)
+    return _edges(node, pairs, min(CROWD, window // 2))
+
+
+def _edges(node: np.ndarray, pairs: list[np.ndarray], crowd: int) -> pa.Table:
+    """List pairs of positions in `node`. If both have over `crowd` links, only connect them."""
+    degree, root = np.zeros(len(node), np.int64), np.arange(len(node))
+    for ends in pairs:
+        degree += np.bincount(ends.ravel(), minlength=len(node))
+        root = lowest_connected(len(node), *root[ends])[root]
+    crowded = degree > crowd
     listed = np.hstack([ends[:, ~crowded[ends].all(axis=0)] for ends in pairs])
     a, b = np.hstack([np.sort(node[listed], axis=0), [node[crowded], node[root[crowded]]]])
     return pa.table({"a": a, "b": b, "listed": np.arange(len(a)) < listed.shape[1]})
 
 
+def _long_runs(
+    work: Workspace,
+    usable: DataFrame,
+    crowds: DataFrame,
+    passes: Sequence[int],
+    bits: int,
+    window: int,
+) -> DataFrame:
+    """The members of each run of equal leading bits whose ends lie more than a window apart.
+
+    The largest crowd within a run is its core. Those vectors are connected already and their links
+    are counted later, so they need not be compared with each other in every pass.
+    """
+    prefix = F.shiftright("signature", SIGNATURE_BITS - bits).alias("prefix")
+    signed = _sign(usable, passes).select("order", prefix, "node")
+    signed = work.table(signed.join(crowds.select("node", "component"), "node", "left"))
+    shares = signed.groupBy(*_RUN, "component").agg(
+        F.count("*").alias("size"), F.count("component").alias("core")
+    )
+    sizes = shares.groupBy(*_RUN).agg(
+        F.sum("size").alias("size"),
+        F.max("core").alias("core"),
+        F.max(F.struct("core", "component")).component.alias("largest"),
+    )
+    members = join_lookup(signed, sizes.where(F.col("size") > window + 1), _RUN)
+    in_core = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+    return members.withColumn("in_core", in_core).join(usable, "node")
+
+
+def _compare_runs(members: DataFrame, threshold: float) -> DataFrame:
+    """Edges like those of `_run_passes`, for all pairs of a run with an end outside its core."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        matrix = _matrix(rows["vector"])
+        left, right = (np.flatnonzero(pc.equal(rows["block"], rows[side])) for side in "ab")
+        one_block = rows["a"][0] == rows["b"][0]
+        pairs = [np.empty((2, 0), np.int32)]
+        for start in range(0, len(left), _ROWS_AT_ONCE):
+            some = left[start : start + _ROWS_AT_ONCE]
+            others = right[start:] if one_block else right
+            similar = _cosines(matrix[some], matrix[others]) >= threshold
+            first, second = np.nonzero(np.triu(similar, 1) if one_block else similar)
+            pairs.append(np.array([some[first], others[second]], np.int32))
+        return _edges(rows["node"].to_numpy(), pairs, CROWD)
+
+    return _tiles(members, _RUN).applyInArrow(compare, _EDGES)
+
+
 def _count_listed(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
     """A link for both ends of each pair, unless the pair lies within a crowd."""
     for end in "ab":
@@ -202,26 +288,37 @@ def _count_within_crowds(work: Workspace, crowds: DataFrame, threshold: float) -
     members = work.table(members.drop("leader"))
 
     sizes = members.groupBy("component").agg(
-        F.count_if("in_core").alias("core"),
-        F.ceil(F.count_if(~F.col("in_core")) / CROWD_BLOCK).alias("outer_blocks"),
-        F.ceil(F.count_if("in_core") / CROWD_BLOCK).alias("core_blocks"),
+        F.count("*").alias("size"), F.count_if("in_core").alias("core")
     )
     members = join_lookup(members, sizes, "component")
     within_core = members.where("in_core").select("node", F.col("core") - 1)
+    counted = _tiles(members, ["component"]).applyInArrow(count, "node bigint, links bigint")
+    return counted.union(within_core)
+
+
+def _tiles(members: DataFrame, group: Sequence[str]) -> GroupedData:
+    """Deal each group into blocks, and gather the members of every pair of blocks `a` <= `b`.
+
+    A member says whether it is `in_core`, and the `size` of its group and that of the `core`.
+    """
+    blocks = {
+        "outer_blocks": F.ceil((F.col("size") - F.col("core")) / CROWD_BLOCK),
+        "core_blocks": F.ceil(F.col("core") / CROWD_BLOCK),
+    }
 
     # Blocks of the core have negative numbers, and are paired only with the others.
     draw = F.xxhash64("node")
     block = F.when(F.col("in_core"), -1 - F.pmod(draw, "core_blocks"))
     lowest = F.when(F.col("in_core"), 0).otherwise(-F.col("core_blocks"))
-    tiles = (
-        members.where("outer_blocks > 0")
+    return (
+        members.withColumns(blocks)
+        .where("outer_blocks > 0")
         .withColumn("block", block.otherwise(F.pmod(draw, "outer_blocks")))
         .withColumn("other", F.explode(F.sequence(lowest, F.col("outer_blocks") - 1)))
         .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")})
-        .select("component", "a", "b", "block", "node", "vector")
+        .select(*group, "a", "b", "block", "node", "vector")
+        .groupBy(*group, "a", "b")
     )
-    counted = tiles.groupBy("component", "a", "b").applyInArrow(count, "node bigint, links bigint")
-    return counted.union(within_core)
 
 
 def _dot(left: str, right: str) -> Column:

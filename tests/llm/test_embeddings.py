@@ -56,6 +56,21 @@ def test_crowds_larger_than_the_window_are_counted_exactly(spark, monkeypatch, l
     assert_rows(found, brute_force(matrix))
 
 
+def test_links_in_a_loose_group_far_larger_than_the_window_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CROWD_BLOCK", 200)
+    rng = np.random.default_rng(3)
+    # A third of the rows lie at cosines of about 0.82 from each other; one of them has many copies.
+    group = 1 + math.sqrt(0.18 / 0.82) * rng.normal(size=(1500, 64))
+    matrix = np.vstack([group, np.tile(group[0], (250, 1)), rng.normal(size=(2750, 64))])
+    found = sorted(link_vectors(vectors(spark, enumerate(matrix.tolist())), window=16).collect())
+    exact = brute_force(matrix)
+    assert all(row.n_links <= exact[row.vec_id][1] for row in found)
+    links, all_links = (sum(row[1] for row in rows[1:1500]) for rows in (found, exact))
+    assert links >= 0.99 * all_links > 0
+    assert sum(tuple(row) == exact[row.vec_id] for row in found[:1500]) >= 0.99 * 1500
+    assert list(map(tuple, found[1500:])) == exact[1500:]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [
