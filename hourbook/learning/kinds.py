@@ -38,8 +38,8 @@ def train_kinds(labelled: DataFrame, store: Store) -> None:
 def predict_kinds(projects: DataFrame, store: Store) -> DataFrame:
     """Add the saved model's `predicted_kind` and its `confidence`; no kind if it never saw one.
 
-    The choice is among the kinds that were seen with any of the project's words. If there are
-    none, it is the commonest kind, with its share as the confidence.
+    The choice is among all kinds, and the confidence is the chosen one's share of their chances.
+    Without any known word, that is the commonest kind and its share of the projects.
     """
     sizes, uses = store.read(KIND_SIZES), store.read(KIND_WORDS)
     vocabulary = uses.agg(F.count_distinct("word")).scalar()
@@ -52,15 +52,21 @@ def predict_kinds(projects: DataFrame, store: Store) -> DataFrame:
         .groupBy("words", "known_kind")
         .agg(F.sum(F.log1p(F.col("uses") / SMOOTHING).cast("decimal(20,9)")).alias("evidence"))
     )
-    score = F.log("projects") + F.col("count") * unseen + F.col("evidence")
+    base = (F.log("projects") + F.col("count") * unseen).alias("base")
+    score = (base + F.col("evidence")).alias("score")
     scores = join_lookup(evidence, known, "words").join(sizes, "known_kind")
-    scores = checkpoint(scores.select("words", score.alias("score"), "known_kind"))
-
-    best = scores.groupBy("words").agg(F.max(F.struct("score", "known_kind")).alias("best"))
+    scores = checkpoint(scores.select("words", "count", base, score, "known_kind"))
+
+    # Evidence only raises a score, so no kind without it can beat the best of the base scores.
+    best = scores.groupBy("words", "count").agg(_best_kind().alias("best"))
+    best = join_lookup(best, _base_scores(scores, sizes, base), "count")
+    best = best.withColumn("best", F.greatest("best", "best_base")).drop("count")
+    bases = F.col("base_sum") * F.exp(F.col("best_base.score") - F.col("best.score"))
+    gain = F.exp(F.col("score") - F.col("best.score")) - F.exp(F.col("base") - F.col("best.score"))
     chosen = (
         join_lookup(scores, best, "words")
         .groupBy("words", F.col("best.known_kind").alias("chosen"))
-        .agg((1 / F.sum(F.exp(F.col("score") - F.col("best.score")))).alias("chance"))
+        .agg((1 / F.greatest(F.max(bases) + F.sum(gain), F.lit(1.0))).alias("chance"))
     )
     commonest, share = sizes.agg(
         F.max(F.struct("projects", "known_kind")).known_kind, F.max("projects") / F.sum("projects")
@@ -92,6 +98,26 @@ def project_kind_prediction(
     return predict_kinds(projects, store).drop("project_name", "modality")
 
 
+def _base_scores(scores: DataFrame, sizes: DataFrame, base: Column) -> DataFrame:
+    """What all kinds score before any evidence, which depends only on the `count` of known words.
+
+    Returns per count the `best_base` and `base_sum`, the sum of all chances relative to that one.
+    """
+    counts = scores.agg(F.collect_set("count")).scalar()
+    each = sizes.withColumn("counts", counts).withColumn("count", F.explode("counts"))
+    each = checkpoint(each.select("count", base.alias("score"), "known_kind"))
+    best = each.groupBy("count").agg(_best_kind().alias("best_base"))
+    return (
+        join_lookup(each, best, "count")
+        .groupBy("count", "best_base")
+        .agg(F.sum(F.exp(F.col("score") - F.col("best_base.score"))).alias("base_sum"))
+    )
+
+
+def _best_kind() -> Column:
+    return F.max(F.struct("score", "known_kind"))
+
+
 def _words(column: str) -> Column:
     words = F.regexp_extract_all(F.lower(or_empty(column)), F.lit(r"[\p{L}\p{M}]+"), 0)
     return F.transform(words, lambda word: F.concat(F.lit(f"{column}:"), word))

@@ -110,6 +110,35 @@ def test_every_one_of_very_many_kinds_is_learned(spark, tmp_path):
     assert result.where("predicted_kind = known_kind").count() == 1_200
 
 
+def test_kinds_that_share_no_word_with_a_project_are_scored_too(spark, tmp_path):
+    trained = [("common", "")] * 60 + [("common", "upkeep"), ("rare", "audit")]
+    trained += [("other", "course online")] * 3
+    asked = ["audit", "audit course", "course online unheard", "upkeep", "unheard"]
+    vocabulary = {word for _, name in trained for word in name.split()}
+
+    def predict(name: str) -> tuple[str, float]:
+        chances = {}
+        for kind in dict(trained):
+            names = [text for label, text in trained if label == kind]
+            used = " ".join(names).split()
+            total = len(used) + kinds.SMOOTHING * len(vocabulary)
+            known = vocabulary.intersection(name.split())
+            shares = [(used.count(word) + kinds.SMOOTHING) / total for word in known]
+            chances[kind] = len(names) * np.prod(shares)
+        return max(chances, key=chances.get), max(chances.values()) / sum(chances.values())
+
+    named = trained + [(None, name) for name in asked]
+    projects = [
+        project(5 * at + 1, "A", name, kind=kind, modality=None)
+        for at, (kind, name) in enumerate(named)
+    ]
+    result = kinds.project_kind_prediction(spark, write_inputs(tmp_path, projects=projects))
+    rows = result.where("subset = 'unlabelled'").orderBy("project_id").collect()
+    expected = [(kind, pytest.approx(chance)) for kind, chance in map(predict, asked)]
+    assert [(row.predicted_kind, row.confidence) for row in rows] == expected
+    assert rows[0].predicted_kind == "common"
+
+
 def test_no_kind_is_predicted_without_training_rows(spark, tmp_path):
     folder = write_inputs(tmp_path, projects=[project(5, "A", kind="proyecto"), project(6, "A")])
     expected = [(5, "proyecto", "test", None, 0.0), (6, None, "unlabelled", None, 0.0)]
