@@ -120,7 +120,8 @@ def alerts_job(feed: Feed, store: Store, tables: Tables, settings: Settings) ->
     """
     allowances = materialize(filters.filter_sold(tables.projects, terms.is_maintenance()))
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    watched = materialize(allowances.select("project_id", salts))
+    # These keys and the saved alerts are tiny as files, so Spark would broadcast millions of them.
+    watched = allowances.select("project_id", salts).hint("merge")
 
     def step(changed: DataFrame) -> list[Change]:
         reached = (
@@ -128,7 +129,7 @@ def alerts_job(feed: Feed, store: Store, tables: Tables, settings: Settings) ->
             .withColumn("threshold", F.explode(F.lit(list(THRESHOLDS))))
             .where(F.col("hours") * 100 >= F.col("contract_hours") * F.col("threshold"))
         )
-        raised = store.read(ALERTS, touched_parts(ALERTS, changed))
+        raised = store.read(ALERTS, touched_parts(ALERTS, changed)).hint("merge")
         alert = ["project_id", "month_key", "threshold"]
         return [ALERTS.append(reached.join(raised, alert, "left_anti"))]
 
