@@ -7,13 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourbook.functions import dates
 from hourbook.functions.hours import double, total
-from hourbook.operators.filters import filter_scenario
+from hourbook.operators.filters import each_entry_once, filter_scenario
 from hourbook.plans import landing
 from hourbook.settings import DEFAULTS, PLANNED, Settings
-from hourbook.sources.schemas import DOUBLE, LONG, schema
+from hourbook.sources.schemas import DOUBLE, INPUTS, INT, LONG, schema
 from hourbook.sources.store import Change, Store, Table
 from hourbook.sources.tables import Source, Tables
+from hourbook.sources.upsert import touched_parts
 from hourbook.streaming.runner import Feed, StreamJob, replay_feed
 
 # How long after a plan was recorded its hours may be logged.
@@ -24,6 +26,13 @@ PLAN_MATCHES = Table(
     schema(plan_entry_id=LONG, log_entry_id=LONG, planned_hours=DOUBLE, logged_hours=DOUBLE),
 )
 
+# The plans and logs that have arrived so far. Those on impossible dates share month 0.
+MATCHABLE = Table(
+    "matchable_entries",
+    schema(**{field.name: field.dataType for field in INPUTS["time_entries"]}, month=INT),
+    split_by="month",
+)
+
 
 def landing_job(feed: Feed, store: Store) -> StreamJob:
     """Append each entry once, however far apart its copies arrive, by month or to quarantine."""
@@ -58,22 +67,38 @@ def plan_matching_job(feed: Feed, store: Store, settings: Settings) -> StreamJob
     """Append each plan with every log of the same person, project and day that follows in time.
 
     Either side may arrive first. A pair is saved in the batch that brings its second half.
+
+    The entries seen so far are a saved table, of which a batch scans the months that it touches.
+    Operator state would take several lookups and writes for every single entry.
     """
-    work = ["staff_id", "project_id", "date_key"]
-    entries = feed.read(store.spark, "time_entries").dropna(subset=[*work, "recorded_at"])
+    if "plan_matching" in store.marks and not store.has(MATCHABLE):
+        raise ValueError(f"{store.location} lacks the entries matched so far; use a new location")
+    work, pair = ["staff_id", "project_id", "date_key"], ["plan_entry_id", "log_entry_id"]
+    entries = (
+        feed.read(store.spark, "time_entries")
+        .dropna(subset=[*work, "recorded_at"])
+        .where(F.col("scenario").isin(PLANNED, settings.scenario))
+        .withColumn("month", F.when(dates.is_real_date(), dates.month_number()).otherwise(0))
+    )
 
-    def side(scenario: str, *names: str) -> DataFrame:
-        once = filter_scenario(entries, scenario).dropDuplicates(["entry_id"])
-        return once.select(*work, "entry_id", "hours", "recorded_at").toDF(*work, *names)
+    def matches(planned: DataFrame, logged: DataFrame) -> DataFrame:
+        about = ("hours", "recorded_at", *work)
+        plans = each_entry_once(filter_scenario(planned, PLANNED), *about, by=work)
+        plans = plans.toDF("plan_entry_id", "planned_hours", "planned_at", *work)
+        logs = filter_scenario(logged, settings.scenario).select("entry_id", *about)
+        logs = logs.toDF("log_entry_id", "logged_hours", "logged_at", *work)
+        delay = F.col("logged_at") - F.col("planned_at")
+        return plans.join(logs, work).where(delay.between(F.lit(timedelta()), F.lit(MATCH_WINDOW)))
 
     def step(batch: DataFrame) -> list[Change]:
-        return [PLAN_MATCHES.append(batch)]
+        earlier = store.read(MATCHABLE, touched_parts(MATCHABLE, batch))
+        found = matches(batch.unionByName(earlier), batch).union(matches(batch, earlier))
+        # Few logs have a plan, so their copies are cheaper to drop among the pairs.
+        once = found.select(*PLAN_MATCHES.schema.names).distinct()
+        new = once.join(store.read(PLAN_MATCHES).hint("merge"), pair, "left_anti")
+        return [PLAN_MATCHES.append(new), MATCHABLE.append(batch)]
 
-    plans = side(PLANNED, "plan_entry_id", "planned_hours", "planned_at")
-    logs = side(settings.scenario, "log_entry_id", "logged_hours", "logged_at")
-    delay = F.col("logged_at") - F.col("planned_at")
-    pairs = plans.join(logs, work).where(delay.between(F.lit(timedelta()), F.lit(MATCH_WINDOW)))
-    return StreamJob("plan_matching", feed, pairs, store, step, stateful=True)
+    return StreamJob("plan_matching", feed, entries, store, step)
 
 
 def stream_plan_matching(
@@ -81,6 +106,6 @@ def stream_plan_matching(
 ) -> DataFrame:
     """Match plans with logs as two streams, and return the saved pairs."""
     store = Store(spark, location)
-    feed = replay_feed(Tables.open(spark, source), "time_entries", store)
+    feed = replay_feed(Tables.open(spark, source), "time_entries", store, bounded=False)
     plan_matching_job(feed, store, settings).catch_up()
     return store.read(PLAN_MATCHES)
