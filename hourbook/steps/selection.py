@@ -76,7 +76,8 @@ def join_projects(spark: SparkSession, source: Source) -> DataFrame:
     """The entries that have a project, with its client and status."""
     tables = Tables.open(spark, source)
     projects = tables.projects.select("project_id", "client", "status")
-    return joins.join_projects(tables.time_entries, projects)
+    busy = joins.busy_keys(tables.time_entries, "project_id")
+    return joins.join_projects(tables.time_entries, projects, busy)
 
 
 def join_staff(spark: SparkSession, source: Source) -> DataFrame:
