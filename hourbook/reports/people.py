@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook.functions import dates, terms
 from hourbook.functions.hours import double, or_zero, ratio, to_hundredths, total
 from hourbook.operators import rollups
-from hourbook.operators.joins import join_clients, join_projects, join_staff
+from hourbook.operators.joins import busy_keys, join_clients, join_projects, join_staff, spread
 from hourbook.operators.ordering import first_rows
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.tables import Source, Tables
@@ -43,9 +43,12 @@ def analyst_monthly_load(
     by_type = (
         double(f"{kind}_hours", total(where=F.col("type") == kind)) for kind in terms.CLIENT_TYPES
     )
+    busy = busy_keys(tables.time_entries, "project_id")
+    served = join_projects(join_staff(worked, analysts(tables)), projects, busy)
+    # Nearly every row is another client of its month, so summing before the shuffle saves nothing.
     return (
-        join_projects(join_staff(worked, analysts(tables)), projects)
-        .groupBy("analyst_id", dates.serial_to_key())
+        spread(served.withColumn("month_key", dates.serial_to_key()), "analyst_id", "month_key")
+        .groupBy("analyst_id", "month_key")
         .agg(
             double("hours", total()),
             *by_type,

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from hourbook import Tables
+from hourbook.reports import people
 from hourbook.steps import selection
-from tests.support import assert_rows, entry, project, records, write_inputs
+from tests.support import assert_rows, entry, physical_plan, project, records, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +33,9 @@ def test_a_busy_project_is_joined_in_many_tasks(spark, tables, like_a_cluster):
     assert max(size for _, size in sizes) < 1_000
     expected = [(n, "Beta" if n % 2 else "Alpha") for n in range(4_000)]
     assert_rows(joined.select("entry_id", "client"), expected)
+
+
+def test_analyst_loads_split_a_busy_project(spark, tables, like_a_cluster):
+    loads = people.analyst_monthly_load(spark, tables)
+    assert not re.search(r"hashpartitioning\(project_id#\w+, \d", physical_plan(loads))
+    assert_rows(loads, [("ana", "202603", 4000.0, 0.0, 0.0, 4000.0, 2, 1)])
