@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbook import Tables
+from hourbook.operators import rollups
 from hourbook.reports import people
+from hourbook.settings import DEFAULTS
 from hourbook.steps import selection
 from tests.support import assert_rows, entry, physical_plan, project, records, write_inputs
 
@@ -39,3 +41,12 @@ def test_analyst_loads_split_a_busy_project(spark, tables, like_a_cluster):
     loads = people.analyst_monthly_load(spark, tables)
     assert not re.search(r"hashpartitioning\(project_id#\w+, \d", physical_plan(loads))
     assert_rows(loads, [("ana", "202603", 4000.0, 0.0, 0.0, 4000.0, 2, 1)])
+
+
+def test_summaries_per_period_split_a_busy_project_and_sort_only_sums(tables, like_a_cluster):
+    counted = rollups.counted_hours(tables.time_entries, tables, DEFAULTS, by=["date_key"])
+    summaries = rollups.summarize_clients(counted, 1, per=["date_key"])
+    plan = physical_plan(summaries)
+    assert not re.search(r"hashpartitioning\(project_id#\w+, \d", plan)
+    assert re.findall(r"(\w+)Aggregate", plan[: plan.index("Join")])[-1] == "Hash"
+    assert_rows(summaries.select("client", "total_hours"), [("Alpha", 2000.0), ("Beta", 2000.0)])
