@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql.types import BinaryType
 from hourbook.functions import dates
 from hourbook.functions.hours import double, total
 from hourbook.functions.text import label
-from hourbook.operators.joins import join_clients, join_projects
-from hourbook.operators.rollups import dated_entries, tally
+from hourbook.operators.joins import busy_keys, join_clients, join_projects
+from hourbook.operators.rollups import add_up, dated_entries, tally
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.schemas import INT, LONG, schema
 from hourbook.sources.store import Store, Table
@@ -22,6 +23,9 @@ from hourbook.sources.tables import Source, Tables
 # What is counted, by the columns that tell one from another.
 COUNTED = {"staff": ["staff_id"], "client": ["client"], "pair": ["staff_id", "client"]}
 
+# So many consecutive months fit into one number, as a bit each.
+MONTHS_PER_SPAN = 64
+
 # 2^14 HyperLogLog buckets give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
@@ -37,28 +41,53 @@ def hours_cube(spark: SparkSession, source: Source, settings: Settings = DEFAULT
     """Hours, entries, clients and people by month, status and kind, with every subtotal.
 
     `level` tells which dimensions are summed over: 4 for the month, 2 for status and 1 for kind.
-    Rows are first reduced to one per cell and client and one per cell and person, so that the
-    cube multiplies those rather than every pair of a project and a person.
     """
     tables, cell = Tables.open(spark, source), ["month", "status", "kind"]
+    entries = dated_entries(tables, settings)
     projects = tables.projects.withColumn("kind", label("kind"))
-    pairs = tally(dated_entries(tables, settings), "project_id", "staff_id", "month")
-    sets = [[*cell, "client"], [*cell, "staff_id"]]
-    worked = join_projects(pairs, projects)
-    members = worked.groupingSets(sets, *cell, "client", "staff_id").agg(
+    finest = add_up(join_projects(tally(entries, "project_id", "month"), projects), *cell)
+    sums = finest.cube(*cell).agg(
+        F.grouping_id().cast("int").alias("level"),
         total().alias("hours"),
         total("entries").alias("entries"),
-        (F.grouping("client") == 0).alias("of_client"),
     )
-    cells = members.cube(*cell).agg(
-        F.grouping_id().cast("int").alias("level"),
-        double("hours", total(where=F.col("of_client"))),
-        total("entries", where=F.col("of_client")).alias("entries"),
-        F.count_distinct("client").alias("client_count"),
-        F.count_distinct("staff_id").alias("staff_count"),
+    counts = ("entries", "client_count", "staff_count")
+    return (
+        sums.unionByName(_count_members(entries, projects), allowMissingColumns=True)
+        .groupBy("level", *cell)
+        .agg(double("hours", total()), *(total(name).alias(name) for name in counts))
+        .select("level", dates.serial_to_key(), "status", "kind", "hours", *counts)
+    )
+
+
+def _count_members(entries: DataFrame, projects: DataFrame) -> DataFrame:
+    """Rows whose `client_count` and `staff_count` add up to the distinct ones of each cube cell.
+
+    The months in which a client or a person was active are the bits of one number per `span`. The
+    cube therefore multiplies a few rows for each of them, and not some for each of their months.
+    """
+    members, cell = ["client", "staff_id"], ["span", "status", "kind"]
+    as_bit = {
+        "span": F.expr(f"int(month div {MONTHS_PER_SPAN})"),
+        "months": F.expr(f"shiftleft(1L, int(month % {MONTHS_PER_SPAN}))"),
+    }
+    months = F.bit_or("months").alias("months")
+    pairs = entries.withColumns(as_bit).groupBy("project_id", "staff_id", "span").agg(months)
+    subtotals = [[*members, *kept] for size in range(4) for kept in combinations(cell, size)]
+    places = F.sequence(F.lit(0), F.lit(MONTHS_PER_SPAN - 1))
+    active = F.filter(places, lambda place: F.getbit("months", place) == 1)
+    return (
+        join_projects(pairs, projects)
+        .groupingSets([[member, *cell] for member in members], *members, *cell)
+        .agg(months)
+        .groupingSets(subtotals, *members, *cell)
+        .agg(months, F.grouping_id().cast("int").alias("level"))
+        .groupBy("level", *cell, "months")
+        .agg(F.count("client").alias("client_count"), F.count("staff_id").alias("staff_count"))
+        .withColumn("place", F.explode_outer(F.when(F.col("span").isNotNull(), active)))
+        .withColumn("month", F.col("span") * MONTHS_PER_SPAN + F.col("place"))
+        .drop("span", "months", "place")
     )
-    measures = ("hours", "entries", "client_count", "staff_count")
-    return cells.select("level", dates.serial_to_key(), "status", "kind", *measures)
 
 
 def sketch_months(entries: DataFrame, projects: DataFrame) -> DataFrame:
@@ -69,7 +98,7 @@ def sketch_months(entries: DataFrame, projects: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS).alias(name)
         for name, columns in COUNTED.items()
     )
-    served = join_clients(worked, projects)
+    served = join_clients(worked, projects, busy_keys(entries, "project_id"))
     return served.groupBy("month").agg(total("entries").alias("entries"), *sketches)
 
 
