@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourbook.functions import dates
 from hourbook.functions.hours import double
 from hourbook.operators.filters import each_entry_once
-from hourbook.operators.joins import join_lookup, join_projects
+from hourbook.operators.joins import busy_keys, join_lookup, join_projects, part_of_key
 from hourbook.operators.rollups import logged_entries
 from hourbook.settings import DEFAULTS, Settings
 from hourbook.sources.scratch import checkpoint, materialize
@@ -39,16 +39,20 @@ def entry_anomaly_scores(
     tables = Tables.open(spark, source)
     logged = logged_entries(tables, settings).dropna(subset="staff_id")
     about = ("staff_id", "project_id", "date_key", "hours")
-    entries = materialize(each_entry_once(_with_traits(logged), *about, *TRAITS))
-    habits = materialize(learn_habits(entries))
-    familiarity = materialize(_familiarity(entries, tables.projects))
+    entries = materialize(_once_by_person(_with_traits(logged), *about, *TRAITS))
+    pairs = checkpoint(entries.groupBy("staff_id", "project_id").count())
+    profiles = (
+        pairs.join(_familiarity(pairs, tables.projects), ["staff_id", "project_id"], "left")
+        .join(materialize(learn_habits(entries)), "staff_id")
+        .withColumnsRenamed({"staff_id": "person", "project_id": "project"})
+    )
+    same_pair = F.expr("staff_id = person AND project_id <=> project")
     scores = {f"{trait}_score": F.col(f"{trait}_scores")[F.col(trait)] for trait in TRAITS}
     scores["project_score"] = F.log2(F.col("entries") / F.coalesce("alike", F.lit(1)))
     parts = [F.col(f"{reason}_score") for reason in REASONS]
     reasons = (F.when(part == F.greatest(*parts), name) for part, name in zip(parts, REASONS))
     return (
-        entries.join(familiarity, ["staff_id", "project_id"], "left")
-        .join(habits, "staff_id")
+        entries.join(profiles, same_pair)
         .withColumns(scores)
         .select(
             "entry_id",
@@ -90,6 +94,18 @@ def learn_habits(entries: DataFrame) -> DataFrame:
     )
 
 
+def _once_by_person(entries: DataFrame, *columns: str) -> DataFrame:
+    """Each entry once, beside its person's others: so they compress well and are counted in place.
+
+    A person who has a large share of all entries is still spread over many tasks.
+    """
+    parts = {}
+    if busy := busy_keys(entries, "staff_id"):
+        parts["part"] = part_of_key("staff_id", busy, "entry_id")
+    once = each_entry_once(entries.withColumns(parts), *columns, *parts, by=["staff_id", *parts])
+    return once.select("entry_id", *columns).sortWithinPartitions(*columns)
+
+
 def _magnitude(amount: Column) -> Column:
     """Classes that double in width away from 0, on either side of it."""
     return F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))
@@ -106,9 +122,8 @@ def _with_traits(entries: DataFrame) -> DataFrame:
     return classed.fillna(MISSING, list(TRAITS))
 
 
-def _familiarity(entries: DataFrame, projects: DataFrame) -> DataFrame:
+def _familiarity(counts: DataFrame, projects: DataFrame) -> DataFrame:
     """How many of a person's entries are `alike`: on a project, or half so, for its client."""
-    counts = entries.groupBy("staff_id", "project_id").count()
     pairs = checkpoint(join_projects(counts, projects.select("project_id", "client")))
     clients = pairs.groupBy("staff_id", "client").agg(F.sum("count").alias("for_client"))
     alike = (F.col("count") + F.coalesce("for_client", "count")) / 2
