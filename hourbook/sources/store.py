stream_plan_matching: read each batch from the feed once

Symptom: Matching 8.0 million entries (0.11 GB) read 86.1 million rows.
Evidence: Each batch was scanned up to five times (months, append, logs, plans twice), and earlier entries were read whole once for their plans and again for their logs.
Fix: Write the batch first, ordered by scenario, and match from those files, so that each side skips the other's pages; earlier logs are read only for months with new plans. Entries and pairs still appear in one commit.
Effect: at 1 GB of input CPU 1022 -> 1104 s, shuffle 6.20 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 6.02 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 4483 -> 3712 s, shuffle 38.17 -> 38.18 GB, spill 0.00 -> 0.00 GB, read 66.31 -> 35.71 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 562 -> 562 MB; with hot keys, at 1 GB of input CPU 3474 -> 3158 s, shuffle 18.34 -> 18.34 GB, spill 14.57 -> 14.31 GB, read 14.82 -> 9.94 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 1644 -> 1644 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
 from typing import Any, Literal
@@ -38,11 +38,13 @@ class Table:
 
     Attributes:
         split_by: A column with few values, such as a month. Each value is a part in its own folder.
+        sort_by: A column that orders each file, so that a filter on it skips the other rows unread.
     """
 
     name: str
     schema: StructType
     split_by: str | None = None
+    sort_by: str | None = None
 
     def replace(self, rows: DataFrame) -> Change:
         """The table becomes these rows."""
@@ -62,6 +64,8 @@ class Table:
         if self.split_by:
             # Gathers each part into few files, and still spreads a large part over many tasks.
             declared = declared.hint("rebalance", self.split_by)
+        if self.sort_by:
+            declared = declared.sortWithinPartitions(*filter(None, (self.split_by, self.sort_by)))
         declared.write.parquet(folder, partitionBy=self.split_by)
 
     def read(self, spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
@@ -81,6 +85,7 @@ class Change:
     mode: Literal["replace", "append", "replace_parts", "merge"]
     parts: frozenset[str] = frozenset()
     generation: int = 0
+    written: list[str] | None = None
 
 
 class Store:
@@ -112,11 +117,7 @@ class Store:
 
     def read(self, table: Table, parts: Collection[object] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Later commits don't affect the result."""
-        folders = self.folders(table, parts)
-        if not folders:
-            return table.empty(self.spark)
-        rows = table.read(self.spark, f"{self.location}/{table.name}", folders)
-        return rows.select(*table.schema.names)
+        return self._read(self.spark, table, self.folders(table, parts))
 
     def folders(self, table: Table, parts: Collection[object] | None = None) -> list[str]:
         """Where the files of the table, or of some parts, are: for readers other than Spark."""
@@ -126,6 +127,18 @@ class Store:
             folders = [folder for folder in folders if _part_of(folder) in wanted]
         return [f"{self.location}/{table.name}/{folder}" for folder in folders]
 
+    def write_ahead(self, change: Change) -> Change:
+        """Write a change now, for a job that needs its rows again before it commits.
+
+        The result reads its `rows` from the new files and names their `parts`. Nobody else sees
+        them until it is committed, which doesn't write them again.
+        """
+        written, table = self._write(change), change.table
+        folders = [f"{self.location}/{table.name}/{folder}" for folder in written]
+        rows = self._read(change.rows.sparkSession, table, folders)
+        parts = change.parts | set(map(_part_of, written))
+        return replace(change, rows=rows, parts=parts, written=written)
+
     def commit(self, *changes: Change, **marks: Any) -> None:
         """Write the changes side by side, then publish them and the marks as the next version."""
         writes = side_by_side(self.spark, *(partial(self._write, change) for change in changes))
@@ -158,7 +171,15 @@ class Store:
             rows = table.read(self.spark, base, [f"{base}/{folder}" for folder in due])
             self.commit(Change(table, rows, "merge", generation=generation + 1))
 
+    def _read(self, spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return table.empty(spark)
+        rows = table.read(spark, f"{self.location}/{table.name}", folders)
+        return rows.select(*table.schema.names)
+
     def _write(self, change: Change) -> list[str]:
+        if change.written is not None:
+            return change.written
         folder = f"write=w{uuid.uuid4().hex[:16]}"
         if change.generation:
             folder += f"-{change.generation}"

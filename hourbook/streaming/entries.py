@@ -31,6 +31,7 @@ MATCHABLE = Table(
     "matchable_entries",
     schema(**{field.name: field.dataType for field in INPUTS["time_entries"]}, month=INT),
     split_by="month",
+    sort_by="scenario",
 )
 
 
@@ -69,7 +70,8 @@ def plan_matching_job(feed: Feed, store: Store, settings: Settings) -> StreamJob
     Either side may arrive first. A pair is saved in the batch that brings its second half.
 
     The entries seen so far are a saved table, of which a batch scans the months that it touches.
-    Operator state would take several lookups and writes for every single entry.
+    Operator state would take several lookups and writes for every single entry. A batch is written
+    there first and matched from those files, where plans and logs can be read without each other.
     """
     if "plan_matching" in store.marks and not store.has(MATCHABLE):
         raise ValueError(f"{store.location} lacks the entries matched so far; use a new location")
@@ -91,12 +93,16 @@ def plan_matching_job(feed: Feed, store: Store, settings: Settings) -> StreamJob
         return plans.join(logs, work).where(delay.between(F.lit(timedelta()), F.lit(MATCH_WINDOW)))
 
     def step(batch: DataFrame) -> list[Change]:
-        earlier = store.read(MATCHABLE, touched_parts(MATCHABLE, batch))
-        found = matches(batch.unionByName(earlier), batch).union(matches(batch, earlier))
+        saved = store.write_ahead(MATCHABLE.append(batch))
+        arrived, earlier = saved.rows, store.read(MATCHABLE, saved.parts)
+        # Late logs touch many months, but an earlier log can only pair with a new plan.
+        planned_months = touched_parts(MATCHABLE, filter_scenario(arrived, PLANNED))
+        waiting = earlier.where(F.col("month").isin(planned_months))
+        found = matches(arrived.unionByName(earlier), arrived).union(matches(arrived, waiting))
         # Few logs have a plan, so their copies are cheaper to drop among the pairs.
         once = found.select(*PLAN_MATCHES.schema.names).distinct()
         new = once.join(store.read(PLAN_MATCHES).hint("merge"), pair, "left_anti")
-        return [PLAN_MATCHES.append(new), MATCHABLE.append(batch)]
+        return [PLAN_MATCHES.append(new), saved]
 
     return StreamJob("plan_matching", feed, entries, store, step)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
-from hourbook.settings import DEFAULTS, PLANNED
-from hourbook.sources.store import Store
-from hourbook.streaming.entries import PLAN_MATCHES, plan_matching_job
+from hourbook.settings import DEFAULTS, LOGGED, PLANNED
+from hourbook.sources.schemas import INT, schema
+from hourbook.sources.store import Store, Table
+from hourbook.streaming.entries import MATCHABLE, PLAN_MATCHES, plan_matching_job
 from tests.support import assert_rows, entry
 from tests.test_streaming import deliver
 
@@ -27,6 +29,53 @@ def test_each_pair_is_saved_once_without_operator_state(spark, tmp_path):
         assert_rows(store.read(PLAN_MATCHES), [(*pair, 2.0, None) for pair in pairs])
 
 
+def test_a_batch_is_read_once_and_saved_with_plans_apart_from_logs(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for numbers in (range(6), range(6, 12)):
+        scenarios = zip(numbers, [LOGGED, PLANNED] * 3)
+        rows = [entry(n, n // 2, 1, 20260302, 1, kind, "2026-03-02") for n, kind in scenarios]
+        feed = deliver(tmp_path / "feed", "time_entries", rows)
+        query = plan_matching_job(feed, store, DEFAULTS).start()
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == len(rows)
+        saved = pq.read_table(store.folders(MATCHABLE)[-1])
+        assert saved["scenario"].to_pylist() == [PLANNED] * 3 + [LOGGED] * 3
+    assert_rows(store.read(PLAN_MATCHES), [(n + 1, n, 1.0, 1.0) for n in range(0, 12, 2)])
+
+
+def test_null_keys_copies_and_empty_batches_add_no_pairs(spark, tmp_path):
+    plans = [entry(1, 1, 1, 20260302, None, PLANNED, "2026-03-01")]
+    plans += [entry(2, 1, 1, 0, 2, PLANNED, "2026-03-01")]
+    logs = [
+        entry(3, 1, 1, 20260302, 3, LOGGED, "2026-04-30"),
+        entry(4, 1, 1, 20260302, 4, LOGGED, "2026-04-30T00:00:01"),
+        entry(5, 1, 1, 0, 5, LOGGED, "2026-03-01"),
+    ]
+    needed = ("staff_id", "project_id", "date_key", "recorded_at", "scenario")
+    unusable = [
+        row | {"entry_id": 10 * place + row["entry_id"], column: None}
+        for place, column in enumerate(needed, start=1)
+        for row in (plans[0], logs[0])
+    ]
+    store = Store(spark, tmp_path)
+    for rows in (unusable, logs * 2, [], plans[:1], [*plans, *unusable], logs):
+        feed = deliver(tmp_path / "feed", "time_entries", rows)
+        plan_matching_job(feed, store, DEFAULTS).catch_up()
+    assert_rows(store.read(PLAN_MATCHES), [(1, 3, None, 3.0), (2, 5, 2.0, 5.0)])
+
+
+def test_rows_written_ahead_appear_at_the_commit_without_a_second_write(spark, tmp_path):
+    table = Table("days", schema(day=INT, month=INT), split_by="month")
+    store, rows = Store(spark, tmp_path), [(1, 202603), (2, 202604)]
+    change = store.write_ahead(table.append(spark.createDataFrame(rows, table.schema)))
+    assert_rows(change.rows, rows)
+    assert change.parts == {"202603", "202604"}
+    assert not Store(spark, tmp_path).has(table)
+    store.commit(change)
+    assert_rows(Store(spark, tmp_path).read(table), rows)
+    assert len(list((tmp_path / "days").iterdir())) == 1
+
+
 def test_a_location_without_its_earlier_entries_is_refused(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.commit(plan_matching=0)
