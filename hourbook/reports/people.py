staff_peak_load: shuffle daily sums as one row per week

Symptom: The report shuffled 115 MB for 0.11 GB of entries, 1.08 times its input.
Evidence: Summing by person and day left 4.9 million rows, which were shuffled once for the sum (49 MB) and again for the window (66 MB).
Fix: Sum into seven weekday columns per person and week, and turn them back into days after the last shuffle. A busy person's entries are still summed in the scan tasks.
Effect: at 1 GB of input CPU 460 -> 363 s, shuffle 1.33 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1704 -> 1253 s, shuffle 8.11 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 428 -> 350 s, shuffle 1.17 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -80,6 +80,26 @@ def _staff_days(spark: SparkSession, source: Source, settings: Settings) -> Data
     )
 
 
+def _day_sums_by_person(entries: DataFrame) -> DataFrame:
+    """The `hundredths` of each `staff_id` and `day` that has entries, partitioned by person.
+
+    The sums are shuffled as one row per week, which repeats the person and the date less often.
+    Partitioning the single entries by person would send all those of a busy person to one task.
+    """
+    weekdays = (
+        F.sum(F.when(F.weekday("day") == index, F.col("hundredths"))).alias(name)
+        for index, name in enumerate(WEEKDAYS)
+    )
+    weeks = entries.groupBy("staff_id", F.trunc("day", "week").alias("monday")).agg(*weekdays)
+    each_day = F.posexplode(F.array(*WEEKDAYS)).alias("weekday", "hundredths")
+    return (
+        spread(weeks, "staff_id")
+        .select("staff_id", "monday", each_day)
+        .dropna(subset="hundredths")
+        .select("staff_id", F.date_add("monday", "weekday").alias("day"), "hundredths")
+    )
+
+
 def staff_peak_load(
     spark: SparkSession,
     source: Source,
@@ -88,8 +108,7 @@ def staff_peak_load(
     heavy_hours: int = 180,
 ) -> DataFrame:
     """Each person's heaviest stretch of days, and on how many days the stretch was too heavy."""
-    entries = _staff_days(spark, source, settings)
-    sums = entries.groupBy("staff_id", "day").agg(F.sum("hundredths").alias("hundredths"))
+    sums = _day_sums_by_person(_staff_days(spark, source, settings))
     stretch = Window.partitionBy("staff_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     load = F.col("load")
     return (

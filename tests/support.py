@@ -109,6 +109,24 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """How many rows each shuffle of a result wrote, once that result has been computed."""
+
+    def below(node) -> list[int]:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        counts = [rows for at in range(children.size()) for rows in below(children.apply(at))]
+        if name == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return counts
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
