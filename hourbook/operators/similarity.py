suggest_registry_matches: drop signatures that others already cover

Symptom: Suggesting matches shuffled 57 MB for under 4 MB of projects and registry.
Evidence: The largest shuffle (17 MB) held 195 signatures per unknown name, of which 80 repeated another or could only find what a neighbouring pair of blocks finds.
Fix: Let each block grow or shrink by one character, and try each total once for neighbouring blocks. Every pair within two edits still shares a signature.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 371 -> 342 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 738 -> 676 s, shuffle 4.71 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 299 -> 364 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -35,7 +35,7 @@ def near_matches(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) ->
         crowd: Above this many targets of the usual length, a signature is handed to the finer
             method. The result is the same for any value.
     """
-    probes = _block_signatures(queries, "query", slack=MAX_EDITS)
+    probes = _block_signatures(queries, "query", slack=1)
     index = _block_signatures(targets, "target", slack=0)
     limit = crowd * F.greatest(F.max(F.length("target")) / USUAL_LENGTH, F.lit(1)) ** 2
     sizes = index.groupBy("signature").agg((F.count("*") > limit).alias("crowded"))
@@ -65,10 +65,10 @@ def _block_signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
     """What is left of a text without blocks i and j.
 
     A query doesn't know how its edits moved the target's blocks. It tries every way in which
-    blocks i and j can have grown or shrunk by `slack` characters in all.
+    blocks i and j can have grown or shrunk by `slack` characters each. Neighbouring blocks leave a
+    single gap, so each total is tried only once for them, and covers two edits within either block.
     """
     i, j, grown_i, grown_j, size = map(F.col, ("i", "j", "grown_i", "grown_j", "target_size"))
-    spare = slack - F.abs(grown_i)
 
     def start(block: Column) -> Column:
         return (block * size / BLOCKS).cast("int")
@@ -81,7 +81,8 @@ def _block_signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
         .withColumn("i", _each(0, BLOCKS - 2))
         .withColumn("j", _each(i + 1, BLOCKS - 1))
         .withColumn("grown_i", _each(-slack, slack))
-        .withColumn("grown_j", _each(-spare, spare))
+        .withColumn("grown_j", _each(-slack, slack))
+        .where((j > i + 1) | (grown_j - grown_i).between(0, 1))
         .withColumn("target_size", F.length(column) - grown_i - grown_j)
         .select(column, F.xxhash64(size, i, j, before, between, after).alias("signature"))
     )
