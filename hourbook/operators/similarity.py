suggest_registry_matches: shuffle signatures once, without the names

Symptom: Signatures made up 36 of the 53 MB shuffled for under 4 MB of input.
Evidence: The registry's 575,000 signatures were shuffled to be counted and again with their names, yet only 16,000 of all 1.42 million signature rows meet the other side.
Fix: Number the names, shuffle both sides' signatures together once, and attach names only to the signatures that both sides have.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 371 -> 342 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 738 -> 676 s, shuffle 4.71 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 299 -> 364 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -14,7 +14,7 @@ begins, and a long text is never expanded where comparing it directly is cheaper
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.operators.joins import spread
@@ -35,23 +35,42 @@ def near_matches(queries: DataFrame, targets: DataFrame, crowd: int = CROWD) ->
         crowd: Above this many targets of the usual length, a signature is handed to the finer
             method. The result is the same for any value.
     """
-    probes = _block_signatures(queries, "query", slack=1)
-    index = _block_signatures(targets, "target", slack=0)
-    limit = crowd * F.greatest(F.max(F.length("target")) / USUAL_LENGTH, F.lit(1)) ** 2
-    sizes = index.groupBy("signature").agg((F.count("*") > limit).alias("crowded"))
-    hits = checkpoint(_meet(probes, sizes))
-    candidates = _meet(hits.where(~F.col("crowded")), index).select("query", "target")
+    both = queries.select("query").unionByName(targets.select("target"), allowMissingColumns=True)
+    # The checkpoint also fixes the numbers, which another evaluation might deal out differently.
+    texts = checkpoint(spread(both).withColumn("number", F.monotonically_increasing_id()))
+    shared = checkpoint(_shared_signatures(texts, crowd).join(texts.hint("merge"), "number"))
+    hits = shared.select("query", "signature", "crowded").dropna(subset="query")
+    members = shared.select("target", "signature", "crowded").dropna(subset="target")
+    sparse = ~F.col("crowded")
+    candidates = _meet(hits.where(sparse), members.where(sparse)).select("query", "target")
 
     crowded = hits.where("crowded")
     if not crowded.isEmpty():
-        members = _meet(index, crowded.select("signature").distinct())
-        finer = _meet(_deletions(crowded, "query"), _deletions(members, "target"))
+        finer = _meet(_deletions(crowded, "query"), _deletions(members.where("crowded"), "target"))
         candidates = candidates.unionByName(finer.drop("signature"))
 
     distance = F.levenshtein("query", "target", MAX_EDITS)
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
 
 
+def _shared_signatures(texts: DataFrame, crowd: int) -> DataFrame:
+    """Per text's `number`, each `signature` that the other side has too, and if it is `crowded`.
+
+    Most signatures meet nothing. They are shuffled only here, and without their texts.
+    """
+    probes = _block_signatures(texts, "query", slack=1).select("signature", "number")
+    index = _block_signatures(texts, "target", slack=0).select("signature", "number", "target_size")
+    sharing = Window.partitionBy("signature")
+    rows, targets = F.count("*").over(sharing), F.count("target_size").over(sharing)
+    limit = crowd * F.greatest(F.max("target_size").over(sharing) / USUAL_LENGTH, F.lit(1)) ** 2
+    return (
+        probes.unionByName(index, allowMissingColumns=True)
+        .withColumns({"shared": (targets > 0) & (targets < rows), "crowded": targets > limit})
+        .where("shared")
+        .select("number", "signature", "crowded")
+    )
+
+
 def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join by shuffling. Spark's size estimates overlook how many signatures a text explodes to."""
     return left.join(right.hint("merge"), "signature")
@@ -77,14 +96,14 @@ def _block_signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
     between = F.substr(column, start(i + 1) + grown_i + 1, start(j) - start(i + 1))
     after = F.right(column, size - start(j + 1))
     return (
-        spread(texts.select(column))
+        texts.dropna(subset=column)
         .withColumn("i", _each(0, BLOCKS - 2))
         .withColumn("j", _each(i + 1, BLOCKS - 1))
         .withColumn("grown_i", _each(-slack, slack))
         .withColumn("grown_j", _each(-slack, slack))
         .where((j > i + 1) | (grown_j - grown_i).between(0, 1))
         .withColumn("target_size", F.length(column) - grown_i - grown_j)
-        .select(column, F.xxhash64(size, i, j, before, between, after).alias("signature"))
+        .withColumn("signature", F.xxhash64(size, i, j, before, between, after))
     )
 
 

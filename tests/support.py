@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -109,20 +110,26 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(result: DataFrame) -> list[int]:
-    """How many rows each shuffle of a result wrote, once that result has been computed."""
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
 
-    def below(node) -> list[int]:
+
+def shuffles(result: DataFrame) -> list[Shuffle]:
+    """What each shuffle of a result wrote, once that result has been computed."""
+
+    def below(node) -> list[Shuffle]:
         name = node.nodeName()
         if name == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if name.endswith("QueryStage"):
             return below(node.plan())
         children = node.children()
-        counts = [rows for at in range(children.size()) for rows in below(children.apply(at))]
+        found = [shuffle for at in range(children.size()) for shuffle in below(children.apply(at))]
         if name == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
-        return counts
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(list(node.schema().fieldNames()), rows))
+        return found
 
     return below(result._jdf.queryExecution().executedPlan())
 

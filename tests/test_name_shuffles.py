@@ -8,7 +8,7 @@ from hourbook.audits.registry import suggest_registry_matches
 from hourbook.operators import similarity
 from hourbook.sources.scratch import checkpoint
 from tests import model
-from tests.support import assert_rows, project, records, shuffled_rows, write_inputs
+from tests.support import assert_rows, project, records, shuffles, write_inputs
 
 NAME = "abcdefghijklmnopqrstuvwx"
 
@@ -35,7 +35,15 @@ def steps(monkeypatch):
 
 def test_no_signature_is_shuffled_that_another_covers(spark, steps):
     assert_rows(near_matches(spark, [NAME], [NAME[::-1]]), [])
-    assert max(rows for step in steps for rows in shuffled_rows(step)) <= 115 + 15
+    assert max(shuffle.rows for step in steps for shuffle in shuffles(step)) <= 115 + 15
+
+
+def test_signatures_that_meet_nothing_are_shuffled_once_without_their_texts(spark, steps):
+    found = near_matches(spark, [NAME], [NAME[::-1], NAME[1:]])
+    assert_rows(found, [(NAME, NAME[1:], 1)])
+    assert max(shuffle.rows for shuffle in shuffles(found)) < 15
+    (largest,) = (shuffle for step in steps for shuffle in shuffles(step) if shuffle.rows > 100)
+    assert not {"query", "target"} & set(largest.columns)
 
 
 def test_any_two_edits_are_found_wherever_they_lie(spark):

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from hourbook.reports.people import staff_peak_load
-from tests.support import assert_rows, entry, shuffled_rows, write_inputs
+from tests.support import assert_rows, entry, shuffles, write_inputs
 
 
 def test_a_busy_person_is_shuffled_as_one_row_per_week(spark, tmp_path):
     rows = [entry(number, 1, 1, 20260302 + number % 28, 1) for number in range(280)]
     peaks = staff_peak_load(spark, write_inputs(tmp_path, time_entries=rows))
     assert_rows(peaks, [(1, 280.0, 20260329, 10)])
-    assert shuffled_rows(peaks) == [4, 4]
+    assert [shuffle.rows for shuffle in shuffles(peaks)] == [4, 4]
 
 
 def test_nulls_copies_and_far_off_dates(spark, tmp_path):
