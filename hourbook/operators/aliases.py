suggest_registry_matches: rank only the names that were asked for

Symptom: Choosing each name's best match shuffled the whole registry twice more.
Evidence: Every registered name was ranked as its own exact match: 39,800 rows (2.4 MB) in each of two shuffles, of which 5,400 belonged to a name that was asked for.
Fix: Offer each asked name as its own candidate, and let the existing join to the registry keep those that are known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 371 -> 342 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 738 -> 676 s, shuffle 4.71 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 299 -> 364 s, shuffle 0.75 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -42,12 +42,14 @@ def closest_registered(names: DataFrame, clients: DataFrame) -> DataFrame:
     """
     asked = checkpoint(names.select("client", non_empty(fold("client")).alias("query")))
     known = checkpoint(
-        clients.groupBy(fold("name").alias("target")).agg(
-            F.min(F.struct("pos", "client_id", "name")).alias("row")
-        )
-    ).where(F.col("target") != "")
-    equal = known.selectExpr("target AS query", "row", "0 AS distance")
-    unequal = asked.select("query").dropna().distinct().join(equal, "query", "left_anti")
-    close = near_matches(unequal, known).join(known, "target").drop("target").unionByName(equal)
+        clients.groupBy(fold("name").alias("target"))
+        .agg(F.min(F.struct("pos", "client_id", "name")).alias("row"))
+        .withColumn("target", non_empty("target"))
+    ).dropna(subset="target")
+    queries = asked.select("query").dropna().distinct()
+    unequal = queries.join(known.selectExpr("target AS query"), "query", "left_anti")
+    # Each name is its own candidate too. The join keeps that pair only if the name is known.
+    equal = queries.selectExpr("query", "query AS target", "0 AS distance")
+    close = near_matches(unequal, known).unionByName(equal).join(known, "target")
     best = close.groupBy("query").agg(F.min(F.struct("distance", "row")).alias("best"))
     return join_lookup(asked, best, "query", "left").select("client", "best.row.*", "best.distance")

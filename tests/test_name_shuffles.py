@@ -46,6 +46,15 @@ def test_signatures_that_meet_nothing_are_shuffled_once_without_their_texts(spar
     assert not {"query", "target"} & set(largest.columns)
 
 
+def test_only_names_that_were_asked_for_are_ranked(spark, tmp_path, like_a_cluster):
+    clients = records("pos name", *((pos, f"Firm {pos:03d}" * 3) for pos in range(100)))
+    asked = clients[7]["name"].upper()
+    folder = write_inputs(tmp_path, projects=[project(1, asked)], client_registry=clients)
+    suggestions = suggest_registry_matches(spark, folder)
+    assert_rows(suggestions, [clients[7] | {"client": asked, "distance": 0}])
+    assert {shuffle.rows for shuffle in shuffles(suggestions) if "query" in shuffle.columns} == {1}
+
+
 def test_any_two_edits_are_found_wherever_they_lie(spark):
     def edits(text: str) -> set[str]:
         places = range(len(text) + 1)
